@@ -129,9 +129,17 @@ def features_from_sheets(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, fm
     return customer_features(s.crm_customers, s.shop_orders, s.support_tickets, s.web_sessions, as_of)
 
 
+# CSV settings that keep text exactly as it is (padding included).
+CSV_WRITE = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a headed CSV dataset, replacing it whole."""
+    df.write.mode("overwrite").options(**CSV_WRITE).csv(path)
+
+
 def write_features_csv(features: DataFrame, path: str) -> None:
-    """Write the features as one headed CSV dataset, replacing it whole."""
-    features.write.mode("overwrite").option("header", "true").csv(path)
+    write_csv(features, path)
 
 
 def read_features_csv(spark: SparkSession, path: str) -> DataFrame:

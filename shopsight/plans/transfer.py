@@ -46,7 +46,8 @@ def write_table(df: DataFrame, path: str, fmt: str) -> None:
         raise ValueError(f"unsupported format {fmt!r}; use one of {EXPORT_FORMATS}")
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", "true")
+        from shopsight.plans.features import CSV_WRITE
+        writer = writer.options(**CSV_WRITE)
     if fmt == "json":
         writer = writer.option("ignoreNullFields", "false")
     writer.save(path)
