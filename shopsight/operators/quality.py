@@ -17,7 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROW, UNIQUE, REFERENCE = "row", "unique", "reference"
@@ -112,8 +112,13 @@ def _passes(rule: Rule, checked: DataFrame) -> Column:
 
 
 def _active(rules: list[Rule]) -> list[Rule]:
-    """Drop reference rules whose parent table is empty."""
-    return [r for r in rules if r.kind != REFERENCE or not r.parent.isEmpty()]
+    """Drop reference rules whose parent table is empty (one check per
+    parent table)."""
+    empty: dict[int, bool] = {}
+    for r in rules:
+        if r.kind == REFERENCE and id(r.parent) not in empty:
+            empty[id(r.parent)] = r.parent.isEmpty()
+    return [r for r in rules if r.kind != REFERENCE or not empty[id(r.parent)]]
 
 
 def _with_references(df: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -192,25 +197,39 @@ def failing_rows(df: DataFrame, rule: Rule) -> DataFrame:
 
 def failure_samples(df: DataFrame, table_name: str, rules: list[Rule], n: int = 5) -> DataFrame:
     """Per failing rule, up to ``n`` failing rows as JSON objects holding
-    every column of the table (null written as JSON null)."""
+    every column of the table (null written as JSON null).
+
+    Row and reference rules share one scan: each failing row is tagged with
+    the ids of the rules it fails, and a ``row_number() <= n`` window per rule
+    keeps ``n`` rows, which Spark applies per partition before the shuffle,
+    so a rule failing on most rows still moves only a few of them.
+    """
     rules = _active(rules)
-    pieces = []
+    order = {r.rule_id: i for i, r in enumerate(rules)}
+    row = F.struct(*[F.col(c) for c in df.columns]).alias("_row")
+    tagged = []
+    counted = [r for r in rules if r.kind in (ROW, REFERENCE)]
+    if counted:
+        checked = _with_references(df, counted)
+        failed_ids = F.filter(F.array(*[F.when(~_passes(r, checked), F.lit(r.rule_id)) for r in counted]),
+                              lambda x: x.isNotNull())
+        tagged.append(checked.select(F.explode(failed_ids).alias("rule_id"), row))
     for r in rules:
-        rows = failing_rows(df, r).limit(n)
-        pieces.append(rows.select(
-            F.lit(r.rule_id).alias("rule_id"), F.lit(rules.index(r)).alias("_order"),
-            F.to_json(F.struct(*[F.col(c) for c in df.columns]),
-                      {"ignoreNullFields": "false"}).alias("row_json")))
-    if not pieces:
+        if r.kind == UNIQUE:
+            tagged.append(failing_rows(df, r).select(F.lit(r.rule_id).alias("rule_id"), row))
+    if not tagged:
         return df.sparkSession.createDataFrame(
             [], "table_name string, rule_id string, sample_count int, sample_failures array<string>")
-    samples = reduce(DataFrame.unionByName, pieces)
-    return (samples.groupBy("rule_id", "_order")
-                   .agg(F.collect_list("row_json").alias("sample_failures"))
-                   .select(F.lit(table_name).alias("table_name"), "rule_id",
-                           F.size("sample_failures").cast("int").alias("sample_count"),
-                           "sample_failures", "_order")
-                   .orderBy("_order").drop("_order"))
+    samples = reduce(DataFrame.unionByName, tagged)
+    pick = Window.partitionBy("rule_id").orderBy(F.xxhash64("_row"))
+    kept = samples.withColumn("_n", F.row_number().over(pick)).filter(F.col("_n") <= n)
+    as_json = F.to_json("_row", {"ignoreNullFields": "false"})
+    rank = F.create_map(*[x for rid, i in order.items() for x in (F.lit(rid), F.lit(i))])
+    return (kept.groupBy("rule_id").agg(F.collect_list(as_json).alias("sample_failures"))
+                .select(F.lit(table_name).alias("table_name"), "rule_id",
+                        F.size("sample_failures").cast("int").alias("sample_count"), "sample_failures",
+                        rank[F.col("rule_id")].alias("_order"))
+                .orderBy("_order").drop("_order"))
 
 
 def table_summary(results: DataFrame) -> DataFrame:
