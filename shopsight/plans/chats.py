@@ -17,6 +17,33 @@ from shopsight.sources.warehouse import Warehouse
 RECENT_QUESTIONS = 5
 STORE_TABLE = "conversation_log"
 
+# DuckDB statements of the chat-log queries over the saved chats.
+UPSERT_CHAT_SESSIONS_SQL = """
+SELECT session_id, arg_max(started_at, (started_at, len(messages))) AS started_at,
+       arg_max(messages, (started_at, len(messages))) AS messages,
+       CAST(len(arg_max(messages, (started_at, len(messages)))) AS INTEGER) AS message_count
+FROM analyst_chats GROUP BY session_id
+"""
+
+CHAT_TURNS_SQL = f"""
+SELECT session_id, CAST(t.i AS INTEGER) AS turn, messages[t.i].role AS role, messages[t.i].content AS content
+FROM ({UPSERT_CHAT_SESSIONS_SQL}) s, range(1, len(s.messages) + 1) AS t(i)
+"""
+
+LATEST_CHAT_SESSION_SQL = f"""
+SELECT session_id, started_at, message_count FROM ({UPSERT_CHAT_SESSIONS_SQL}) s
+ORDER BY started_at DESC, session_id ASC LIMIT 1
+"""
+
+CHAT_SESSION_DIGEST_SQL = f"""
+WITH s AS (SELECT session_id, messages,
+                  list_transform(list_filter(messages, lambda m: m.role = 'user'), lambda m: m.content) AS q
+           FROM ({UPSERT_CHAT_SESSIONS_SQL}) x)
+SELECT session_id, CAST(len(messages) // 2 AS INTEGER) AS questions_asked, CAST(len(q) AS INTEGER) AS user_messages,
+       CASE WHEN len(q) = 0 THEN CAST([] AS VARCHAR[]) ELSE q[greatest(len(q) - 4, 1):] END AS last_questions
+FROM s
+"""
+
 
 def latest_saves(saves: DataFrame) -> DataFrame:
     """Per session id, the save with the greatest started_at, then the most

@@ -35,6 +35,102 @@ FINAL_FACTS = {
 # Rows every final fact was expected to hold when the warehouse was first built.
 EXPECTED_ROWS = 20000
 
+# DuckDB statements of the key-coverage queries over the sheets.
+_FACT_IDS_SQL = """
+SELECT DISTINCT 'fact_orders' AS fact_name, customer_id FROM shop_orders WHERE customer_id IS NOT NULL
+UNION SELECT DISTINCT 'fact_customer_activity', customer_id FROM web_sessions WHERE customer_id IS NOT NULL
+UNION SELECT DISTINCT 'fact_support_tickets', customer_id FROM support_tickets WHERE customer_id IS NOT NULL
+"""
+
+KEY_COVERAGE_SQL = f"""
+SELECT fact_name, CAST(COUNT(*) AS BIGINT) AS distinct_customers,
+       CAST(COUNT(*) FILTER (WHERE customer_id NOT IN
+            (SELECT customer_id FROM crm_customers WHERE customer_id IS NOT NULL)) AS BIGINT) AS missing_customers
+FROM ({_FACT_IDS_SQL}) f GROUP BY fact_name
+"""
+
+MISSING_CUSTOMER_IDS_SQL = f"""
+SELECT DISTINCT customer_id FROM ({_FACT_IDS_SQL}) f
+WHERE customer_id NOT IN (SELECT customer_id FROM crm_customers WHERE customer_id IS NOT NULL)
+"""
+
+BACKFILL_CUSTOMERS_SQL = f"""
+SELECT customer_id, name, city, signup_date, segment, FALSE AS backfilled FROM crm_customers
+UNION ALL
+SELECT customer_id, name, city, signup_date, segment, TRUE FROM customer_master
+WHERE customer_id IN ({MISSING_CUSTOMER_IDS_SQL})
+"""
+
+INSERT_MISSING_ROWS_SQL = """
+SELECT customer_id, name, city, signup_date, segment FROM crm_customers
+UNION ALL
+SELECT customer_id, name, city, signup_date, segment FROM customer_master
+WHERE customer_id IS NOT NULL
+  AND customer_id NOT IN (SELECT customer_id FROM crm_customers WHERE customer_id IS NOT NULL)
+"""
+
+# Customer ids the final facts resolve: the sheet's and the backfilled ones.
+_KNOWN_IDS_SQL = f"""
+SELECT customer_id FROM ({BACKFILL_CUSTOMERS_SQL}) d WHERE customer_id IS NOT NULL
+"""
+
+LOAD_AUDIT_SQL = f"""
+WITH o AS (
+  SELECT COALESCE(product_id IN (SELECT product_id FROM catalog_products WHERE product_id IS NOT NULL)
+                   AND order_date IS NOT NULL, FALSE) AS kept,
+         customer_id IN ({_KNOWN_IDS_SQL}) AS known FROM shop_orders),
+a AS (
+  SELECT (device_type IS NOT NULL AND activity_timestamp IS NOT NULL) AS kept,
+         customer_id IN ({_KNOWN_IDS_SQL}) AS known FROM web_sessions),
+t AS (
+  SELECT (agent_id IS NOT NULL AND created_at IS NOT NULL) AS kept,
+         customer_id IN ({_KNOWN_IDS_SQL}) AS known FROM support_tickets),
+u AS (SELECT 'fact_orders_final' AS fact_name, * FROM o
+      UNION ALL SELECT 'fact_customer_activity_final', * FROM a
+      UNION ALL SELECT 'fact_support_tickets_final', * FROM t)
+SELECT fact_name, CAST(COUNT(*) AS BIGINT) AS rows_before,
+       CAST(COUNT(*) FILTER (WHERE kept) AS BIGINT) AS rows_after,
+       CAST(COUNT(*) FILTER (WHERE NOT kept) AS BIGINT) AS rows_dropped,
+       CAST(COUNT(*) FILTER (WHERE kept AND NOT COALESCE(known, FALSE)) AS BIGINT) AS unknown_customer_rows
+FROM u GROUP BY fact_name
+"""
+
+RECONCILE_COUNTS_SQL = f"""
+WITH a AS (SELECT fact_name AS table_name, rows_after AS actual_rows, CAST(20000 AS BIGINT) AS expected_rows
+           FROM ({LOAD_AUDIT_SQL}) x)
+SELECT table_name, actual_rows, expected_rows, actual_rows = expected_rows AS matches FROM a
+UNION ALL
+SELECT 'ALL', CAST(SUM(actual_rows) AS BIGINT), CAST(SUM(expected_rows) AS BIGINT),
+       bool_and(actual_rows = expected_rows) FROM a
+"""
+
+FACT_NULL_PROFILE_SQL = f"""
+WITH o AS (
+  SELECT CAST(COUNT(*) FILTER (WHERE customer_id IS NULL OR customer_id NOT IN ({_KNOWN_IDS_SQL})) AS BIGINT)
+             AS customer_key,
+         CAST(COUNT(*) FILTER (WHERE product_id IS NULL OR product_id NOT IN
+             (SELECT product_id FROM catalog_products WHERE product_id IS NOT NULL)) AS BIGINT) AS product_key,
+         CAST(COUNT(*) FILTER (WHERE order_date IS NULL) AS BIGINT) AS order_date_key,
+         CAST(COUNT(*) FILTER (WHERE quantity IS NULL) AS BIGINT) AS quantity,
+         CAST(COUNT(*) FILTER (WHERE price IS NULL) AS BIGINT) AS total_amount
+  FROM shop_orders),
+t AS (
+  SELECT CAST(COUNT(*) FILTER (WHERE customer_id IS NULL OR customer_id NOT IN ({_KNOWN_IDS_SQL})) AS BIGINT)
+             AS customer_key,
+         CAST(COUNT(*) FILTER (WHERE agent_id IS NULL) AS BIGINT) AS agent_key,
+         CAST(COUNT(*) FILTER (WHERE created_at IS NULL) AS BIGINT) AS date_key,
+         CAST(COUNT(*) FILTER (WHERE resolution_hours IS NULL) AS BIGINT) AS resolution_hours,
+         CAST(COUNT(*) FILTER (WHERE satisfaction_score IS NULL) AS BIGINT) AS satisfaction_score
+  FROM support_tickets)
+SELECT * FROM (
+  SELECT 'fact_orders_final' AS fact_name, column_name, null_count
+  FROM (UNPIVOT o ON COLUMNS(*) INTO NAME column_name VALUE null_count)
+  UNION ALL
+  SELECT 'fact_support_tickets_final', column_name, null_count
+  FROM (UNPIVOT t ON COLUMNS(*) INTO NAME column_name VALUE null_count)) x
+WHERE null_count > 0
+"""
+
 
 def customer_keys(customers: DataFrame, start_after: int = 0) -> DataFrame:
     """Every customer row, repeats kept, with a distinct positive key."""

@@ -21,6 +21,53 @@ from shopsight.sources.sheets import Sheets
 # so reruns reproduce. Pass as_of=None for the run date.
 DEFAULT_AS_OF = dt.date(2020, 1, 1)
 
+# DuckDB statements of the feature queries over the sheets, as of DEFAULT_AS_OF.
+ORDER_FEATURES_SQL = """
+SELECT c.customer_id, c.name, c.city, c.segment,
+       CAST(COUNT(o.order_id) AS BIGINT) AS total_orders,
+       COALESCE(CAST(SUM(o.price) AS DOUBLE), 0.0) AS total_spent,
+       COALESCE(CAST(SUM(o.price) AS DOUBLE) / NULLIF(COUNT(o.price), 0), 0.0) AS avg_order_value,
+       MAX(o.order_date) AS last_order_date,
+       CAST(DATE '2020-01-01' - MAX(o.order_date) AS BIGINT) AS days_since_last_order
+FROM crm_customers c LEFT JOIN shop_orders o ON c.customer_id = o.customer_id
+GROUP BY c.customer_id, c.name, c.city, c.segment
+"""
+
+TICKET_FEATURES_SQL = """
+SELECT customer_id,
+       CAST(COUNT(ticket_id) AS BIGINT) AS ticket_count,
+       COALESCE(CAST(SUM(satisfaction_score) AS DOUBLE) / NULLIF(COUNT(satisfaction_score), 0), 3.0)
+           AS avg_satisfaction,
+       COALESCE(CAST(SUM(resolution_hours) AS DOUBLE) / NULLIF(COUNT(resolution_hours), 0), 0.0)
+           AS avg_resolution_hours,
+       CAST(COUNT(*) FILTER (WHERE resolution_status = 'Resolved') AS BIGINT) AS resolved_tickets,
+       CAST(COUNT(*) FILTER (WHERE resolution_status = 'Escalated') AS BIGINT) AS escalated_tickets
+FROM support_tickets GROUP BY customer_id
+"""
+
+ACTIVITY_FEATURES_SQL = """
+SELECT customer_id,
+       CAST(COUNT(session_id) AS BIGINT) AS total_sessions,
+       CAST(COUNT(*) FILTER (WHERE purchase IS NULL OR purchase <> 0) AS BIGINT) AS online_purchases,
+       CAST(COUNT(*) FILTER (WHERE add_to_cart IS NULL OR add_to_cart <> 0) AS BIGINT) AS cart_additions,
+       CAST(COUNT(*) FILTER (WHERE checkout IS NULL OR checkout <> 0) AS BIGINT) AS checkouts
+FROM web_sessions GROUP BY customer_id
+"""
+
+CUSTOMER_FEATURES_SQL = f"""
+WITH o AS ({ORDER_FEATURES_SQL}),
+t AS ({TICKET_FEATURES_SQL}),
+s AS ({ACTIVITY_FEATURES_SQL})
+SELECT o.customer_id, o.name, o.city, o.segment, o.total_orders, o.total_spent, o.avg_order_value,
+       o.last_order_date, COALESCE(o.days_since_last_order, 0) AS days_since_last_order,
+       COALESCE(t.ticket_count, 0) AS ticket_count, COALESCE(t.avg_satisfaction, 0.0) AS avg_satisfaction,
+       COALESCE(t.avg_resolution_hours, 0.0) AS avg_resolution_hours,
+       COALESCE(t.resolved_tickets, 0) AS resolved_tickets, COALESCE(t.escalated_tickets, 0) AS escalated_tickets,
+       COALESCE(s.total_sessions, 0) AS total_sessions, COALESCE(s.online_purchases, 0) AS online_purchases,
+       COALESCE(s.cart_additions, 0) AS cart_additions, COALESCE(s.checkouts, 0) AS checkouts
+FROM o LEFT JOIN t ON o.customer_id = t.customer_id LEFT JOIN s ON o.customer_id = s.customer_id
+"""
+
 
 def as_of_column(as_of) -> Column:
     return F.current_date() if as_of is None else F.lit(as_of).cast("date")
@@ -49,7 +96,8 @@ def order_features(customers: DataFrame, orders: DataFrame, as_of=DEFAULT_AS_OF,
         *CUSTOMER_COLUMNS,
         F.coalesce(F.col("_orders") * m, F.lit(0)).cast("long").alias("total_orders"),
         F.coalesce((F.col("_spent") * m).cast("double"), F.lit(0.0)).alias("total_spent"),
-        F.coalesce(F.col("_spent").cast("double") / F.col("_priced"), F.lit(0.0)).alias("avg_order_value"),
+        F.coalesce((F.col("_spent") * m).cast("double") / (F.col("_priced") * m),
+                   F.lit(0.0)).alias("avg_order_value"),
         "last_order_date",
         (F.coalesce(days, F.lit(0).cast("long")) if fill else days).alias("days_since_last_order"))
 
@@ -106,7 +154,7 @@ def features_from_parts(customers: DataFrame, order_aggs: DataFrame, ticket_part
     out = joined.withColumns({
         "total_orders": F.col("_orders") * m,
         "total_spent": (F.col("_spent") * m).cast("double"),
-        "avg_order_value": F.col("_spent").cast("double") / F.col("_priced"),
+        "avg_order_value": (F.col("_spent") * m).cast("double") / (F.col("_priced") * m),
         "days_since_last_order": days,
     })
     numeric = {f.name: 0 for f in FEATURES.fields

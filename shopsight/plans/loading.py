@@ -22,6 +22,41 @@ from shopsight.sources.warehouse import Warehouse
 
 FLAGS = ["page_view", "add_to_cart", "checkout", "purchase"]
 
+# DuckDB statements of the loading queries over the sheets.
+CAMPAIGN_DIMENSION_SQL = "SELECT campaign_id, campaign_name, source, goal FROM ad_campaigns"
+
+MARKETING_FACT_SQL = """
+SELECT campaign_id, start_date, impressions, clicks, conversions, spend, revenue FROM ad_campaigns
+"""
+
+SESSION_FLAGS_SQL = """
+SELECT session_id, customer_id, activity_timestamp, session_duration_sec, device_type,
+       COALESCE(page_view <> 0, TRUE) AS page_view, COALESCE(add_to_cart <> 0, TRUE) AS add_to_cart,
+       COALESCE(checkout <> 0, TRUE) AS checkout, COALESCE(purchase <> 0, TRUE) AS purchase
+FROM web_sessions
+"""
+
+_CALENDAR_COLUMNS = """
+       CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_key, CAST(d AS DATE) AS full_date,
+       CAST(day(d) AS INTEGER) AS day, CAST(month(d) AS INTEGER) AS month, strftime(d, '%B') AS month_name,
+       CAST(quarter(d) AS INTEGER) AS quarter, CAST(year(d) AS INTEGER) AS year"""
+
+ORDER_CALENDAR_SQL = f"""
+SELECT {_CALENDAR_COLUMNS}
+FROM (SELECT min(order_date) AS lo, max(order_date) AS hi FROM shop_orders) b,
+     generate_series(b.lo, b.hi, INTERVAL 1 DAY) AS g(d)
+WHERE b.lo IS NOT NULL
+"""
+
+EXTEND_CALENDAR_SQL = f"""
+SELECT DISTINCT {_CALENDAR_COLUMNS}
+FROM (SELECT CAST(g.d AS DATE) AS d
+      FROM (SELECT min(order_date) AS lo, max(order_date) AS hi FROM shop_orders) b,
+           generate_series(b.lo, b.hi, INTERVAL 1 DAY) AS g(d) WHERE b.lo IS NOT NULL
+      UNION
+      SELECT CAST(d AS DATE) FROM generate_series(DATE '2015-01-01', DATE '2019-12-31', INTERVAL 1 DAY) AS g(d)) u
+"""
+
 # The calendar range every warehouse holds, whatever the order dates.
 CALENDAR_START = dt.date(2015, 1, 1)
 CALENDAR_END = dt.date(2019, 12, 31)

@@ -70,6 +70,28 @@ SELECT source, goal,
 FROM ad_campaigns GROUP BY source, goal
 """
 
+SPEND_VS_REVENUE_SQL = f"""
+SELECT source, 'total_spend' AS metric, total_spend AS amount FROM ({MARKETING_ROAS_SQL}) r
+UNION ALL
+SELECT source, 'total_revenue', total_revenue FROM ({MARKETING_ROAS_SQL}) r
+"""
+
+REVENUE_BY_MONTH_SQL = """
+WITH days AS (
+  SELECT CAST(g.d AS DATE) AS d
+  FROM (SELECT min(order_date) AS lo, max(order_date) AS hi FROM shop_orders) b,
+       generate_series(b.lo, b.hi, INTERVAL 1 DAY) AS g(d) WHERE b.lo IS NOT NULL
+  UNION SELECT CAST(d AS DATE) FROM generate_series(DATE '2015-01-01', DATE '2019-12-31', INTERVAL 1 DAY) AS g(d)),
+months AS (SELECT DISTINCT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+                  strftime(d, '%B') AS month_name FROM days),
+g AS (SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+             SUM(price) AS rev, COUNT(*) AS orders, COUNT(DISTINCT customer_id) AS customers
+      FROM shop_orders WHERE order_date IS NOT NULL GROUP BY 1, 2)
+SELECT m.year, m.month, m.month_name, COALESCE(CAST(g.rev AS DOUBLE), 0.0) AS revenue,
+       CAST(COALESCE(g.orders, 0) AS BIGINT) AS orders, CAST(COALESCE(g.customers, 0) AS BIGINT) AS customers
+FROM months m LEFT JOIN g ON m.year = g.year AND m.month = g.month
+"""
+
 SEGMENT_REVENUE_BY_CATEGORY_SQL = """
 SELECT p.category,
        CAST(SUM(o.price) AS DOUBLE) AS total_revenue,
