@@ -26,6 +26,161 @@ STATUSES = ["Resolved", "Escalated", "Pending", "Refunded", "Closed"]
 CHANNELS = ["Phone", "Email", "Chat", "Social Media"]
 
 
+# DuckDB statements of the rule reports over the sheets. Each suite lists its
+# rules' failed-row counts; the shared tail adds totals, pass rates and status.
+def _suite_sql(table: str, source: str, rules: str) -> str:
+    return f"""
+WITH t AS ({source}),
+n AS (SELECT COUNT(*) AS total FROM t),
+r AS ({rules})
+SELECT '{table}' AS table_name, rule_id, rule_name, n.total > 0 AND failed = 0 AS passed,
+       CAST(failed AS BIGINT) AS failed_count, CAST(n.total AS BIGINT) AS total_count,
+       CASE WHEN n.total > 0 THEN CAST(ROUND(CAST(100 * (n.total - failed) AS DECIMAL(38, 6)) / n.total, 2)
+            AS DOUBLE) ELSE 0.0 END AS pass_rate
+FROM r, n"""
+
+
+def _fails(rule_id: str, name: str, ok: str, when: str = "") -> str:
+    guard = f" WHERE {when}" if when else ""
+    return (f"SELECT '{rule_id}' AS rule_id, '{name}' AS rule_name, "
+            f"COUNT(*) FILTER (WHERE NOT COALESCE({ok}, FALSE)) AS failed FROM t{guard}")
+
+
+def _dups(rule_id: str, name: str, cols: str) -> str:
+    return (f"SELECT '{rule_id}', '{name}', COALESCE(SUM(c) FILTER (WHERE c > 1), 0) "
+            f"FROM (SELECT COUNT(*) AS c FROM t GROUP BY {cols}) g")
+
+
+def _ref(rule_id: str, name: str, col: str, parent: str, parent_col: str) -> str:
+    keys = f"(SELECT {parent_col} FROM {parent} WHERE {parent_col} IS NOT NULL)"
+    return _fails(rule_id, name, f"{col} IN {keys}", f"(SELECT COUNT(*) FROM {parent}) > 0")
+
+
+def _in(values: list[str]) -> str:
+    return "(" + ", ".join("'" + v.replace("'", "''") + "'" for v in values) + ")"
+
+
+_DATE_TEXT = (r"(regexp_full_match(signup_date, '\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?')"
+              r" AND try_strptime(substr(signup_date, 1, 10), '%Y-%m-%d') IS NOT NULL"
+              r" AND (length(signup_date) <= 10"
+              r" OR TRY_CAST('2000-01-01 ' || substr(signup_date, 12) AS TIMESTAMP) IS NOT NULL))")
+
+VALIDATE_CUSTOMERS_SQL = _suite_sql("dim_customer", "SELECT * FROM crm_customers", " UNION ALL ".join([
+    _fails("C1", "customer_id not null", "customer_id IS NOT NULL"),
+    _dups("C2", "customer_id unique", "customer_id"),
+    _fails("C3", "name not null", "name IS NOT NULL"),
+    _fails("C4", "city not null", "city IS NOT NULL"),
+    _fails("C5", "signup_date is a valid date", _DATE_TEXT),
+    _fails("C6", "segment in allowed values", f"segment IN {_in(SEGMENTS)}"),
+]))
+
+VALIDATE_PRODUCTS_SQL = _suite_sql("dim_product", "SELECT * FROM catalog_products", " UNION ALL ".join([
+    _fails("P1", "product_id not null", "product_id IS NOT NULL"),
+    _dups("P2", "product_id unique", "product_id"),
+    _fails("P3", "product_name not null", "product_name IS NOT NULL"),
+    _fails("P4", "category in allowed values", f"category IN {_in(CATEGORIES)}"),
+    _fails("P5", "brand not null", "brand IS NOT NULL"),
+    _fails("P6", "price_min > 0", "price_min > 0"),
+    _fails("P7", "price_max > price_min", "price_max > price_min"),
+    _fails("P8", "supplier not null", "supplier IS NOT NULL"),
+]))
+
+_CAMPAIGN_DIM = "SELECT campaign_id, campaign_name, source, goal FROM ad_campaigns"
+
+VALIDATE_CAMPAIGNS_SQL = _suite_sql("dim_campaign", _CAMPAIGN_DIM, " UNION ALL ".join([
+    _fails("D1", "campaign_id not null", "campaign_id IS NOT NULL"),
+    _dups("D2", "campaign_id unique", "campaign_id"),
+    _fails("D3", "source in allowed values", f"source IN {_in(SOURCES)}"),
+    _fails("D4", "goal in allowed values", f"goal IN {_in(GOALS)}"),
+    _fails("D5", "campaign_name not null", "campaign_name IS NOT NULL"),
+]))
+
+VALIDATE_ORDERS_SQL = _suite_sql("fact_orders", "SELECT * FROM shop_orders", " UNION ALL ".join([
+    _fails("O1", "order_id not null", "order_id IS NOT NULL"),
+    _dups("O2", "order_id unique", "order_id"),
+    _fails("O3", "customer_id not null", "customer_id IS NOT NULL"),
+    _ref("O4", "customer_id exists in dim_customer", "customer_id", "crm_customers", "customer_id"),
+    _ref("O5", "product_id exists in dim_product", "product_id", "catalog_products", "product_id"),
+    _fails("O6", "price > 0", "price > 0"),
+    _fails("O7", "quantity > 0", "quantity > 0"),
+    _fails("O8", "order_date is a valid date", "order_date IS NOT NULL"),
+    _dups("O9", "no duplicate rows", "order_id, customer_id, product_id, order_date, quantity, price"),
+]))
+
+VALIDATE_MARKETING_PERF_SQL = _suite_sql(
+    "fact_marketing_perf",
+    "SELECT campaign_id, start_date, impressions, clicks, conversions, spend, revenue FROM ad_campaigns",
+    " UNION ALL ".join([
+        _fails("M1", "campaign_id not null", "campaign_id IS NOT NULL"),
+        _dups("M2", "campaign_id unique", "campaign_id"),
+        _ref("M3", "campaign_id exists in dim_campaign", "campaign_id", "ad_campaigns", "campaign_id"),
+        _fails("M4", "impressions > 0", "impressions > 0"),
+        _fails("M5", "clicks <= impressions", "clicks <= impressions"),
+        _fails("M6", "conversions <= clicks", "conversions <= clicks"),
+        _fails("M7", "spend > 0", "spend > 0"),
+        _fails("M8", "revenue >= 0", "revenue >= 0"),
+    ]))
+
+_SESSIONS_LOADED = """
+SELECT session_id, customer_id, activity_timestamp, session_duration_sec, device_type,
+       COALESCE(page_view <> 0, TRUE) AS page_view, COALESCE(add_to_cart <> 0, TRUE) AS add_to_cart,
+       COALESCE(checkout <> 0, TRUE) AS checkout, COALESCE(purchase <> 0, TRUE) AS purchase
+FROM web_sessions"""
+
+VALIDATE_SESSIONS_SQL = _suite_sql("fact_customer_activity", _SESSIONS_LOADED, " UNION ALL ".join([
+    _fails("S1", "session_id not null", "session_id IS NOT NULL"),
+    _dups("S2", "session_id unique", "session_id"),
+    _fails("S3", "customer_id not null", "customer_id IS NOT NULL"),
+    _ref("S4", "customer_id exists in dim_customer", "customer_id", "crm_customers", "customer_id"),
+    _fails("S5", "activity_timestamp is a valid time", "activity_timestamp IS NOT NULL"),
+    _fails("S6", "session_duration_sec > 0", "session_duration_sec > 0"),
+    _fails("S7", "device_type in allowed values", f"device_type IN {_in(DEVICES)}"),
+    _fails("S8", "page_view is true", "page_view = TRUE"),
+    _fails("S9", "purchase implies checkout", "(NOT purchase) OR checkout"),
+    _fails("S10", "checkout implies add_to_cart", "(NOT checkout) OR add_to_cart"),
+]))
+
+VALIDATE_TICKETS_SQL = _suite_sql("fact_support_tickets", "SELECT * FROM support_tickets", " UNION ALL ".join([
+    _fails("T1", "ticket_id not null", "ticket_id IS NOT NULL"),
+    _dups("T2", "ticket_id unique", "ticket_id"),
+    _fails("T3", "customer_id not null", "customer_id IS NOT NULL"),
+    _ref("T4", "customer_id exists in dim_customer", "customer_id", "crm_customers", "customer_id"),
+    _fails("T5", "issue_type in allowed values", f"issue_type IN {_in(ISSUES)}"),
+    _fails("T6", "created_at is a valid time", "created_at IS NOT NULL"),
+    _fails("T7", "resolution_hours > 0", "resolution_hours > 0"),
+    _fails("T8", "satisfaction_score between 1 and 5", "satisfaction_score BETWEEN 1 AND 5"),
+    _fails("T9", "agent_id not null", "agent_id IS NOT NULL"),
+    _ref("T10", "agent_id exists in dim_support_agent", "agent_id", "support_tickets", "agent_id"),
+    _fails("T11", "channel in allowed values", f"channel IN {_in(CHANNELS)}"),
+    _fails("T12", "resolution_status in allowed values", f"resolution_status IN {_in(STATUSES)}"),
+]))
+
+VALIDATE_WAREHOUSE_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({s}) x" for s in (VALIDATE_CUSTOMERS_SQL, VALIDATE_PRODUCTS_SQL, VALIDATE_CAMPAIGNS_SQL,
+                                       VALIDATE_ORDERS_SQL, VALIDATE_MARKETING_PERF_SQL, VALIDATE_SESSIONS_SQL,
+                                       VALIDATE_TICKETS_SQL))
+
+QUALITY_TABLE_SUMMARY_SQL = f"""
+SELECT table_name, CAST(COUNT(*) AS BIGINT) AS rules_total,
+       CAST(COUNT(*) FILTER (WHERE passed) AS BIGINT) AS rules_passed,
+       CAST(COUNT(*) FILTER (WHERE NOT passed) AS BIGINT) AS rules_failed,
+       CASE WHEN COUNT(*) FILTER (WHERE NOT passed) = 0 THEN 'ALL CLEAR'
+            WHEN COUNT(*) FILTER (WHERE NOT passed) <= 2 THEN 'WARNINGS' ELSE 'CRITICAL' END AS status
+FROM ({VALIDATE_WAREHOUSE_SQL}) v GROUP BY table_name
+"""
+
+QUALITY_SCORECARD_SQL = f"""
+WITH s AS ({QUALITY_TABLE_SUMMARY_SQL})
+SELECT table_name, rules_total, rules_passed, rules_failed,
+       CASE WHEN rules_failed = 0 THEN 'CLEAN' WHEN rules_failed <= 2 THEN 'WARN' ELSE 'FAIL' END AS status
+FROM s
+UNION ALL
+SELECT 'OVERALL', CAST(SUM(rules_total) AS BIGINT), CAST(SUM(rules_passed) AS BIGINT),
+       CAST(SUM(rules_failed) AS BIGINT),
+       CASE WHEN SUM(rules_failed) = 0 THEN 'ALL CLEAR' ELSE 'ISSUES FOUND' END FROM s
+"""
+
+
 def customer_rules() -> list[q.Rule]:
     from shopsight.functions.columns import is_date_text
     return [
