@@ -104,6 +104,12 @@ SELECT 'ALL', CAST(SUM(actual_rows) AS BIGINT), CAST(SUM(expected_rows) AS BIGIN
        bool_and(actual_rows = expected_rows) FROM a
 """
 
+CONFORM_WAREHOUSE_SQL = f"""
+SELECT fact_name, rows_before, rows_after, rows_dropped, CAST(20000 AS BIGINT) AS expected_rows,
+       rows_after = 20000 AS matches
+FROM ({LOAD_AUDIT_SQL}) a
+"""
+
 FACT_NULL_PROFILE_SQL = f"""
 WITH o AS (
   SELECT CAST(COUNT(*) FILTER (WHERE customer_id IS NULL OR customer_id NOT IN ({_KNOWN_IDS_SQL})) AS BIGINT)

@@ -48,6 +48,19 @@ FROM (SELECT min(order_date) AS lo, max(order_date) AS hi FROM shop_orders) b,
 WHERE b.lo IS NOT NULL
 """
 
+LOAD_RAW_SHEETS_SQL = f"""
+SELECT 'dim_customer' AS table_name, CAST(COUNT(*) AS BIGINT) AS rows_written FROM crm_customers
+UNION ALL SELECT 'dim_product', COUNT(*) FROM catalog_products
+UNION ALL SELECT 'dim_campaign', COUNT(*) FROM ad_campaigns
+UNION ALL SELECT 'dim_date', COUNT(*) FROM ({ORDER_CALENDAR_SQL}) c
+UNION ALL SELECT 'dim_device', COUNT(*) FROM (SELECT DISTINCT device_type FROM web_sessions) d
+UNION ALL SELECT 'dim_support_agent', COUNT(*) FROM (SELECT DISTINCT agent_id FROM support_tickets) a
+UNION ALL SELECT 'fact_orders', COUNT(*) FROM shop_orders
+UNION ALL SELECT 'fact_marketing_perf', COUNT(*) FROM ad_campaigns
+UNION ALL SELECT 'fact_customer_activity', COUNT(*) FROM web_sessions
+UNION ALL SELECT 'fact_support_tickets', COUNT(*) FROM support_tickets
+"""
+
 EXTEND_CALENDAR_SQL = f"""
 SELECT DISTINCT {_CALENDAR_COLUMNS}
 FROM (SELECT CAST(g.d AS DATE) AS d

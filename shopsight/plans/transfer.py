@@ -22,6 +22,23 @@ COPY_TABLES = ["dim_customer", "dim_product", "dim_campaign", "dim_date", "dim_d
 EXPORT_FORMATS = ("parquet", "csv", "json")
 
 
+def _copy_report_sql() -> str:
+    from shopsight.plans.loading import LOAD_RAW_SHEETS_SQL
+    return f"""
+WITH t AS (
+  SELECT table_name, rows_written AS rows_copied FROM ({LOAD_RAW_SHEETS_SQL}) l
+  UNION ALL
+  SELECT 'customer_risk_scores', COUNT(*) FROM (SELECT DISTINCT customer_id, name, city, segment
+                                                FROM crm_customers) c)
+SELECT table_name, CAST(rows_copied AS BIGINT) AS rows_copied, 'ok' AS status FROM t
+UNION ALL SELECT 'TOTAL', CAST(SUM(rows_copied) AS BIGINT), 'ok' FROM t
+"""
+
+
+# DuckDB statement of the copy report of a freshly loaded and scored warehouse.
+COPY_WAREHOUSE_SQL = _copy_report_sql()
+
+
 def copy_warehouse(spark: SparkSession, source: str, target: str,
                    tables: list[str] = COPY_TABLES) -> DataFrame:
     """Copy each table to the target store, replacing it whole; a failure is

@@ -18,6 +18,16 @@ from shopsight.sources.warehouse import Warehouse
 FUNNEL_TABLE = "session_funnel_daily"
 KEYS = ["activity_date", "device_type"]
 
+# DuckDB statement of the funnel over every arrived session.
+DAILY_FUNNEL_SQL = """
+SELECT CAST(activity_timestamp AS DATE) AS activity_date, device_type, CAST(COUNT(*) AS BIGINT) AS sessions,
+       CAST(COUNT(*) FILTER (WHERE page_view IS NULL OR page_view <> 0) AS BIGINT) AS page_views,
+       CAST(COUNT(*) FILTER (WHERE add_to_cart IS NULL OR add_to_cart <> 0) AS BIGINT) AS cart_adds,
+       CAST(COUNT(*) FILTER (WHERE checkout IS NULL OR checkout <> 0) AS BIGINT) AS checkouts,
+       CAST(COUNT(*) FILTER (WHERE purchase IS NULL OR purchase <> 0) AS BIGINT) AS purchases
+FROM web_sessions WHERE activity_timestamp IS NOT NULL GROUP BY 1, 2
+"""
+
 
 def daily_funnel(sessions: DataFrame) -> DataFrame:
     """Sessions and funnel-step counts per day and device (batch or stream)."""
