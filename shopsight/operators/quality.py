@@ -182,6 +182,60 @@ def evaluate(df: DataFrame, table_name: str, rules: list[Rule]) -> DataFrame:
     return _result_rows(table_name, pieces).orderBy("_order").drop("_order")
 
 
+def batch_counts(df: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Additive per-batch parts of the row and reference rules: (rule_id,
+    failed_count, total_count). Summed over batches they give the counts of
+    all arrived rows."""
+    counted = [r for r in _active(rules) if r.kind in (ROW, REFERENCE)]
+    if not counted:
+        return df.sparkSession.createDataFrame([], "rule_id string, failed_count bigint, total_count bigint")
+    checked = _with_references(df, counted)
+    one = checked.agg(F.count(F.lit(1)).alias("_total"),
+                      *[F.count_if(~_passes(r, checked)).alias(f"_f{i}") for i, r in enumerate(counted)])
+    stacked = F.inline(F.array(*[F.struct(F.lit(r.rule_id).alias("rule_id"), F.col(f"_f{i}").alias("failed_count"))
+                                 for i, r in enumerate(counted)]))
+    return one.select(stacked, F.col("_total").alias("total_count"))
+
+
+def batch_key_counts(df: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Per uniqueness rule, each value of the batch (as JSON text, nulls
+    kept) with its number of rows: (rule_id, key, n)."""
+    pieces = []
+    for r in rules:
+        if r.kind != UNIQUE:
+            continue
+        cols = list(r.columns) or df.columns
+        key = F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
+        pieces.append(df.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("n"))
+                        .select(F.lit(r.rule_id).alias("rule_id"), "key", "n"))
+    if not pieces:
+        return df.sparkSession.createDataFrame([], "rule_id string, key string, n bigint")
+    return reduce(DataFrame.unionByName, pieces)
+
+
+def combine_counts(spark, table_name: str, rules: list[Rule], counts: DataFrame,
+                   key_counts: DataFrame) -> DataFrame:
+    """Rule results of all batches from their additive parts: row and
+    reference counts are summed, and a value counted over every batch fails
+    all its rows when it occurs more than once."""
+    rules = _active(rules)
+    meta = spark.createDataFrame(
+        [(r.rule_id, r.name, float(r.threshold), i, r.kind) for i, r in enumerate(rules)],
+        "rule_id string, rule_name string, _threshold double, _order int, _kind string")
+    row_parts = counts.groupBy("rule_id").agg(F.sum("failed_count").alias("failed_count"))
+    totals = counts.groupBy("rule_id").agg(F.sum("total_count").alias("total_count"))
+    per_value = key_counts.groupBy("rule_id", "key").agg(F.sum("n").alias("n"))
+    uniq = per_value.groupBy("rule_id").agg(
+        F.sum("n").alias("total_count"), F.sum(F.when(F.col("n") > 1, F.col("n"))).alias("failed_count"))
+    failed = row_parts.unionByName(uniq.select("rule_id", "failed_count"))
+    total = totals.unionByName(uniq.select("rule_id", "total_count"))
+    rows = (meta.join(failed, "rule_id", "left").join(total, "rule_id", "left")
+            .select("rule_id", "rule_name", "_threshold", "_order",
+                    F.coalesce("failed_count", F.lit(0)).alias("failed_count"),
+                    F.coalesce("total_count", F.lit(0)).alias("total_count")))
+    return _result_rows(table_name, [rows]).orderBy("_order").drop("_order")
+
+
 def failing_rows(df: DataFrame, rule: Rule) -> DataFrame:
     """The rows of ``df`` that fail ``rule``, with the table's own columns."""
     if rule.kind == UNIQUE:

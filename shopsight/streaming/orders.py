@@ -3,21 +3,27 @@
 Order files are read as a stream with the declared schema. Each micro-batch
 is appended to ``fact_orders`` as the partition of its batch id, so a batch
 replayed after a restart overwrites itself instead of landing twice; the
-checkpoint records which batches are committed. After every batch the nine
-order rules are re-evaluated over all arrived rows (uniqueness spans every
-arrival) and the outcome table is replaced.
+checkpoint records which batches are committed.
+
+Rule outcomes are kept current without re-reading the arrived orders: each
+batch stores its own row and reference rule counts and, for the two
+uniqueness rules, the number of rows per value (both written under the batch
+id, so replays stay exact). The outcome is recomputed from these compact
+parts; uniqueness spans every arrival.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopsight.operators.quality import evaluate
+from shopsight.operators.quality import batch_counts, batch_key_counts, combine_counts, evaluate
 from shopsight.plans.quality import order_rules
 from shopsight.schemas import ORDERS
 from shopsight.sources.warehouse import Warehouse
 
 OUTCOME_TABLE = "fact_orders_rule_outcomes"
+COUNTS_TABLE = "fact_orders_rule_counts"
+KEYS_TABLE = "fact_orders_value_counts"
 
 
 def ingest_orders(spark: SparkSession, source: str, warehouse: str, checkpoint: str,
@@ -29,9 +35,18 @@ def ingest_orders(spark: SparkSession, source: str, warehouse: str, checkpoint:
     stream = (spark.readStream.schema(ORDERS).format(fmt)
               .option("maxFilesPerTrigger", files_per_batch).load(source))
 
+    rules = order_rules(customers, products)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        wh.append(batch, "fact_orders", f"stream-{batch_id:08d}")
-        outcomes = evaluate(wh.read("fact_orders"), "fact_orders", order_rules(customers, products))
+        name = f"stream-{batch_id:08d}"
+        batch = batch.persist()
+        wh.append(batch, "fact_orders", name)
+        wh.append(batch_counts(batch, rules), COUNTS_TABLE, name)
+        wh.append(batch_key_counts(batch, rules), KEYS_TABLE, name)
+        batch.unpersist()
+        counts = wh.read_or_empty(COUNTS_TABLE, "rule_id string, failed_count bigint, total_count bigint")
+        keys = wh.read_or_empty(KEYS_TABLE, "rule_id string, key string, n bigint")
+        outcomes = combine_counts(spark, "fact_orders", rules, counts, keys)
         wh.replace(outcomes, OUTCOME_TABLE)
 
     query = (stream.writeStream.foreachBatch(write_batch)
