@@ -146,6 +146,12 @@ def _result_rows(table_name: str, pieces: list[DataFrame]) -> DataFrame:
         "_order")
 
 
+def _in_rule_order(results: DataFrame) -> DataFrame:
+    """Order rule-sized results (one row per rule) in one partition, which
+    needs no sampling pass the way a global sort does."""
+    return results.coalesce(1).sortWithinPartitions("_order").drop("_order")
+
+
 def evaluate(df: DataFrame, table_name: str, rules: list[Rule]) -> DataFrame:
     """One result row per rule: failed and total rows, pass rate to 2 places,
     and passed when the table is not empty and the unrounded rate reaches the
@@ -179,7 +185,7 @@ def evaluate(df: DataFrame, table_name: str, rules: list[Rule]) -> DataFrame:
         return df.sparkSession.createDataFrame([], "table_name string, rule_id string, rule_name string, "
                                                "passed boolean, failed_count bigint, total_count bigint, "
                                                "pass_rate double")
-    return _result_rows(table_name, pieces).orderBy("_order").drop("_order")
+    return _in_rule_order(_result_rows(table_name, pieces))
 
 
 def batch_counts(df: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -233,16 +239,21 @@ def combine_counts(spark, table_name: str, rules: list[Rule], counts: DataFrame,
             .select("rule_id", "rule_name", "_threshold", "_order",
                     F.coalesce("failed_count", F.lit(0)).alias("failed_count"),
                     F.coalesce("total_count", F.lit(0)).alias("total_count")))
-    return _result_rows(table_name, [rows]).orderBy("_order").drop("_order")
+    return _in_rule_order(_result_rows(table_name, [rows]))
 
 
-def failing_rows(df: DataFrame, rule: Rule) -> DataFrame:
-    """The rows of ``df`` that fail ``rule``, with the table's own columns."""
+def failing_rows(df: DataFrame, rule: Rule, values: int | None = None) -> DataFrame:
+    """The rows of ``df`` that fail ``rule``, with the table's own columns.
+    For a uniqueness rule, ``values`` keeps only that many repeated values
+    (each has at least two rows), which are then broadcast: enough to sample
+    ``values`` failing rows without joining every repeat."""
     if rule.kind == UNIQUE:
         cols = list(rule.columns) or df.columns
         repeated = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
                       .filter(F.col("_n") > 1).drop("_n"))
         renamed = repeated.select(*[F.col(c).alias(f"_d_{c}") for c in cols])
+        if values is not None:
+            renamed = F.broadcast(renamed.limit(values))
         cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(renamed[f"_d_{c}"]) for c in cols])
         return df.join(renamed, cond, "left_semi")
     checked = _with_references(df, [rule])
@@ -270,7 +281,7 @@ def failure_samples(df: DataFrame, table_name: str, rules: list[Rule], n: int =
         tagged.append(checked.select(F.explode(failed_ids).alias("rule_id"), row))
     for r in rules:
         if r.kind == UNIQUE:
-            tagged.append(failing_rows(df, r).select(F.lit(r.rule_id).alias("rule_id"), row))
+            tagged.append(failing_rows(df, r, values=n).select(F.lit(r.rule_id).alias("rule_id"), row))
     if not tagged:
         return df.sparkSession.createDataFrame(
             [], "table_name string, rule_id string, sample_count int, sample_failures array<string>")
@@ -279,11 +290,11 @@ def failure_samples(df: DataFrame, table_name: str, rules: list[Rule], n: int =
     kept = samples.withColumn("_n", F.row_number().over(pick)).filter(F.col("_n") <= n)
     as_json = F.to_json("_row", {"ignoreNullFields": "false"})
     rank = F.create_map(*[x for rid, i in order.items() for x in (F.lit(rid), F.lit(i))])
-    return (kept.groupBy("rule_id").agg(F.collect_list(as_json).alias("sample_failures"))
+    out = (kept.groupBy("rule_id").agg(F.collect_list(as_json).alias("sample_failures"))
                 .select(F.lit(table_name).alias("table_name"), "rule_id",
                         F.size("sample_failures").cast("int").alias("sample_count"), "sample_failures",
-                        rank[F.col("rule_id")].alias("_order"))
-                .orderBy("_order").drop("_order"))
+                        rank[F.col("rule_id")].alias("_order")))
+    return _in_rule_order(out)
 
 
 def table_summary(results: DataFrame) -> DataFrame:
