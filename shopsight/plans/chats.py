@@ -7,7 +7,7 @@ session id that gives the same store whatever the order of the saves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsight.operators.merge import latest_per_key
@@ -78,6 +78,21 @@ def chat_turns(store: DataFrame) -> DataFrame:
         F.col("_m.role").alias("role"), F.col("_m.content").alias("content"))
 
 
+def sessions_from_turns(turns: DataFrame) -> DataFrame:
+    """Rebuild each session's message list from its turn rows (session_id,
+    turn, role, content), in turn order."""
+    ordered = F.array_sort(F.collect_list(F.struct("turn", "role", "content")))
+    return turns.groupBy("session_id").agg(
+        F.transform(ordered, lambda t: F.struct(t["role"].alias("role"), t["content"].alias("content")))
+        .alias("messages"))
+
+
+def session_id_for(started: str | Column) -> Column:
+    """A new session's id: 'session_' and its start time as yyyyMMdd_HHmmss."""
+    c = F.col(started) if isinstance(started, str) else started
+    return F.concat(F.lit("session_"), F.date_format(c, "yyyyMMdd_HHmmss"))
+
+
 def latest_chat_session(store: DataFrame) -> DataFrame:
     """The session saved last (ties by the smallest id)."""
     return (store.orderBy(F.col("started_at").desc(), F.col("session_id").asc())

@@ -100,6 +100,13 @@ class Warehouse:
         remove_own_folder(self.spark, staging)
         return self.spark.read.parquet(self.path(table)).count()
 
+    def reload(self, df: DataFrame, table: str) -> int:
+        """Replace the rows of ``table`` but keep its schema: ``df`` is
+        matched to the existing columns and types by name first."""
+        if self.exists(table):
+            df = df.to(self.read(table).schema)
+        return self.replace(df, table)
+
     def insert_missing(self, df: DataFrame, table: str, keys: list[str], batch: str) -> int:
         """Append the rows of ``df`` whose key the table lacks; existing rows
         win and a rerun with the same rows adds nothing."""

@@ -41,3 +41,16 @@ def test_run_sql_over_views(spark):
     t = spark.createDataFrame([(1, "a"), (2, "b")], "x int, y string")
     out = chats.run_sql(spark, {"tiny": t}, "SELECT y FROM tiny WHERE x > :lo;", {"lo": 1}).collect()
     assert [r.y for r in out] == ["b"]
+
+
+def test_turns_round_trip_to_sessions(spark, sf001):
+    store = chats.store_from_sheets(spark, sf001)
+    rebuilt = chats.sessions_from_turns(chats.chat_turns(store))
+    want = {r.session_id: [tuple(m) for m in r.messages] for r in store.collect() if r.messages}
+    got = {r.session_id: [tuple(m) for m in r.messages] for r in rebuilt.collect()}
+    assert got == want
+
+
+def test_session_id_from_start_time(spark):
+    df = spark.createDataFrame([(dt.datetime(2019, 1, 16, 21, 14, 18),)], "t timestamp_ntz")
+    assert df.select(chats.session_id_for("t")).first()[0] == "session_20190116_211418"

@@ -28,3 +28,11 @@ def test_insert_missing_rerun_changes_nothing(spark, scratch):
     wh.insert_missing(new, "t", ["k"], "extra")
     wh.insert_missing(new, "t", ["k"], "extra")
     assert sorted(map(tuple, wh.read("t").collect())) == [("a", 1), ("b", 3)]
+
+
+def test_reload_keeps_the_table_schema(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.replace(spark.createDataFrame([(1, "a")], "x long, y string"), "t")
+    wh.reload(spark.createDataFrame([("b", 2)], "y string, x int"), "t")
+    back = wh.read("t")
+    assert back.schema.simpleString() == "struct<x:bigint,y:string>" and [tuple(r) for r in back.collect()] == [(2, "b")]
