@@ -83,3 +83,20 @@ def test_warehouse_job_reruns_to_same_tables(spark, data_dir, scratch):
     assert wh.read("dim_date").count() >= 1826
     audit = {r[0]: r for r in out1}
     assert all(r[1] == r[2] + r[3] for r in audit.values())
+
+
+def test_load_from_csv_and_json_sheets(spark, data_dir, scratch):
+    from shopsight.plans.features import CSV_WRITE
+    from shopsight.sources.sheets import LOAD_SHEETS, read_sheet
+    root = str(data_dir / "sf0.001")
+    want = sorted(map(tuple, loading.load_raw_sheets(spark, root, f"{scratch}/wh_parquet").collect()))
+    for fmt in ("csv", "json"):
+        raw = f"{scratch}/raw_{fmt}"
+        for name in LOAD_SHEETS:
+            writer = read_sheet(spark, root, name).write.mode("overwrite").format(fmt)
+            writer = writer.options(**CSV_WRITE) if fmt == "csv" else writer.option("ignoreNullFields", "false")
+            writer.save(f"{raw}/{name}.{fmt}")
+        got = sorted(map(tuple, loading.load_raw_sheets(spark, raw, f"{scratch}/wh_{fmt}", fmt).collect()))
+        assert got == want
+        back = read_sheet(spark, raw, "crm_customers", fmt)
+        assert back.exceptAll(read_sheet(spark, root, "crm_customers")).count() == 0
