@@ -320,30 +320,48 @@ def read_master(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFra
 
 class SheetConformer:
     """Builds the final facts straight from the sheets, with the customer
-    dimension backfilled and keyed in the same run."""
+    dimension backfilled and keyed in the same run.
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    ``with_keys=False`` serves the audits, which only ask whether a natural
+    value resolves: every dimension row then carries key 1 instead of an
+    assigned surrogate key, which saves the key-numbering passes."""
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", with_keys: bool = True):
         self.spark, self.sheets = spark, Sheets(spark, root, fmt)
         self.master = read_master(spark, root, fmt)
+        self.with_keys = with_keys
         self._customers = None
 
     @property
     def facts(self) -> dict[str, DataFrame]:
         return _facts_from_sheets(self.sheets)
 
+    def _keyed(self, df: DataFrame, key: str, assign) -> DataFrame:
+        return assign(df) if self.with_keys else df.withColumn(key, F.lit(1).cast("long"))
+
     @property
     def customers(self) -> DataFrame:
         if self._customers is None:
-            self._customers = keyed_customers(self.sheets.crm_customers, self.master, self.facts)
+            if self.with_keys:
+                self._customers = keyed_customers(self.sheets.crm_customers, self.master, self.facts)
+            else:
+                dim = self.sheets.crm_customers.select(*CUSTOMERS.fieldNames())
+                both = dim.unionByName(backfill_rows(dim, self.master, self.facts))
+                self._customers = both.withColumn("customer_key", F.lit(1).cast("long"))
         return self._customers
 
     def resolved(self, fact_name: str) -> DataFrame:
         s = self.sheets
         if fact_name == "fact_orders_final":
-            return resolve_orders(s.shop_orders, self.customers, product_keys(s.catalog_products))
+            return resolve_orders(s.shop_orders, self.customers,
+                                  self._keyed(s.catalog_products, "product_key", product_keys))
         if fact_name == "fact_customer_activity_final":
-            return resolve_activity(s.web_sessions, self.customers, loading.device_dimension(s.web_sessions))
-        return resolve_tickets(s.support_tickets, self.customers, loading.agent_dimension(s.support_tickets))
+            devices = loading.distinct_values(s.web_sessions, "device_type")
+            return resolve_activity(s.web_sessions, self.customers,
+                                    self._keyed(devices, "device_key", loading.device_dimension))
+        agents = loading.distinct_values(s.support_tickets, "agent_id")
+        return resolve_tickets(s.support_tickets, self.customers,
+                               self._keyed(agents, "agent_key", loading.agent_dimension))
 
     def final(self, fact_name: str) -> DataFrame:
         return finalize(self.resolved(fact_name), fact_name)
@@ -392,13 +410,13 @@ def run_conform_tickets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_fact_null_profile(spark: SparkSession, root: str) -> DataFrame:
-    c = SheetConformer(spark, root)
+    c = SheetConformer(spark, root, with_keys=False)
     return null_profile(c.resolved("fact_orders_final"), "fact_orders_final").unionByName(
         null_profile(c.resolved("fact_support_tickets_final"), "fact_support_tickets_final"))
 
 
 def run_load_audit(spark: SparkSession, root: str) -> DataFrame:
-    c = SheetConformer(spark, root)
+    c = SheetConformer(spark, root, with_keys=False)
     return reduce(DataFrame.unionByName, [load_audit(c.resolved(n), n) for n in FINAL_FACTS.values()])
 
 
