@@ -20,6 +20,9 @@ COPY_TABLES = ["dim_customer", "dim_product", "dim_campaign", "dim_date", "dim_d
                "dim_support_agent", "fact_orders", "fact_marketing_perf", "fact_customer_activity",
                "fact_support_tickets", "customer_risk_scores"]
 EXPORT_FORMATS = ("parquet", "csv", "json")
+# Text formats keep event times to the microsecond, as stored.
+TIME_FORMATS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+                "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def _copy_report_sql() -> str:
@@ -62,6 +65,8 @@ def write_table(df: DataFrame, path: str, fmt: str) -> None:
     if fmt not in EXPORT_FORMATS:
         raise ValueError(f"unsupported format {fmt!r}; use one of {EXPORT_FORMATS}")
     writer = df.write.mode("overwrite").format(fmt)
+    if fmt != "parquet":
+        writer = writer.options(**TIME_FORMATS)
     if fmt == "csv":
         from shopsight.plans.features import CSV_WRITE
         writer = writer.options(**CSV_WRITE)
@@ -72,6 +77,8 @@ def write_table(df: DataFrame, path: str, fmt: str) -> None:
 
 def read_export(spark: SparkSession, path: str, fmt: str, schema) -> DataFrame:
     reader = spark.read.schema(schema).format(fmt)
+    if fmt != "parquet":
+        reader = reader.options(**TIME_FORMATS)
     if fmt == "csv":
         reader = reader.option("header", "true").option("multiLine", "true")
     return reader.load(path)
