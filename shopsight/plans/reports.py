@@ -92,6 +92,20 @@ SELECT m.year, m.month, m.month_name, COALESCE(CAST(g.rev AS DOUBLE), 0.0) AS re
 FROM months m LEFT JOIN g ON m.year = g.year AND m.month = g.month
 """
 
+CUSTOMER_LIFETIME_VALUE_SQL = """
+WITH o AS (
+  SELECT customer_id, COUNT(order_id) AS orders, SUM(price) AS rev, COUNT(order_date) AS dated,
+         MIN(order_date) AS first_order_date, MAX(order_date) AS last_order_date
+  FROM shop_orders WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT customer_id,
+       customer_id IN (SELECT customer_id FROM crm_customers WHERE customer_id IS NOT NULL) AS known_customer,
+       CAST(orders AS BIGINT) AS orders, CAST(rev AS DOUBLE) AS revenue, first_order_date, last_order_date,
+       CAST(last_order_date - first_order_date AS BIGINT) AS active_days,
+       CASE WHEN dated >= 2 THEN CAST(last_order_date - first_order_date AS DOUBLE) / (dated - 1) END
+           AS avg_days_between_orders
+FROM o
+"""
+
 SEGMENT_REVENUE_BY_CATEGORY_SQL = """
 SELECT p.category,
        CAST(SUM(o.price) AS DOUBLE) AS total_revenue,
@@ -163,6 +177,25 @@ def order_value_quantiles(orders: DataFrame, products: DataFrame, accuracy: int
                       *[F.col("_q")[i].alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
 
 
+def customer_lifetime_value(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per ordering customer id: orders, revenue, first and last order
+    dates, the days between them, and the mean gap between dated orders
+    (null below two); ``known_customer`` tells whether the customer sheet
+    holds the id."""
+    per = (orders.filter(F.col("customer_id").isNotNull()).groupBy("customer_id")
+           .agg(F.count("order_id").alias("orders"), F.sum("price").alias("_rev"),
+                F.count("order_date").alias("_dated"), F.min("order_date").alias("first_order_date"),
+                F.max("order_date").alias("last_order_date")))
+    known = (customers.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
+             .withColumn("known_customer", F.lit(True)))
+    span = F.datediff("last_order_date", "first_order_date")
+    return per.join(known, "customer_id", "left").select(
+        "customer_id", F.coalesce("known_customer", F.lit(False)).alias("known_customer"),
+        F.col("orders").cast("long"), F.col("_rev").cast("double").alias("revenue"),
+        "first_order_date", "last_order_date", span.cast("long").alias("active_days"),
+        F.when(F.col("_dated") >= 2, span.cast("double") / (F.col("_dated") - 1)).alias("avg_days_between_orders"))
+
+
 def marketing_roas(perf: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Per source: spend, revenue and their ratio to 2 places (halves away
     from zero), null at zero or missing spend; null ratios first."""
@@ -253,6 +286,11 @@ def run_approx_customers_by_city(spark: SparkSession, root: str) -> DataFrame:
     return approx_customers_by_city(s.shop_orders, s.crm_customers)
 
 
+def run_customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    s = Sheets(spark, root)
+    return customer_lifetime_value(s.shop_orders, s.crm_customers)
+
+
 def run_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     s = Sheets(spark, root)
     return order_value_quantiles(s.shop_orders, s.catalog_products)
