@@ -5,14 +5,16 @@ Three write modes, matching how the jobs change tables:
 * ``append(df, table, batch)`` adds one batch. Each batch lands in its own
   ``_batch=<id>`` partition written with dynamic partition overwrite, so a run
   restarted after a stop rewrites that batch instead of adding it twice.
-* ``replace(df, table)`` swaps the whole table. The new rows are first
-  materialized in a staging folder, so a plan may read the table it replaces.
+* ``replace(df, table)`` swaps the whole table. When the plan reads the
+  table it replaces, the new rows are first materialized in a staging
+  folder; otherwise they are written in place, once.
 * ``insert_missing(df, table, keys)`` appends only rows whose key is absent.
 """
 
 from __future__ import annotations
 
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +41,27 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
+def _location(uri: str) -> tuple[str, str, str]:
+    u = urlparse(uri)
+    return (u.scheme or "file", u.netloc, u.path.rstrip("/"))
+
+
+def reads_path(spark: SparkSession, df: DataFrame, path: str) -> bool:
+    """Whether the plan of ``df`` reads files under ``path``; assumed true
+    when its sources cannot be listed."""
+    fs, hpath = _fs(spark, path)
+    scheme, host, root = _location(fs.makeQualified(hpath).toString())
+    try:
+        files = df.inputFiles()
+    except Exception:
+        return True
+    for f in files:
+        s, h, p = _location(f)
+        if s == scheme and h == host and (p == root or p.startswith(root + "/")):
+            return True
+    return False
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created earlier in the same run."""
     fs, hpath = _fs(spark, path)
@@ -93,6 +116,9 @@ class Warehouse:
 
     def replace(self, df: DataFrame, table: str) -> int:
         """Replace ``table`` whole with the rows of ``df``; returns its rows."""
+        if not reads_path(self.spark, df, self.path(table)):
+            df.write.mode("overwrite").parquet(self.path(table))
+            return self.spark.read.parquet(self.path(table)).count()
         staging = f"{self.root}/_staging/{table}-{uuid.uuid4().hex[:12]}"
         df.write.mode("overwrite").parquet(staging)
         staged = self.spark.read.parquet(staging)

@@ -36,3 +36,15 @@ def test_reload_keeps_the_table_schema(spark, scratch):
     wh.reload(spark.createDataFrame([("b", 2)], "y string, x int"), "t")
     back = wh.read("t")
     assert back.schema.simpleString() == "struct<x:bigint,y:string>" and [tuple(r) for r in back.collect()] == [(2, "b")]
+
+
+def test_replace_stages_only_when_reading_itself(spark, scratch):
+    from shopsight.sources.warehouse import reads_path
+    wh = Warehouse(spark, scratch)
+    wh.replace(spark.createDataFrame([(1,)], "x int"), "a")
+    wh.replace(spark.createDataFrame([(2,)], "x int"), "ab")
+    assert reads_path(spark, wh.read("a"), wh.path("a"))
+    assert not reads_path(spark, wh.read("ab"), wh.path("a"))
+    assert not reads_path(spark, spark.range(3), wh.path("a"))
+    assert wh.replace(wh.read("a").unionByName(wh.read("ab")), "a") == 2
+    assert sorted(r.x for r in wh.read("a").collect()) == [1, 2]
