@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import pickle
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -77,26 +79,37 @@ def word_grams(words: list[str], keys: np.ndarray, sizes: tuple[int, ...], bucke
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label_col: str, per_label: int,
-                   id_col: str = "doc_id", text_col: str = "text") -> tuple[pd.DataFrame, dict[int, int]]:
-    """A training sample and the number of rows that each label has in all.
+                   id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, dict[int, int]]:
+    """A training sample (``id``, ``text``, ``label``) and the number of rows that each label has in all.
 
     Takes at most ``per_label`` rows of each of the labels 0 and 1, chosen by a
     hash of the id, and reads the whole texts of those rows alone. A row without
     an id, a label or a document is left out; a null text counts as empty.
     """
-    known = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label")).where(
-        F.col("_id").isNotNull() & F.col("_label").isin(0, 1))
-    sizes = {r["_label"]: r["count"] for r in known.groupBy("_label").count().collect()}
-    parts = [known.where(F.col("_label") == v).orderBy(F.xxhash64("_id"), "_id").limit(per_label) for v in (0, 1)]
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where(
+        F.col("id").isNotNull() & F.col("label").isin(0, 1))
+    sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    parts = [known.where(F.col("label") == v).orderBy(F.xxhash64("id"), "id").limit(per_label) for v in (0, 1)]
     chosen = F.broadcast(parts[0].unionByName(parts[1]))  # at most 2 * per_label pairs of numbers
-    texts = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    sample = texts.join(chosen, "_id").select("_id", "text", F.col("_label").alias("label")).toPandas()
-    return sample.sort_values(["_id", "label", "text"], ignore_index=True), sizes
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    return texts.join(chosen, "id").select("id", "text", "label"), sizes
 
 
-def prior_shift(sample: pd.Series, sizes: dict[int, int]) -> float:
+def fitted(sample: DataFrame, train: Callable[[list[str], np.ndarray], object]):
+    """What ``train`` makes of the texts and labels of a bounded sample, in one task of the cluster."""
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches) or [pd.DataFrame({"id": [], "text": [], "label": []})])
+        rows = rows.sort_values(["id", "label", "text"])
+        yield pd.DataFrame({"model": [pickle.dumps(train(rows["text"].tolist(), rows["label"].to_numpy(int)))]})
+
+    model = sample.repartition(1).mapInPandas(fit, "model binary").first()
+    return pickle.loads(model[0]) if model else train([], np.empty(0, int))
+
+
+def prior_shift(labels: np.ndarray, sizes: dict[int, int]) -> float:
     """What to add to a log-odds learnt on the sample to fit the labels' true shares."""
-    have = sample.value_counts()
-    if min(sizes.get(0, 0), sizes.get(1, 0), have.get(0, 0), have.get(1, 0)) == 0:
+    have = np.bincount(labels, minlength=2)
+    if min(sizes.get(0, 0), sizes.get(1, 0), *have) == 0:
         return 0.0
     return math.log(sizes[1] / sizes[0]) - math.log(have[1] / have[0])

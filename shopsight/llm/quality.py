@@ -22,7 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.llm.common import MIX, WordHashes, bucket_of, fold_of, labelled_texts, prior_shift, read_table, word_grams
+from shopsight.llm.common import (MIX, WordHashes, bucket_of, fitted, fold_of, labelled_texts, prior_shift, read_table,
+                                  word_grams)
 
 BUCKETS = 1 << 18
 REPEATED = 0  # bucket of a word pair seen before in the same text
@@ -50,7 +51,7 @@ def units(text: str, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
     ids = np.concatenate([ids, pairs])
     shares = np.append((times / np.bincount(owner))[owner], np.ones(len(pairs))) / (len(words) + len(pairs))
     ids, at = np.unique(ids, return_inverse=True)
-    return ids, np.bincount(at, shares)
+    return ids.astype(np.int32), np.bincount(at, shares).astype(np.float32)
 
 
 @dataclass
@@ -138,7 +139,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
                 id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
     """Learn from at most ``per_label`` whole texts of each label."""
     sample, sizes = labelled_texts(docs, labels, label_col, per_label, id_col, text_col)
-    return train(sample["text"].tolist(), sample["label"].to_numpy(int), prior_shift(sample["label"], sizes))
+    return fitted(sample, lambda texts, found: train(texts, found, prior_shift(found, sizes)))
 
 
 def quality_model(spark: SparkSession, sf_dir: str) -> QualityModel:

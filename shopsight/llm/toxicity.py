@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.llm.common import MIX, WordHashes, fold_of, labelled_texts, read_table
+from shopsight.llm.common import MIX, WordHashes, fitted, fold_of, labelled_texts, read_table
 
 BITS = 20
 WORDS = re.compile(r"\w+")
@@ -33,7 +33,7 @@ def features(text: str, hashes: WordHashes) -> np.ndarray:
     keys = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     near = (keys[:-1] * MIX ^ keys[1:]) * MIX
     skip = (keys[:-2] * MIX + keys[2:]) * MIX
-    return np.unique(np.concatenate([keys >> SHIFT, near >> SHIFT, skip >> SHIFT]).astype(np.int64))
+    return np.unique(np.concatenate([keys >> SHIFT, near >> SHIFT, skip >> SHIFT]).astype(np.int32))
 
 
 @dataclass
@@ -98,7 +98,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", p
                  id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
     """Learn from at most ``per_label`` whole texts of each label."""
     sample, _ = labelled_texts(docs, labels, label_col, per_label, id_col, text_col)
-    return train(sample["text"].tolist(), sample["label"].to_numpy(int))
+    return fitted(sample, train)
 
 
 def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
