@@ -27,7 +27,7 @@ from shopsight.llm.common import read_table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NONE = np.int32(2**31 - 1)
 LONG = 256
-KNOWN_PIECES = 200_000
+KNOWN_PIECES = 100_000
 
 
 class PairTable:

@@ -46,7 +46,7 @@ class WordHashes(dict):
     """word -> 64-bit hash. Remembers a bounded number of words, so that frequent
     words are hashed once per worker."""
 
-    limit = 300_000
+    limit = 100_000
 
     def __missing__(self, word: str) -> int:
         if len(self) >= self.limit:

@@ -12,38 +12,46 @@ from pyspark.sql import functions as F
 
 from shopsight.llm.common import settled
 
+FEW = 500_000  # links that one task holds with ease: 8 MB
+
 
 def components(links: DataFrame) -> DataFrame:
     """Connected components of ``links`` (long columns ``a`` and ``b``).
 
     Returns ``node`` and ``root`` for every node that has a link to another. Each
-    round, every node moves to its least neighbour, and the links move with it,
-    until none is left between different nodes. From the second round on, "least"
-    follows a new hash order, so that long chains halve rather than creep.
+    round, every node moves to its least neighbour and the links move with it, which
+    leaves fewer links between different nodes. "Least" follows a new hash order in
+    each round, so that long chains shrink as fast as others. Once at most ``FEW``
+    links are left, one task resolves them.
     """
     edges = settled(links.where("a <> b").select("a", "b").distinct())
-    moves, round_no = [], 0
-    while not edges.isEmpty():
-        rank = (lambda c: F.col(c)) if round_no == 0 else (lambda c: F.xxhash64(F.lit(round_no), c))
+    moves = []
+    while edges.count() > FEW:
+        def rank(node: str) -> Column:
+            return F.struct(F.xxhash64(F.lit(len(moves)), node).alias("rank"), F.col(node).alias("id"))
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        best = both.groupBy("a").agg(F.min(F.struct(rank("b").alias("rank"), F.col("b").alias("id"))).alias("best"))
-        own = F.struct(rank("a").alias("rank"), F.col("a").alias("id"))
-        move = settled(best.select(F.col("a").alias("node"), F.least("best", own)["id"].alias("root")))
+        best = both.groupBy("a").agg(F.min(rank("b")).alias("best"))
+        move = settled(best.select(F.col("a").alias("node"), F.least("best", rank("a"))["id"].alias("root")))
         to_a = move.select(F.col("node").alias("a"), F.col("root").alias("new_a"))
         to_b = move.select(F.col("node").alias("b"), F.col("root").alias("new_b"))
         edges = settled(edges.join(to_a, "a").join(to_b, "b").where("new_a <> new_b")
                         .select(F.col("new_a").alias("a"), F.col("new_b").alias("b")).distinct())
         moves.append(move)
-        round_no += 1
-    if not moves:
-        return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-    found = moves[0]
-    for move in moves[1:]:
-        later = move.select(F.col("node").alias("root"), F.col("root").alias("moved"))
-        found = found.join(later, "root", "left").select("node", F.coalesce("moved", "root").alias("root"))
+    found = edges.repartition(1).mapInPandas(resolved, "node long, root long")
+    for move in reversed(moves):
+        later = found.select(F.col("node").alias("root"), F.col("root").alias("moved"))
+        found = move.join(later, "root", "left").select("node", F.coalesce("moved", "root").alias("root"))
     return settled(found)
 
 
+def resolved(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For ``mapInPandas``: the least node linked to each node, of at most ``FEW`` links."""
+    links = pd.concat([pd.DataFrame({"a": [], "b": []}, dtype="int64"), *batches])
+    nodes, at = np.unique(links[["a", "b"]].to_numpy(np.int64), return_inverse=True)
+    left, right = at.reshape(-1, 2).T
+    yield pd.DataFrame({"node": nodes, "root": nodes[local_roots(len(nodes), left, right)]})
+
+
 def in_tiles(members: DataFrame, group: str, node: str, size: str, most: int) -> DataFrame:
     """Deal the members of each group to tiles of about ``2 * most`` members at most.
 
@@ -115,7 +123,3 @@ def local_roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
             break
         roots = new
     return roots
-
-
-def null_safe(a: str, b: str) -> Column:
-    return F.col(a).eqNullSafe(F.col(b))

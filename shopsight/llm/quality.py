@@ -135,7 +135,7 @@ def train(texts: list[str], labels: np.ndarray, shift: float = 0.0, size: int =
                         float(bias[1] - bias[0]) + shift)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality", per_label: int = 4000,
+def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality", per_label: int = 3000,
                 id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
     """Learn from at most ``per_label`` whole texts of each label."""
     sample, sizes = labelled_texts(docs, labels, label_col, per_label, id_col, text_col)
