@@ -193,43 +193,39 @@ def ranks_file(folder: str | None = None, name: str = "byte_bpe_multi_50k.tiktok
 
 
 def encoder(spark: SparkSession, ranks: bytes):
-    """A column function: text -> token ids."""
+    """A column function: text -> its token ids and the bytes that these decode to."""
     shared = spark.sparkContext.broadcast(ranks)  # the vocabulary, about 1 MB
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids array<int>, decoded binary")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pairs = BytePairs(shared.value)
         for texts in batches:
-            out = []
-            for start in range(0, len(texts), 256):
-                out += pairs.encode([t or "" for t in texts[start:start + 256]])
-            yield pd.Series(out, dtype=object)
+            for start in range(0, len(texts), 256):  # few texts at a time, since ids take more room than text
+                ids = pairs.encode([t or "" for t in texts[start:start + 256]])
+                yield pd.DataFrame({"ids": ids, "decoded": [pairs.decode(i.tolist()) for i in ids]})
 
     return encode
 
 
 def decoder(spark: SparkSession, ranks: bytes):
-    """A column function: token ids -> bytes."""
+    """A column function: stored token ids -> bytes (null: none)."""
     shared = spark.sparkContext.broadcast(ranks)
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        names = {int(b): base64.b64decode(a) for a, b in map(bytes.split, shared.value.splitlines())}
+        pairs = BytePairs(shared.value)
         for ids in batches:
-            yield pd.Series([b"".join(map(names.__getitem__, x.tolist())) if x is not None else b"" for x in ids],
-                            dtype=object)
+            yield pd.Series([b"" if i is None else pairs.decode(i.tolist()) for i in ids], dtype=object)
 
     return decode
 
 
 def encoded_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
     """Number of tokens of each text, and digests of its ids and of the bytes they decode to."""
-    spark = docs.sparkSession
-    ids = docs.select("doc_id", encoder(spark, ranks)("text").alias("ids"))
-    both = ids.select("doc_id", "ids", decoder(spark, ranks)("ids").alias("decoded"))
-    return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                       F.sha2("decoded", 256).alias("decoded_sha256"))
+    both = docs.select("doc_id", encoder(docs.sparkSession, ranks)("text").alias("e"))
+    return both.select("doc_id", F.size("e.ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("e.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                       F.sha2("e.decoded", 256).alias("decoded_sha256"))
 
 
 def run_byte_pair_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
