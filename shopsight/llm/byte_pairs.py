@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -99,9 +100,9 @@ class BytePairs:
         split = [self.split(t) for t in texts]
         if len(self.known) > KNOWN_PIECES:
             self.known.clear()
-        new = list({p for pieces in split for p in pieces}.difference(self.known))
+        new = list(set().union(*split).difference(self.known))
         self.known.update(zip(new, self.encode_pieces([p.encode() for p in new]), strict=True))
-        return [np.array([i for p in pieces for i in self.known[p]], np.int32) for pieces in split]
+        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, pieces)), np.int32) for pieces in split]
 
     def encode_pieces(self, pieces: list[bytes]) -> list[list[int]]:
         """Token ids of each piece; a piece that is a token itself is never split."""

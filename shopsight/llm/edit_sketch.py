@@ -19,13 +19,14 @@ equal to itself and unlike all others. Equal texts have equal fingerprints.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopsight.llm.common import MIX, read_table, settled
+from shopsight.llm.common import read_table, settled
 from shopsight.llm.groups import by_tile, components, in_tiles, local_roots, tile_pairs, whole_tiles
 
 BYTES = 128
@@ -60,17 +61,20 @@ class EditSketch:
         if not len(owner):
             return out
         number = np.arange(len(owner)) - np.repeat(np.cumsum(stretches) - stretches, stretches)
-        codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
+        codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
         begin = np.repeat(np.cumsum(lengths) - lengths, stretches) + number * STRETCH
         size = np.minimum(lengths[owner] - number * STRETCH, STRETCH)
         # What is seen at a character: a hash of it and the next three of the same text.
-        ends = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(codes))
-        seen = codes + np.uint64(1)
+        ends = np.cumsum(lengths)
+        hashed = codes + np.uint32(1)
         for k in (1, 2, 3):
-            ahead = np.append(codes[k:], np.zeros(min(k, len(codes)), np.uint64))
-            seen = seen * np.uint64(1_000_003) + np.where(ends > k, ahead + np.uint64(1), 0).astype(np.uint64)
-        seen = (1 + (seen * MIX >> np.uint64(40)) % np.uint64(255)).astype(np.uint8)
-        marks = self.walk((codes & np.uint64(63)).astype(np.int32), seen, begin, size)
+            ahead = np.zeros_like(codes)
+            ahead[:-k] = codes[k:] + np.uint32(1)
+            for back in range(1, k + 1):  # nothing is ahead of a text's last characters
+                ahead[np.maximum(ends - back, 0)[lengths >= back]] = 0
+            hashed = hashed * np.uint32(1_000_003) + ahead
+        seen = (1 + (hashed * np.uint32(0x9E3779B1) >> np.uint32(16)) % np.uint32(255)).astype(np.uint8)
+        marks = self.walk((codes & np.uint32(63)).astype(np.uint8), seen, begin, size)
         single = stretches[owner] == 1
         for column in self.first[::-1]:  # the step of highest priority is written last
             at = owner[single][marks[single, column] > 0]
@@ -88,7 +92,7 @@ class EditSketch:
         marks = np.zeros((len(begin), len(self.order)), np.uint8)
         rows = np.arange(len(begin))
         pointer, end = begin.copy(), begin + size
-        codes, seen = np.append(codes, 64), np.append(seen, 0)
+        codes, seen = np.append(codes, np.uint8(64)), np.append(seen, np.uint8(0))
         for step in range(STEPS):
             if step % 64 == 0:
                 on = pointer < end
@@ -109,10 +113,11 @@ def fingerprint_udf():
     def fingerprint(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         sketch = EditSketch()
         for texts in batches:
-            out = []
-            for start in range(0, len(texts), 2048):
-                out += [row.tobytes() for row in sketch.fingerprints([t or "" for t in texts[start:start + 2048]])]
-            yield pd.Series(out, dtype=object)
+            texts = [t or "" for t in texts]
+            block = np.cumsum([len(t) for t in texts]) // 3_000_000  # walk about so many characters at a time
+            starts = [*np.flatnonzero(np.diff(block, prepend=-1)), len(texts)]
+            yield pd.Series([row.tobytes() for a, b in pairwise(starts) for row in sketch.fingerprints(texts[a:b])],
+                            dtype=object)
 
     return fingerprint
 
