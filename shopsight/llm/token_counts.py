@@ -48,53 +48,45 @@ class PreTokens:
         return [p for k, part in enumerate(parts) for p in ([part] if k % 2 else self.find(part))]
 
     def count(self, pieces: list[str]) -> list[int]:
-        return [len(e) for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        encode = self.tokenizer.encode_batch_fast
+        return [len(e) for k in range(0, len(pieces), 5000) for e in encode(pieces[k:k + 5000], add_special_tokens=False)]
 
 
-def common_counts(docs: DataFrame, definition: str, texts: int, most: int) -> dict[str, int]:
-    """Counts of up to ``most`` pre-tokens that are common in the first ``texts`` documents."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        split, seen = PreTokens(definition), Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                seen.update(set(split.split(text)))
-        pieces = [p for p, n in seen.most_common(most) if n > 1]
-        yield pd.DataFrame({"piece": pieces, "tokens": split.count(pieces)})
-
-    few = docs.where("text is not null").select("text").limit(texts).coalesce(1)
-    found = few.mapInPandas(count, "piece string, tokens int").toPandas()
-    return dict(zip(found["piece"], found["tokens"].tolist(), strict=True))
+def common_counts(docs: DataFrame, split: PreTokens, texts: int, most: int) -> dict[str, int]:
+    """Counts of up to ``most`` pre-tokens that occur in several of the first ``texts`` documents."""
+    seen = Counter()
+    for row in docs.select("text").take(texts):
+        seen.update(set(split.split(row["text"])))
+    pieces = [p for p, n in seen.most_common(most) if n > 1]
+    return dict(zip(pieces, split.count(pieces), strict=True))
 
 
 def count_tokens(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text",
-                 common_texts: int = 5000, common_pieces: int = 200_000) -> DataFrame:
+                 common_texts: int = 3000, common_pieces: int = 200_000) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes`` and ``n_tokens`` under the tokenizer
     whose JSON ``definition`` is given."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((definition, common_counts(texts, definition, common_texts, common_pieces)))
+    shared = spark.sparkContext.broadcast((definition, common_counts(texts, PreTokens(definition), common_texts, common_pieces)))
 
     @F.pandas_udf("known long, pieces array<string>, times array<int>")
     def frequencies(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         definition, common = shared.value
         split = PreTokens(definition).split
         for texts in batches:
-            known, pieces, times = [], [], []
-            for text in texts:
-                found = Counter(split(text))
-                rest = found.keys() - common.keys()
-                known.append(sum(n * common[p] for p, n in found.items() if p in common))
-                pieces.append(list(rest))
-                times.append([found[p] for p in pieces[-1]])
-            yield pd.DataFrame({"known": known, "pieces": pieces, "times": times})
+            for start in range(0, len(texts), 500):
+                found = [Counter(split(t)) for t in texts[start:start + 500]]
+                pieces = [[p for p in f if p not in common] for f in found]
+                yield pd.DataFrame({
+                    "known": [sum(n * common.get(p, 0) for p, n in f.items()) for f in found], "pieces": pieces,
+                    "times": [[f[p] for p in rest] for f, rest in zip(found, pieces, strict=True)]})
 
     @F.pandas_udf("long")
     def pieces_in(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         split, counts = PreTokens(shared.value[0]), {None: 1}  # without a pre-token, it is a sum already
         for pieces in batches:
-            if len(counts) > 500_000:
+            if len(counts) > 200_000:
                 counts = {None: 1}
             new = list(set(pieces).difference(counts))
             counts.update(zip(new, split.count(new), strict=True))
