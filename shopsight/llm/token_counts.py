@@ -31,49 +31,61 @@ from shopsight.llm.common import read_table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class PreTokens:
-    """Splits texts as a byte-level tokenizer does, and counts the pieces of pre-tokens."""
+class Splitter:
+    """Splits texts into pre-tokens as a byte-level tokenizer does; a special token's string stays one."""
 
-    def __init__(self, definition: str, pattern: str = PATTERN):
-        self.tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, special: list[str], pattern: str = PATTERN):
         self.find = regex.compile(pattern).findall
-        special = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
-        self.special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
+        longest_first = sorted(map(regex.escape, special), key=len, reverse=True)
+        self.special = regex.compile(f"({'|'.join(longest_first)})") if special else None
 
     def split(self, text: str) -> list[str]:
-        """Pre-tokens of a text; a special token's string stays one."""
         if self.special is None or not self.special.search(text):
             return self.find(text)
         parts = self.special.split(text)
         return [p for k, part in enumerate(parts) for p in ([part] if k % 2 else self.find(part))]
 
+
+class Pieces:
+    """Counts the pieces of pre-tokens."""
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores already
+        self.tokenizer = Tokenizer.from_str(definition)
+
+    def special(self) -> list[str]:
+        return [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+
     def count(self, pieces: list[str]) -> list[int]:
         encode = self.tokenizer.encode_batch_fast
-        return [len(e) for k in range(0, len(pieces), 5000) for e in encode(pieces[k:k + 5000], add_special_tokens=False)]
+        return [len(e) for k in range(0, len(pieces), 2000) for e in encode(pieces[k:k + 2000], add_special_tokens=False)]
 
 
-def common_counts(docs: DataFrame, split: PreTokens, texts: int, most: int) -> dict[str, int]:
+def common_counts(docs: DataFrame, split: Splitter, pieces: Pieces, texts: int, most: int) -> dict[str, int]:
     """Counts of up to ``most`` pre-tokens that occur in several of the first ``texts`` documents."""
     seen = Counter()
     for row in docs.select("text").take(texts):
         seen.update(set(split.split(row["text"])))
-    pieces = [p for p, n in seen.most_common(most) if n > 1]
-    return dict(zip(pieces, split.count(pieces), strict=True))
+    common = [p for p, n in seen.most_common(most) if n > 1]
+    return dict(zip(common, pieces.count(common), strict=True))
 
 
 def count_tokens(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text",
-                 common_texts: int = 3000, common_pieces: int = 200_000) -> DataFrame:
+                 common_texts: int = 3000, common_pieces: int = 100_000) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes`` and ``n_tokens`` under the tokenizer
     whose JSON ``definition`` is given."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((definition, common_counts(texts, PreTokens(definition), common_texts, common_pieces)))
+    pieces = Pieces(definition)
+    special = pieces.special()
+    common_ones = spark.sparkContext.broadcast(  # at most common_pieces short entries
+        common_counts(texts, Splitter(special), pieces, common_texts, common_pieces))
+    tokenizer = spark.sparkContext.broadcast(definition)
 
     @F.pandas_udf("known long, pieces array<string>, times array<int>")
     def frequencies(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        definition, common = shared.value
-        split = PreTokens(definition).split
+        common, split = common_ones.value, Splitter(special).split
         for texts in batches:
             for start in range(0, len(texts), 500):
                 found = [Counter(split(t)) for t in texts[start:start + 500]]
@@ -84,12 +96,12 @@ def count_tokens(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
 
     @F.pandas_udf("long")
     def pieces_in(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        split, counts = PreTokens(shared.value[0]), {None: 1}  # without a pre-token, it is a sum already
+        encoded, counts = Pieces(tokenizer.value), {None: 1}  # without a pre-token, it is a sum already
         for pieces in batches:
             if len(counts) > 200_000:
                 counts = {None: 1}
             new = list(set(pieces).difference(counts))
-            counts.update(zip(new, split.count(new), strict=True))
+            counts.update(zip(new, encoded.count(new), strict=True))
             yield pd.Series([counts[p] for p in pieces], dtype="int64")
 
     # A document's first row holds the sum of its common pre-tokens; each other row holds one more pre-token.
