@@ -71,7 +71,7 @@ def common_counts(docs: DataFrame, split: Splitter, pieces: Pieces, texts: int,
 
 
 def count_tokens(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text",
-                 common_texts: int = 3000, common_pieces: int = 100_000) -> DataFrame:
+                 common_texts: int = 10_000, common_pieces: int = 300_000) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes`` and ``n_tokens`` under the tokenizer
     whose JSON ``definition`` is given."""
     text = F.coalesce(F.col(text_col), F.lit(""))
