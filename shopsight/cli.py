@@ -22,8 +22,8 @@ import sys
 from shopsight.session import build_session
 
 
-def _show(df, n: int = 100) -> None:
-    for row in df.limit(n).collect():
+def _show(df) -> None:
+    for row in df.toLocalIterator():
         print("\t".join("" if v is None else str(v) for v in row))
 
 
@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     a.add_argument("--input", required=True)
     a.add_argument("--warehouse", required=True)
     a.add_argument("--format", default="parquet")
-    a.add_argument("--batch", default="initial")
+    a.add_argument("--batch", help="name of the batch; default: derived from the sheet files")
     a = sub.add_parser("conform")
     a.add_argument("--warehouse", required=True)
     a.add_argument("--master-root")

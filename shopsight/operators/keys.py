@@ -45,6 +45,23 @@ def assign_keys(df: DataFrame, key_col: str, start_after: int = 0,
     return keyed.select(key.alias(key_col), *[F.col(c) for c in df.columns])
 
 
+def keep_keys(df: DataFrame, stored: DataFrame | None, key_col: str, start_after: int) -> DataFrame:
+    """Number the rows of ``df``, but give those that ``stored`` holds already the keys
+    they have there. New rows get keys above ``start_after``, which must be the greatest
+    key ever given. Of equal rows, each keeps one of their keys."""
+    if stored is None:
+        return assign_keys(df, key_col, start_after)
+    cols = df.columns
+    def numbered(rows: DataFrame, order) -> DataFrame:
+        return rows.withColumn("_copy", F.row_number().over(Window.partitionBy(*cols).orderBy(order)))
+    known = numbered(stored.select(key_col, *cols), F.col(key_col)).select(
+        F.col(key_col), F.struct("_copy", *cols).alias("_row"))
+    rows = numbered(df, F.lit(1)).select(F.struct("_copy", *cols).alias("_new"))
+    both = rows.join(known, F.col("_new").eqNullSafe(F.col("_row")), "left").select(key_col, *[f"_new.{c}" for c in cols])
+    old = both.where(F.col(key_col).isNotNull())
+    return old.unionByName(assign_keys(both.where(F.col(key_col).isNull()).drop(key_col), key_col, start_after))
+
+
 def max_key(df: DataFrame, key_col: str) -> int:
     """Greatest key held so far (0 for an empty table)."""
     value = df.agg(F.max(key_col)).first()[0]
@@ -63,7 +80,10 @@ def resolve_key(fact: DataFrame, dim: DataFrame, natural: str, key: str,
     """Left-join the key of each fact row's natural value; never adds or
     removes fact rows. A null or unknown value gets a null key."""
     fact_col = fact_col or natural
-    lookup = key_lookup(dim, natural, key).withColumnRenamed(natural, "_natural")
+    # Stored, the lookup is a plain scan: only then can adaptive execution split the
+    # join partition of a natural value that holds many of the fact rows.
+    ensure_checkpoint_dir(fact.sparkSession)
+    lookup = key_lookup(dim, natural, key).withColumnRenamed(natural, "_natural").checkpoint()
     joined = fact.join(lookup, fact[fact_col] == lookup["_natural"], "left")
     return joined.drop("_natural")
 

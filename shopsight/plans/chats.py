@@ -124,7 +124,7 @@ def run_sql(spark: SparkSession, tables: dict[str, DataFrame], sql: str, args: d
     """Run a trusted query over the given tables, registered as views; the
     text runs as a subquery so only a query (not a command) is accepted."""
     register_views(spark, tables)
-    return spark.sql(f"SELECT * FROM ({sql.strip().rstrip(';')}) AS result", args=args)
+    return spark.sql(f"SELECT * FROM ({sql.strip().rstrip(';')} \n) AS result", args=args)
 
 
 def store_from_sheets(spark: SparkSession, root: str) -> DataFrame:

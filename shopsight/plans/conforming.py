@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from shopsight.functions.columns import date_key, flag_is_true, round_binary_half_even
-from shopsight.operators.keys import assign_keys, key_lookup, max_key, unknown_member
+from shopsight.operators.keys import assign_keys, keep_keys, key_lookup, max_key, unknown_member
 from shopsight.operators.merge import insert_missing
 from shopsight.plans import loading
 from shopsight.schemas import CUSTOMERS
@@ -443,12 +443,13 @@ def conform_warehouse(spark: SparkSession, warehouse: str, master_root: str | No
     wh.insert_missing(
         loading.calendar_days(loading.day_range(spark, loading.CALENDAR_START, loading.CALENDAR_END)),
         "dim_date", ["date_key"], cal_batch)
+    log.info("calendar days: %d", wh.read("dim_date").count())
     facts = {name: wh.read(name) for name in FINAL_FACTS}
     master = read_master(spark, master_root, fmt) if master_root else None
     dim_before = wh.read_except("dim_customer", fill_batch)
     added = backfill_rows(dim_before, master, facts)
-    start = max_key(dim_before, "customer_key")
-    wh.append(assign_keys(added, "customer_key", start_after=start), "dim_customer", fill_batch)
+    start = max_key(wh.read("dim_customer"), "customer_key")
+    wh.append(keep_keys(added, wh.read_batch("dim_customer", fill_batch), "customer_key", start), "dim_customer", fill_batch)
     customers = wh.read("dim_customer")
     log.info("customer ids unresolved after backfill: %d", unresolved_after_backfill(facts, customers))
     resolved = {

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shopsight.functions.columns import count_true, flag_is_true
 from shopsight.schemas import CUSTOMER_COLUMNS, FEATURES
-from shopsight.sources.sheets import Sheets
+from shopsight.sources.sheets import CSV_READ, CSV_WRITE, Sheets
 
 # Recency is measured from this day unless the caller names another; pinned
 # so reruns reproduce. Pass as_of=None for the run date.
@@ -177,10 +177,6 @@ def features_from_sheets(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, fm
     return customer_features(s.crm_customers, s.shop_orders, s.support_tickets, s.web_sessions, as_of)
 
 
-# CSV settings that keep text exactly as it is (padding included).
-CSV_WRITE = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-
-
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a headed CSV dataset, replacing it whole."""
     df.write.mode("overwrite").options(**CSV_WRITE).csv(path)
@@ -191,8 +187,7 @@ def write_features_csv(features: DataFrame, path: str) -> None:
 
 
 def read_features_csv(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.schema(FEATURES).option("header", "true")
-            .option("multiLine", "true").csv(path))
+    return spark.read.schema(FEATURES).options(**CSV_READ).csv(path)
 
 
 def build_customer_features(spark: SparkSession, root: str, out_path: str, as_of=DEFAULT_AS_OF,

@@ -9,16 +9,16 @@ support agents).
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsight.functions.columns import date_key, flag_is_true
-from shopsight.operators.keys import assign_keys, max_key
+from shopsight.operators.keys import assign_keys, keep_keys, max_key
 from shopsight.operators.merge import insert_missing
-from shopsight.schemas import CUSTOMERS, PRODUCTS
-from shopsight.sources.sheets import Sheets
-from shopsight.sources.warehouse import Warehouse
+from shopsight.sources.sheets import LOAD_SHEETS, Sheets, sheet_path
+from shopsight.sources.warehouse import Warehouse, list_files
 
 FLAGS = ["page_view", "add_to_cart", "checkout", "purchase"]
 
@@ -160,24 +160,35 @@ LOAD_TABLES = ["dim_customer", "dim_product", "dim_campaign", "dim_date", "dim_d
 
 
 def _append_keyed(wh: Warehouse, df: DataFrame, table: str, key: str, batch: str) -> int:
-    """Append rows with keys above every key of the other batches."""
-    start = max_key(wh.read_except(table, batch), key) if wh.exists(table) else 0
-    return wh.append(assign_keys(df, key, start_after=start), table, batch)
+    """Append rows with surrogate keys; rows that the batch held before keep theirs."""
+    start = max_key(wh.read(table), key) if wh.exists(table) else 0
+    return wh.append(keep_keys(df, wh.read_batch(table, batch), key, start), table, batch)
 
 
 def _append_new_values(wh: Warehouse, values: DataFrame, table: str, natural: str, key: str,
                        batch: str) -> int:
-    existing = wh.read_except(table, batch) if wh.exists(table) else None
-    fresh = keyed_dimension(values, existing, natural, key)
-    return wh.append(fresh.select(key, natural), table, batch)
+    """Append the values that no other batch holds; those the batch held before keep their keys."""
+    if wh.exists(table):
+        known = wh.read_except(table, batch).select(F.col(natural).alias("_known"))
+        values = values.join(known, values[natural].eqNullSafe(known["_known"]), "left_anti")
+    return _append_keyed(wh, values, table, key, batch)
+
+
+def batch_of_input(spark: SparkSession, root: str, fmt: str) -> str:
+    """A batch name that is the same for the same sheet files and differs for others."""
+    files = [f for name in LOAD_SHEETS for f in list_files(spark, sheet_path(root, name, fmt))]
+    return "sheets-" + hashlib.sha256(repr(files).encode()).hexdigest()[:16]
 
 
 def load_raw_sheets(spark: SparkSession, root: str, warehouse: str, fmt: str = "parquet",
-                    batch: str = "initial") -> DataFrame:
+                    batch: str | None = None) -> DataFrame:
     """Read the six sheets with declared schemas and append them to the ten
     warehouse tables as batch ``batch``. Customers and products get surrogate
     keys on the way in; devices and agents get keys for new values only.
-    Returns the rows this run appended per table."""
+    Without a name, the batch is named after the sheet files, so a restarted load
+    adds nothing and a load of other sheets replaces nothing. Returns the rows this
+    run appended per table."""
+    batch = batch or batch_of_input(spark, root, fmt)
     sheets = Sheets(spark, root, fmt)
     wh = Warehouse(spark, warehouse)
     campaigns = sheets.ad_campaigns
@@ -200,12 +211,6 @@ def load_raw_sheets(spark: SparkSession, root: str, warehouse: str, fmt: str = "
                                  "table_name string, rows_written bigint")
 
 
-def dimension_sheet(wh: Warehouse, table: str) -> DataFrame:
-    """A keyed dimension without its surrogate key, as the sheet held it."""
-    schema = {"dim_customer": CUSTOMERS, "dim_product": PRODUCTS}[table]
-    return wh.read(table).select(*schema.fieldNames())
-
-
 def run_campaign_dimension(spark: SparkSession, root: str) -> DataFrame:
     return campaign_dimension(Sheets(spark, root).ad_campaigns)
 

@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsight.sources.sheets import CSV_READ, CSV_WRITE
 from shopsight.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -68,7 +69,6 @@ def write_table(df: DataFrame, path: str, fmt: str) -> None:
     if fmt != "parquet":
         writer = writer.options(**TIME_FORMATS)
     if fmt == "csv":
-        from shopsight.plans.features import CSV_WRITE
         writer = writer.options(**CSV_WRITE)
     if fmt == "json":
         writer = writer.option("ignoreNullFields", "false")
@@ -80,7 +80,7 @@ def read_export(spark: SparkSession, path: str, fmt: str, schema) -> DataFrame:
     if fmt != "parquet":
         reader = reader.options(**TIME_FORMATS)
     if fmt == "csv":
-        reader = reader.option("header", "true").option("multiLine", "true")
+        reader = reader.options(**CSV_READ)
     return reader.load(path)
 
 

@@ -9,6 +9,12 @@ from shopsight.schemas import SHEETS
 
 FORMATS = ("parquet", "csv", "json")
 
+# CSV settings under which nulls, empty text, padding, quotes and line breaks come back as
+# they were: empty text is written as "", a null as nothing, and a quote inside text is doubled.
+CSV_WRITE = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
+# The null value is one that no text holds; otherwise empty text would be read as null.
+CSV_READ = {**CSV_WRITE, "multiLine": "true", "nullValue": "\u0000null\u0000"}
+
 # The six sheets the load job turns into warehouse tables.
 LOAD_SHEETS = ["crm_customers", "catalog_products", "shop_orders", "ad_campaigns",
                "web_sessions", "support_tickets"]
@@ -31,7 +37,7 @@ def read_sheet(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
         raise ValueError(f"unsupported format {fmt!r}; use one of {FORMATS}")
     reader = spark.read.schema(SHEETS[name]).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", "true")
+        reader = reader.options(**CSV_READ)
     return reader.load(sheet_path(root, name, fmt))
 
 

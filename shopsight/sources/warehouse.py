@@ -1,26 +1,27 @@
-"""The warehouse: one Parquet folder per table under a root path.
-
-Three write modes, matching how the jobs change tables:
-
-* ``append(df, table, batch)`` adds one batch. Each batch lands in its own
-  ``_batch=<id>`` partition written with dynamic partition overwrite, so a run
-  restarted after a stop rewrites that batch instead of adding it twice.
-* ``replace(df, table)`` swaps the whole table. When the plan reads the
-  table it replaces, the new rows are first materialized in a staging
-  folder; otherwise they are written in place, once.
+"""The warehouse: one folder per table under a root path.
+
+A table's rows lie in Parquet folders that are written once and never changed.
+A small version file lists the folders that make up the table, one per batch.
+Every write first completes a new folder and then adds a new version file, so
+readers see the old table or the new one, and a write that fails leaves the old
+one as it was. Folders of earlier versions stay for readers that still use them;
+remove them with the retention rules of your storage.
+
+* ``append(df, table, batch)`` adds one batch; running a batch again replaces it,
+  even by no rows.
+* ``replace(df, table)`` swaps the whole table; ``df`` may read that table.
 * ``insert_missing(df, table, keys)`` appends only rows whose key is absent.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from urllib.parse import urlparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-BATCH_COLUMN = "_batch"
+WHOLE = ""  # the batch that a replaced table consists of
 
 
 def _fs(spark: SparkSession, path: str):
@@ -41,36 +42,20 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
-def _location(uri: str) -> tuple[str, str, str]:
-    u = urlparse(uri)
-    return (u.scheme or "file", u.netloc, u.path.rstrip("/"))
-
-
-def reads_path(spark: SparkSession, df: DataFrame, path: str) -> bool:
-    """Whether the plan of ``df`` reads files under ``path``; assumed true
-    when its sources cannot be listed."""
-    fs, hpath = _fs(spark, path)
-    scheme, host, root = _location(fs.makeQualified(hpath).toString())
-    try:
-        files = df.inputFiles()
-    except Exception:
-        return True
-    for f in files:
-        s, h, p = _location(f)
-        if s == scheme and h == host and (p == root or p.startswith(root + "/")):
-            return True
-    return False
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created earlier in the same run."""
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, length and time of change of every file under ``path``."""
     fs, hpath = _fs(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
+    if not fs.exists(hpath):
+        return []
+    found, files = [], fs.listFiles(hpath, True)
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), int(f.getLen()), int(f.getModificationTime())))
+    return sorted(found)
 
 
 class Warehouse:
-    """Tables stored as Parquet folders under ``root``."""
+    """Tables stored as versions of Parquet folders under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -79,52 +64,69 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def _version(self, table: str) -> tuple[int, dict[str, str]]:
+        """Number of the latest version (0: none) and its folder for each batch."""
+        files = [f for f, _, _ in list_files(self.spark, f"{self.path(table)}/_versions") if f.endswith(".json")]
+        if not files:
+            return 0, {}
+        fs, hpath = _fs(self.spark, files[-1])
+        stream = fs.open(hpath)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return int(files[-1].rsplit("/", 1)[1].removesuffix(".json")), json.loads(text)
+
+    def _publish(self, table: str, number: int, folders: dict[str, str]) -> None:
+        """Make ``folders`` the table by adding version ``number`` in one step."""
+        final = f"{self.path(table)}/_versions/{number:010d}.json"
+        fs, draft = _fs(self.spark, f"{final}.{uuid.uuid4().hex}")
+        stream = fs.create(draft, False)
+        stream.write(bytearray(json.dumps(folders).encode()))
+        stream.close()
+        if path_exists(self.spark, final) or not fs.rename(draft, _fs(self.spark, final)[1]):
+            raise RuntimeError(f"another job wrote {table} at the same time; run this one again")
+
+    def _write(self, df: DataFrame, table: str) -> str:
+        folder = f"data-{uuid.uuid4().hex}"
+        df.write.parquet(f"{self.path(table)}/{folder}")
+        return folder
+
+    def _read(self, table: str, folders: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*[f"{self.path(table)}/{f}" for f in folders])
+
     def exists(self, table: str) -> bool:
-        return path_exists(self.spark, f"{self.path(table)}/_SUCCESS") or bool(
-            list_dirs(self.spark, self.path(table)))
+        return self._version(table)[0] > 0
 
     def tables(self) -> list[str]:
-        """Every table present at run time (staging folders excluded)."""
-        return [d for d in list_dirs(self.spark, self.root) if not d.startswith("_")]
+        """Every table present at run time."""
+        return [d for d in list_dirs(self.spark, self.root) if self.exists(d)]
 
     def read(self, table: str) -> DataFrame:
-        df = self.spark.read.parquet(self.path(table))
-        return df.drop(BATCH_COLUMN) if BATCH_COLUMN in df.columns else df
+        folders = self._version(table)[1]
+        if not folders:
+            raise AnalysisException(f"no table {table} in {self.root}")
+        return self._read(table, list(folders.values()))
 
     def read_or_empty(self, table: str, schema) -> DataFrame:
-        try:
-            return self.read(table)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        return self.read(table) if self.exists(table) else self.spark.createDataFrame([], schema)
 
     def batches(self, table: str) -> list[str]:
-        prefix = f"{BATCH_COLUMN}="
-        return [d[len(prefix):] for d in list_dirs(self.spark, self.path(table))
-                if d.startswith(prefix)]
+        return sorted(self._version(table)[1])
 
     def append(self, df: DataFrame, table: str, batch: str) -> int:
-        """Write ``df`` as batch ``batch`` of ``table``; rerunning a batch
+        """Write ``df`` as batch ``batch`` of ``table``; running a batch again
         replaces it. Returns the rows now held by that batch."""
-        (df.withColumn(BATCH_COLUMN, F.lit(str(batch)))
-           .write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
-           .partitionBy(BATCH_COLUMN)
-           .parquet(self.path(table)))
-        if str(batch) not in self.batches(table):
-            return 0
-        return self.spark.read.parquet(f"{self.path(table)}/{BATCH_COLUMN}={batch}").count()
+        folder = self._write(df, table)
+        number, folders = self._version(table)
+        self._publish(table, number + 1, {**folders, str(batch): folder})
+        return self._read(table, [folder]).count()
 
     def replace(self, df: DataFrame, table: str) -> int:
         """Replace ``table`` whole with the rows of ``df``; returns its rows."""
-        if not reads_path(self.spark, df, self.path(table)):
-            df.write.mode("overwrite").parquet(self.path(table))
-            return self.spark.read.parquet(self.path(table)).count()
-        staging = f"{self.root}/_staging/{table}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("overwrite").parquet(staging)
-        staged = self.spark.read.parquet(staging)
-        staged.write.mode("overwrite").parquet(self.path(table))
-        remove_own_folder(self.spark, staging)
-        return self.spark.read.parquet(self.path(table)).count()
+        folder = self._write(df, table)
+        self._publish(table, self._version(table)[0] + 1, {WHOLE: folder})
+        return self._read(table, [folder]).count()
 
     def reload(self, df: DataFrame, table: str) -> int:
         """Replace the rows of ``table`` but keep its schema: ``df`` is
@@ -138,15 +140,15 @@ class Warehouse:
         win and a rerun with the same rows adds nothing."""
         from shopsight.operators.merge import rows_with_new_keys
         if self.exists(table):
-            raw = self.spark.read.parquet(self.path(table))
-            if BATCH_COLUMN in raw.columns:
-                raw = raw.filter(F.col(BATCH_COLUMN) != str(batch)).drop(BATCH_COLUMN)
-            df = rows_with_new_keys(raw, df, keys)
+            df = rows_with_new_keys(self.read_except(table, batch), df, keys)
         return self.append(df, table, batch)
 
     def read_except(self, table: str, batch: str) -> DataFrame:
         """The table without batch ``batch``: what a rerun of that batch sees."""
-        raw = self.spark.read.parquet(self.path(table))
-        if BATCH_COLUMN in raw.columns:
-            raw = raw.filter(F.col(BATCH_COLUMN) != str(batch)).drop(BATCH_COLUMN)
-        return raw
+        others = [f for b, f in self._version(table)[1].items() if b != str(batch)]
+        return self._read(table, others) if others else self.read(table).limit(0)
+
+    def read_batch(self, table: str, batch: str) -> DataFrame | None:
+        """The rows of one batch, or None if the table has no such batch."""
+        folder = self._version(table)[1].get(str(batch)) if self.exists(table) else None
+        return self._read(table, [folder]) if folder else None

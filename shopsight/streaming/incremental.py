@@ -63,7 +63,7 @@ class IncrementalFeatures:
            .partitionBy(BUCKET).parquet(self._path(table)))
 
     def _merge_state(self, kind: str, batch_aggs: DataFrame, touched: list[int]) -> None:
-        new = batch_aggs.withColumn(BUCKET, bucket_of())
+        new = batch_aggs.withColumn(BUCKET, bucket_of(buckets=self.buckets))
         old = self._read(STATE[kind], touched)
         both = new if old is None else old.unionByName(new)
         merged = both.groupBy(BUCKET, "customer_id").agg(
@@ -85,7 +85,7 @@ class IncrementalFeatures:
         if not parts:
             return []
         ids = reduce(DataFrame.unionByName, [p.select("customer_id") for p in parts.values()])
-        touched = sorted(r[0] for r in ids.select(bucket_of().alias("b")).distinct().collect())
+        touched = sorted(r[0] for r in ids.select(bucket_of(buckets=self.buckets).alias("b")).distinct().collect())
         if not touched:
             return []
         for kind, aggs in parts.items():
@@ -103,10 +103,10 @@ class IncrementalFeatures:
         return empty(self.spark.createDataFrame([], schema))
 
     def _refresh(self, state: dict[str, DataFrame | None], touched: list[int]) -> None:
-        people = self.customers.filter(bucket_of().isin(touched))
+        people = self.customers.filter(bucket_of(buckets=self.buckets).isin(touched))
         parts = {k: (v.drop(BUCKET) if v is not None else self._empty_state(k)) for k, v in state.items()}
         rows = features_from_parts(people, parts["orders"], parts["tickets"], parts["sessions"], self.as_of)
-        self._write(rows.withColumn(BUCKET, bucket_of()), FEATURE_TABLE)
+        self._write(rows.withColumn(BUCKET, bucket_of(buckets=self.buckets)), FEATURE_TABLE)
 
     def features(self) -> DataFrame:
         df = self._read(FEATURE_TABLE)

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from shopsight.sources.warehouse import Warehouse
@@ -38,13 +39,20 @@ def test_reload_keeps_the_table_schema(spark, scratch):
     assert back.schema.simpleString() == "struct<x:bigint,y:string>" and [tuple(r) for r in back.collect()] == [(2, "b")]
 
 
-def test_replace_stages_only_when_reading_itself(spark, scratch):
-    from shopsight.sources.warehouse import reads_path
+def test_failed_write_leaves_the_old_table(spark, scratch):
     wh = Warehouse(spark, scratch)
-    wh.replace(spark.createDataFrame([(1,)], "x int"), "a")
-    wh.replace(spark.createDataFrame([(2,)], "x int"), "ab")
-    assert reads_path(spark, wh.read("a"), wh.path("a"))
-    assert not reads_path(spark, wh.read("ab"), wh.path("a"))
-    assert not reads_path(spark, spark.range(3), wh.path("a"))
-    assert wh.replace(wh.read("a").unionByName(wh.read("ab")), "a") == 2
-    assert sorted(r.x for r in wh.read("a").collect()) == [1, 2]
+    wh.replace(spark.createDataFrame([(1,), (2,)], "x int"), "t")
+    broken = wh.read("t").select(F.when(F.col("x") == 2, F.raise_error(F.lit("stop")).cast("int")).otherwise(F.col("x")).alias("x"))
+    for write in (lambda: wh.replace(broken, "t"), lambda: wh.append(broken, "t", "b")):
+        with pytest.raises(Exception, match="stop"):
+            write()
+        assert sorted(r.x for r in wh.read("t").collect()) == [1, 2]
+
+
+def test_empty_rerun_empties_its_batch_and_any_name_works(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    for name in ("2024-01-01", "17", "a b/c=d"):
+        wh.append(df, "t", name)
+    assert wh.read("t").count() == 6 and wh.read_except("t", "17").count() == 4
+    assert wh.append(df.limit(0), "t", "2024-01-01") == 0 and wh.read("t").count() == 4
