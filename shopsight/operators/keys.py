@@ -75,15 +75,20 @@ def key_lookup(dim: DataFrame, natural: str, key: str) -> DataFrame:
                .groupBy(natural).agg(F.max(key).alias(key)))
 
 
+def stored_lookup(dim: DataFrame, natural: str, key: str) -> DataFrame:
+    """``key_lookup``, computed once and stored without the partitioning that its
+    aggregation leaves. A join then shuffles both sides, and only so can adaptive
+    execution split the partition of a value that holds many of the fact rows."""
+    ensure_checkpoint_dir(dim.sparkSession)
+    return key_lookup(dim, natural, key).hint("rebalance").checkpoint()
+
+
 def resolve_key(fact: DataFrame, dim: DataFrame, natural: str, key: str,
                 fact_col: str | None = None) -> DataFrame:
     """Left-join the key of each fact row's natural value; never adds or
     removes fact rows. A null or unknown value gets a null key."""
     fact_col = fact_col or natural
-    # Stored, the lookup is a plain scan: only then can adaptive execution split the
-    # join partition of a natural value that holds many of the fact rows.
-    ensure_checkpoint_dir(fact.sparkSession)
-    lookup = key_lookup(dim, natural, key).withColumnRenamed(natural, "_natural").checkpoint()
+    lookup = stored_lookup(dim, natural, key).withColumnRenamed(natural, "_natural")
     joined = fact.join(lookup, fact[fact_col] == lookup["_natural"], "left")
     return joined.drop("_natural")
 
