@@ -40,12 +40,6 @@ def count_true(cond: Column) -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
 
-def mean_double(c: str | Column) -> Column:
-    """Mean of the non-null values, as a double from the exact decimal sum."""
-    c = col_(c)
-    return F.sum(c).cast("double") / F.count(c)
-
-
 def is_date_text(c: str | Column) -> Column:
     """True for a real calendar date written ``yyyy-MM-dd``, optionally
     followed by a time of day; other forms, empty text and null are false."""

@@ -7,7 +7,6 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopsight.operators import quality as q
 from shopsight.plans.loading import campaign_dimension, marketing_fact, session_flags

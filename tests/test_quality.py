@@ -1,7 +1,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from shopsight.operators import quality as q
 from shopsight.plans import quality as suites
