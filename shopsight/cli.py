@@ -8,6 +8,8 @@
     python -m shopsight.cli score     --features CSV_DIR --model DIR --warehouse DIR --out CSV_DIR
     python -m shopsight.cli copy      --source DIR --target DIR
     python -m shopsight.cli export    --warehouse DIR --out DIR [--format parquet|csv|json]
+    python -m shopsight.cli repair    --warehouse DIR --master-root DIR [--format parquet|csv|json]
+    python -m shopsight.cli dashboard --warehouse DIR
 
 Each prints its report to standard output. Without ``--as-of`` the features
 are computed as of the run date.
@@ -63,6 +65,12 @@ def main(argv: list[str] | None = None) -> int:
     a.add_argument("--warehouse", required=True)
     a.add_argument("--out", required=True)
     a.add_argument("--format", default="parquet")
+    a = sub.add_parser("repair")
+    a.add_argument("--warehouse", required=True)
+    a.add_argument("--master-root", required=True)
+    a.add_argument("--format", default="parquet")
+    a = sub.add_parser("dashboard")
+    a.add_argument("--warehouse", required=True)
     args = p.parse_args(argv)
 
     spark = build_session(f"shopsight-{args.command}")
@@ -101,6 +109,12 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "export":
         from shopsight.plans.transfer import export_warehouse
         _show(export_warehouse(spark, args.warehouse, args.out, args.format))
+    elif args.command == "repair":
+        from shopsight.plans.repairing import repair_customer_ids
+        _show(repair_customer_ids(spark, args.warehouse, args.master_root, args.format))
+    elif args.command == "dashboard":
+        from shopsight.plans.dashboard import publish_dashboard
+        _show(publish_dashboard(spark, args.warehouse))
     return 0
 
 

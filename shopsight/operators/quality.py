@@ -20,6 +20,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopsight.session import ensure_checkpoint_dir
+
 ROW, UNIQUE, REFERENCE = "row", "unique", "reference"
 
 
@@ -134,15 +136,20 @@ def _with_references(df: DataFrame, rules: list[Rule]) -> DataFrame:
     return out
 
 
+def _pass_rate(total: Column, failed: Column) -> Column:
+    """Percentage to 2 places, 0 for an empty table."""
+    exact = (F.lit(100) * (total - failed)).cast("decimal(38,6)") / total
+    return F.when(total > 0, F.round(exact, 2)).otherwise(0).cast("double")
+
+
 def _result_rows(table_name: str, pieces: list[DataFrame]) -> DataFrame:
     counts = reduce(DataFrame.unionByName, pieces)
     t, f = F.col("total_count"), F.col("failed_count")
-    rate = F.when(t > 0, F.round((F.lit(100) * (t - f)).cast("decimal(38,6)") / t, 2)).otherwise(0)
     passed = (t > 0) & ((t - f) * F.lit(100.0) >= F.col("_threshold") * t)
     return counts.select(
         F.lit(table_name).alias("table_name"), "rule_id", "rule_name",
         passed.alias("passed"), f.cast("long").alias("failed_count"),
-        t.cast("long").alias("total_count"), rate.cast("double").alias("pass_rate"),
+        t.cast("long").alias("total_count"), _pass_rate(t, f).alias("pass_rate"),
         "_order")
 
 
@@ -297,6 +304,75 @@ def failure_samples(df: DataFrame, table_name: str, rules: list[Rule], n: int =
     return _in_rule_order(out)
 
 
+def with_failed_rules(df: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Every row of ``df`` with ``failed_rules``, the ids of the rules it fails in the order
+    of ``rules``. Repeated values are found by grouped counts and stored before they meet the
+    rows, so adaptive execution can split the partition of a value that many rows share."""
+    ensure_checkpoint_dir(df.sparkSession)
+    rules = _active(rules)
+    out = _with_references(df, rules)
+    for r in rules:
+        if r.kind != UNIQUE:
+            continue
+        cols = list(r.columns) or df.columns
+        repeated = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+                    .select(F.struct(*cols).alias(f"_value_{r.rule_id}")).hint("rebalance").checkpoint())
+        out = out.join(repeated, F.struct(*[df[c] for c in cols]).eqNullSafe(repeated[f"_value_{r.rule_id}"]), "left")
+    failed = [F.when(F.col(f"_value_{r.rule_id}").isNotNull() if r.kind == UNIQUE else ~_passes(r, out),
+                     F.lit(r.rule_id)) for r in rules]
+    return out.select(*[df[c] for c in df.columns], F.array_compact(F.array(*failed)).alias("failed_rules"))
+
+
+def evaluate_by_load(df: DataFrame, table_name: str, rules: list[Rule], load: str = "load_no") -> DataFrame:
+    """Each rule's outcome over the rows that each load brought, judged by what had arrived up
+    to that load. ``df`` and the parents of the rules hold their load in column ``load``.
+
+    A value repeats from the second row on, so its later loads fail whole and its first one if it
+    holds it twice; a reference passes once its parent has arrived. Both are decided per value
+    and load, after counting. Loads before the first parent row have no outcome."""
+    pieces = []
+    totals = df.groupBy(load).agg(F.count(F.lit(1)).alias("total_count"))
+    row_rules = [r for r in rules if r.kind == ROW]
+    if row_rules:
+        counts = df.groupBy(load).agg(F.count(F.lit(1)).alias("total_count"), *[
+            F.count_if(~_passes(r, df)).alias(r.rule_id) for r in row_rules])
+        pieces.append(counts.unpivot([load, "total_count"], [r.rule_id for r in row_rules], "rule_id", "failed_count"))
+    for r in rules:
+        if r.kind == ROW:
+            continue
+        cols = list(r.columns) or [c for c in df.columns if c != load]
+        values = df.groupBy(load, *cols).agg(F.count(F.lit(1)).alias("_n"))
+        if r.kind == UNIQUE:
+            first = F.min(load).over(Window.partitionBy(*cols))
+            judged = values.withColumn("_fails", (F.col(load) > first) | (F.col("_n") > 1))
+            rated = totals
+        else:
+            arrived = r.parent.groupBy(F.col(r.parent_col).alias("_parent")).agg(F.min(load).alias("_arrived"))
+            judged = values.join(arrived, values[cols[0]] == arrived["_parent"], "left").withColumn(
+                "_fails", F.coalesce(F.col("_arrived") > F.col(load), F.lit(True)))
+            opened = r.parent.agg(F.min(load).alias("_opened"))
+            rated = totals.join(opened, F.col(load) >= F.col("_opened")).drop("_opened")
+        failed = judged.groupBy(load).agg(F.sum(F.when(F.col("_fails"), F.col("_n")).otherwise(0)).alias("failed_count"))
+        pieces.append(rated.join(failed, load).select(load, "total_count", F.lit(r.rule_id).alias("rule_id"), "failed_count"))
+    t, f = F.col("total_count"), F.col("failed_count")
+    return reduce(DataFrame.unionByName, pieces).select(
+        load, F.lit(table_name).alias("table_name"), "rule_id", t, f, _pass_rate(t, f).alias("pass_rate"))
+
+
+def pass_trend(results: DataFrame, load: str = "load_no") -> DataFrame:
+    """Add ``trend``: whether the exact pass rate of a rule rose (cleaner), fell (dirtier) or
+    stayed the same since the nearest earlier load that has one."""
+    series = Window.partitionBy("table_name", "rule_id").orderBy(load)
+    total, passed = F.col("total_count"), F.col("total_count") - F.col("failed_count")
+
+    def crossed(a: Column, b: Column) -> Column:  # fractions compare exactly as cross products
+        return a.cast("decimal(18,0)") * b.cast("decimal(18,0)")
+    now = crossed(passed, F.lag(total).over(series))
+    before = crossed(F.lag(passed).over(series), total)
+    return results.withColumn("trend", F.when(before.isNull(), "first").when(now > before, "cleaner")
+                              .when(now < before, "dirtier").otherwise("same"))
+
+
 def table_summary(results: DataFrame) -> DataFrame:
     """Per table: rules total, passed and failed, and ALL CLEAR (0 failed),
     WARNINGS (1-2) or CRITICAL (3 or more)."""

@@ -87,6 +87,19 @@ def sessions_from_turns(turns: DataFrame) -> DataFrame:
         .alias("messages"))
 
 
+def save_chat_turns(spark: SparkSession, warehouse: str, turns: DataFrame, times: DataFrame) -> DataFrame:
+    """Rebuild the sessions of ``turns``, each saved at its ``started_at`` in ``times``, and
+    let them replace their earlier rows in the chat store. Other sessions keep theirs, and
+    saving the same turns again changes nothing. Returns the store."""
+    wh = Warehouse(spark, warehouse)
+    rebuilt = sessions_from_turns(turns).join(times.select("session_id", "started_at"), "session_id")
+    log = latest_saves(rebuilt)
+    if wh.exists(STORE_TABLE):
+        log = wh.read(STORE_TABLE).join(rebuilt.select("session_id"), "session_id", "left_anti").unionByName(log)
+    wh.replace(log, STORE_TABLE)
+    return wh.read(STORE_TABLE)
+
+
 def session_id_for(started: str | Column) -> Column:
     """A new session's id: 'session_' and its start time as yyyyMMdd_HHmmss."""
     c = F.col(started) if isinstance(started, str) else started

@@ -138,6 +138,9 @@ WHERE null_count > 0
 """
 
 
+BACKFILL_BATCH = "backfill"  # the customers that the master list adds to the dimension
+
+
 def customer_keys(customers: DataFrame, start_after: int = 0) -> DataFrame:
     """Every customer row, repeats kept, with a distinct positive key."""
     return assign_keys(customers, "customer_key", start_after)
@@ -439,17 +442,16 @@ def conform_warehouse(spark: SparkSession, warehouse: str, master_root: str | No
     replace them whole, then reconcile counts. Every step is rerunnable: the
     calendar and backfill are fixed batches and the facts are replaced."""
     wh = Warehouse(spark, warehouse)
-    cal_batch, fill_batch = "calendar", "backfill"
     wh.insert_missing(
         loading.calendar_days(loading.day_range(spark, loading.CALENDAR_START, loading.CALENDAR_END)),
-        "dim_date", ["date_key"], cal_batch)
+        "dim_date", ["date_key"], "calendar")
     log.info("calendar days: %d", wh.read("dim_date").count())
     facts = {name: wh.read(name) for name in FINAL_FACTS}
     master = read_master(spark, master_root, fmt) if master_root else None
-    dim_before = wh.read_except("dim_customer", fill_batch)
+    dim_before = wh.read_except("dim_customer", BACKFILL_BATCH)
     added = backfill_rows(dim_before, master, facts)
     start = max_key(wh.read("dim_customer"), "customer_key")
-    wh.append(keep_keys(added, wh.read_batch("dim_customer", fill_batch), "customer_key", start), "dim_customer", fill_batch)
+    wh.append(keep_keys(added, wh.read_batch("dim_customer", BACKFILL_BATCH), "customer_key", start), "dim_customer", BACKFILL_BATCH)
     customers = wh.read("dim_customer")
     log.info("customer ids unresolved after backfill: %d", unresolved_after_backfill(facts, customers))
     resolved = {

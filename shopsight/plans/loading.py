@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,8 @@ from pyspark.sql import functions as F
 from shopsight.functions.columns import date_key, flag_is_true
 from shopsight.operators.keys import assign_keys, keep_keys, max_key
 from shopsight.operators.merge import insert_missing
-from shopsight.sources.sheets import LOAD_SHEETS, Sheets, sheet_path
+from shopsight.session import scratch_path
+from shopsight.sources.sheets import LOAD_SHEETS, Sheets, read_sheet, sheet_path, workbook_sheets
 from shopsight.sources.warehouse import Warehouse, list_files
 
 FLAGS = ["page_view", "add_to_cart", "checkout", "purchase"]
@@ -75,15 +78,15 @@ CALENDAR_START = dt.date(2015, 1, 1)
 CALENDAR_END = dt.date(2019, 12, 31)
 
 
-def campaign_dimension(campaigns: DataFrame) -> DataFrame:
-    """Campaign id, name, source and goal; one row per sheet row."""
-    return campaigns.select("campaign_id", "campaign_name", "source", "goal")
+def campaign_dimension(campaigns: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Campaign id, name, source and goal (and columns ``also``); one row per sheet row."""
+    return campaigns.select("campaign_id", "campaign_name", "source", "goal", *also)
 
 
-def marketing_fact(campaigns: DataFrame) -> DataFrame:
-    """Campaign performance; one row per sheet row, money as read."""
+def marketing_fact(campaigns: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Campaign performance (and columns ``also``); one row per sheet row, money as read."""
     return campaigns.select("campaign_id", "start_date", "impressions", "clicks",
-                            "conversions", "spend", "revenue")
+                            "conversions", "spend", "revenue", *also)
 
 
 def session_flags(sessions: DataFrame, null_as: bool = True) -> DataFrame:
@@ -159,6 +162,9 @@ LOAD_TABLES = ["dim_customer", "dim_product", "dim_campaign", "dim_date", "dim_d
                "fact_customer_activity", "fact_support_tickets"]
 
 
+LOAD_LOG = "load_log"
+
+
 def _append_keyed(wh: Warehouse, df: DataFrame, table: str, key: str, batch: str) -> int:
     """Append rows with surrogate keys; rows that the batch held before keep theirs."""
     start = max_key(wh.read(table), key) if wh.exists(table) else 0
@@ -174,6 +180,14 @@ def _append_new_values(wh: Warehouse, values: DataFrame, table: str, natural: st
     return _append_keyed(wh, values, table, key, batch)
 
 
+def _append_days(wh: Warehouse, orders: DataFrame, batch: str) -> int:
+    """Append the days that the calendar lacks to run unbroken over these orders and its own days."""
+    dates = orders.select("order_date")
+    if wh.exists("dim_date"):
+        dates = dates.union(wh.read_except("dim_date", batch).select("full_date"))
+    return wh.insert_missing(order_calendar(dates), "dim_date", ["date_key"], batch)
+
+
 def batch_of_input(spark: SparkSession, root: str, fmt: str) -> str:
     """A batch name that is the same for the same sheet files and differs for others."""
     files = [f for name in LOAD_SHEETS for f in list_files(spark, sheet_path(root, name, fmt))]
@@ -188,29 +202,65 @@ def load_raw_sheets(spark: SparkSession, root: str, warehouse: str, fmt: str = "
     Without a name, the batch is named after the sheet files, so a restarted load
     adds nothing and a load of other sheets replaces nothing. Returns the rows this
     run appended per table."""
-    batch = batch or batch_of_input(spark, root, fmt)
-    sheets = Sheets(spark, root, fmt)
-    wh = Warehouse(spark, warehouse)
-    campaigns = sheets.ad_campaigns
-    written = {
-        "dim_customer": _append_keyed(wh, sheets.crm_customers, "dim_customer", "customer_key", batch),
-        "dim_product": _append_keyed(wh, sheets.catalog_products, "dim_product", "product_key", batch),
-        "dim_campaign": wh.append(campaign_dimension(campaigns), "dim_campaign", batch),
-        "dim_date": wh.insert_missing(order_calendar(sheets.shop_orders), "dim_date", ["date_key"], batch),
-        "dim_device": _append_new_values(wh, distinct_values(sheets.web_sessions, "device_type"),
-                                         "dim_device", "device_type", "device_key", batch),
-        "dim_support_agent": _append_new_values(wh, distinct_values(sheets.support_tickets, "agent_id"),
-                                                "dim_support_agent", "agent_id", "agent_key", batch),
-        "fact_orders": wh.append(sheets.shop_orders, "fact_orders", batch),
-        "fact_marketing_perf": wh.append(marketing_fact(campaigns), "fact_marketing_perf", batch),
-        "fact_customer_activity": wh.append(session_flags(sheets.web_sessions),
-                                            "fact_customer_activity", batch),
-        "fact_support_tickets": wh.append(sheets.support_tickets, "fact_support_tickets", batch),
-    }
+    written = load_sheets(Sheets(spark, root, fmt), Warehouse(spark, warehouse), batch or batch_of_input(spark, root, fmt))
     return spark.createDataFrame([(t, int(written[t])) for t in LOAD_TABLES],
                                  "table_name string, rows_written bigint")
 
 
+def load_sheets(sheets, wh: Warehouse, batch: str) -> dict[str, int]:
+    """Append ``sheets``, which holds each sheet as an attribute, as ``batch`` and return the
+    rows that the batch holds in each table. The tables don't depend on each other, so they are
+    written side by side."""
+    campaigns, sessions, tickets = sheets.ad_campaigns, sheets.web_sessions, sheets.support_tickets
+    writes = {
+        "dim_customer": lambda: _append_keyed(wh, sheets.crm_customers, "dim_customer", "customer_key", batch),
+        "dim_product": lambda: _append_keyed(wh, sheets.catalog_products, "dim_product", "product_key", batch),
+        "dim_campaign": lambda: wh.append(campaign_dimension(campaigns), "dim_campaign", batch),
+        "dim_date": lambda: _append_days(wh, sheets.shop_orders, batch),
+        "dim_device": lambda: _append_new_values(wh, distinct_values(sessions, "device_type"),
+                                                 "dim_device", "device_type", "device_key", batch),
+        "dim_support_agent": lambda: _append_new_values(wh, distinct_values(tickets, "agent_id"),
+                                                        "dim_support_agent", "agent_id", "agent_key", batch),
+        "fact_orders": lambda: wh.append(sheets.shop_orders, "fact_orders", batch),
+        "fact_marketing_perf": lambda: wh.append(marketing_fact(campaigns), "fact_marketing_perf", batch),
+        "fact_customer_activity": lambda: wh.append(session_flags(sessions), "fact_customer_activity", batch),
+        "fact_support_tickets": lambda: wh.append(tickets, "fact_support_tickets", batch),
+    }
+    with ThreadPoolExecutor(len(writes)) as pool:
+        running = {table: pool.submit(write) for table, write in writes.items()}
+        return {table: job.result() for table, job in running.items()}
+
+
+def load_workbooks(workbook_rows: DataFrame, warehouse: str) -> DataFrame:
+    """Load the workbooks in ``workbook_rows`` one after another, each as a batch of its own.
+
+    The rows are first stored by load, so that each load reads only its own. A load counts as
+    applied once its line is in table ``load_log``; one that stopped midway runs again and replaces
+    what it had written. So a restart completes the series. Returns the log: the rows that each
+    load added to each table, and the table's rows after it."""
+    spark = workbook_rows.sparkSession
+    wh = Warehouse(spark, warehouse)
+    staged = scratch_path(spark, "workbooks")
+    workbook_rows.hint("rebalance", "load_no").write.partitionBy("load_no").parquet(staged)
+    rows = spark.read.schema(workbook_rows.schema).parquet(staged)
+    loads = sorted(r.load_no for r in workbook_rows.select("load_no").distinct().collect())
+    applied = wh.batches(LOAD_LOG)
+    for load in loads:
+        batch = f"workbook-{load}"
+        if batch in applied:
+            continue
+        added = load_sheets(workbook_sheets(rows.where(F.col("load_no") == load).drop("load_no")), wh, batch)
+        line = [(load, t, added[t], wh.read(t).count()) for t in LOAD_TABLES]
+        wh.append(spark.createDataFrame(line, "load_no bigint, table_name string, rows_added bigint, rows_total bigint"),
+                  LOAD_LOG, batch)
+    return wh.read(LOAD_LOG)
+
+
+def run_load_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Load the workbooks of ``root`` into a new warehouse under the shared folder."""
+    return load_workbooks(read_sheet(spark, root, "workbook_rows"), scratch_path(spark, "warehouse"))
+
+
 def run_campaign_dimension(spark: SparkSession, root: str) -> DataFrame:
     return campaign_dimension(Sheets(spark, root).ad_campaigns)
 
@@ -237,5 +287,4 @@ def run_agent_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 def run_load_raw_sheets(spark: SparkSession, root: str) -> DataFrame:
     """Load the sheets of ``root`` into a new warehouse under the shared folder."""
-    from shopsight.session import scratch_path
     return load_raw_sheets(spark, root, scratch_path(spark, "warehouse"))

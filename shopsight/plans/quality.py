@@ -4,13 +4,16 @@ or changed in the data."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopsight.operators import quality as q
 from shopsight.plans.loading import campaign_dimension, marketing_fact, session_flags
-from shopsight.sources.sheets import Sheets
+from shopsight.session import scratch_path
+from shopsight.sources.sheets import Sheets, read_sheet, workbook_sheets
 from shopsight.sources.warehouse import Warehouse
 
 # Allowed values of the categorical columns, compared exactly.
@@ -302,20 +305,61 @@ def samples_all(tables: dict[str, DataFrame], n: int = 5) -> DataFrame:
                   [q.failure_samples(df, name, rules, n) for name, df, rules in suites(tables)])
 
 
+# The column that names a row of each validated table.
+RECORD_IDS = {"dim_customer": "customer_id", "dim_product": "product_id", "dim_campaign": "campaign_id",
+              "fact_orders": "order_id", "fact_marketing_perf": "campaign_id",
+              "fact_customer_activity": "session_id", "fact_support_tickets": "ticket_id"}
+
+
+def quarantine(tables: dict[str, DataFrame], out: str) -> DataFrame:
+    """Write each validated table under ``out``, split into folders ``quarantined=true`` (rows
+    that fail a rule) and ``quarantined=false``, each row whole with its ``failed_rules``. The
+    tables themselves stay as they are. Returns the quarantined rows' ids and failed rules."""
+    found = []
+    for name, df, rules in suites(tables):
+        path = f"{out.rstrip('/')}/{name}"
+        judged = q.with_failed_rules(df, rules)
+        judged.withColumn("quarantined", F.size("failed_rules") > 0).write.partitionBy("quarantined").parquet(path)
+        stored = df.sparkSession.read.schema(
+            judged.schema.add("quarantined", "boolean")).parquet(path)
+        found.append(stored.where("quarantined").select(
+            F.lit(name).alias("table_name"), F.col(RECORD_IDS[name]).alias("record_id"), "failed_rules"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def run_quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quarantine(tables_from_sheets(spark, root), scratch_path(spark, "quarantine"))
+
+
+def quality_trend(workbook_rows: DataFrame) -> DataFrame:
+    """Pass rate of every rule over the rows of each workbook load, with its trend."""
+    tables = tables_of(workbook_sheets(workbook_rows), ["load_no"])
+    return q.pass_trend(reduce(DataFrame.unionByName, [
+        q.evaluate_by_load(df, name, rules) for name, df, rules in suites(tables)]))
+
+
+def run_quality_trend(spark: SparkSession, root: str) -> DataFrame:
+    return quality_trend(read_sheet(spark, root, "workbook_rows"))
+
+
 def tables_from_sheets(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
     """The seven validated tables as the load builds them, straight from
     the sheets (surrogate keys are not needed by any rule)."""
-    s = Sheets(spark, root, fmt)
+    return tables_of(Sheets(spark, root, fmt))
+
+
+def tables_of(s, also: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """The validated tables of sheets ``s``, whose columns ``also`` stay on every table."""
     campaigns = s.ad_campaigns
     return {
         "dim_customer": s.crm_customers,
         "dim_product": s.catalog_products,
-        "dim_campaign": campaign_dimension(campaigns),
+        "dim_campaign": campaign_dimension(campaigns, also),
         "fact_orders": s.shop_orders,
-        "fact_marketing_perf": marketing_fact(campaigns),
+        "fact_marketing_perf": marketing_fact(campaigns, also),
         "fact_customer_activity": session_flags(s.web_sessions),
         "fact_support_tickets": s.support_tickets,
-        "dim_support_agent": s.support_tickets.select("agent_id").distinct(),
+        "dim_support_agent": s.support_tickets.select("agent_id", *also).distinct(),
     }
 
 

@@ -116,6 +116,18 @@ GROUP BY p.category
 """
 
 
+COHORT_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month
+           FROM shop_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+c AS (SELECT *, min(month) OVER (PARTITION BY customer_id) AS cohort_month FROM m),
+n AS (SELECT cohort_month, month, CAST(COUNT(*) AS BIGINT) AS customers FROM c GROUP BY cohort_month, month),
+s AS (SELECT cohort_month, CAST(COUNT(DISTINCT customer_id) AS BIGINT) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since,
+       customers, cohort_size, customers / cohort_size AS retention
+FROM n JOIN s USING (cohort_month)
+"""
+
+
 def _by_key(orders: DataFrame, key: str) -> DataFrame:
     """Per non-null key: exact revenue and the orders with an id."""
     return (orders.filter(F.col(key).isNotNull()).groupBy(key)
@@ -264,8 +276,25 @@ def revenue_by_month(orders: DataFrame, calendar: DataFrame) -> DataFrame:
         F.coalesce("customers", F.lit(0)).cast("long").alias("customers"))
 
 
+def cohort_retention(orders: DataFrame) -> DataFrame:
+    """Per month of first order and later month: how many of the cohort's customers ordered
+    in it, and their share of the cohort. A customer's set of months is bounded by the calendar."""
+    month = F.trunc("order_date", "month")
+    months = (orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+              .groupBy("customer_id").agg(F.collect_set(month).alias("_months")))
+    active = months.select(F.array_min("_months").alias("cohort_month"), F.explode("_months").alias("_month"))
+    since = ((F.year("_month") - F.year("cohort_month")) * 12 + F.month("_month") - F.month("cohort_month")).cast("int")
+    counts = active.groupBy("cohort_month", since.alias("months_since")).agg(F.count(F.lit(1)).alias("customers"))
+    size = F.max("customers").over(Window.partitionBy("cohort_month"))  # all of a cohort ordered in its own month
+    return counts.withColumn("cohort_size", size).withColumn("retention", F.col("customers") / F.col("cohort_size"))
+
+
 # ------------------------------------------------------------ jobs
 
+def run_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return cohort_retention(Sheets(spark, root).shop_orders)
+
+
 def run_revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
     s = Sheets(spark, root)
     return revenue_by_category(s.shop_orders, s.catalog_products)

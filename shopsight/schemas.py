@@ -86,6 +86,10 @@ CHATS = T.StructType([
     T.StructField("messages", T.ArrayType(MESSAGE)),
 ])
 
+# Sheet rows of many workbooks: the struct of a row's sheet is filled, the others are null.
+WORKBOOK_SHEETS = {"customer": "crm_customers", "product": "catalog_products", "campaign": "ad_campaigns",
+                   "shop_order": "shop_orders", "web_session": "web_sessions", "support_ticket": "support_tickets"}
+
 # Raw sheet name -> declared schema.
 SHEETS: dict[str, T.StructType] = {
     "crm_customers": CUSTOMERS,
@@ -97,6 +101,8 @@ SHEETS: dict[str, T.StructType] = {
     "support_tickets": TICKETS,
     "analyst_chats": CHATS,
 }
+SHEETS["workbook_rows"] = T.StructType([T.StructField("load_no", T.LongType())] + [
+    T.StructField(field, SHEETS[sheet]) for field, sheet in WORKBOOK_SHEETS.items()])
 
 DATE_DIM = T.StructType([
     T.StructField("date_key", T.IntegerType()),

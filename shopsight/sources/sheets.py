@@ -3,9 +3,12 @@ declared schema (never inferred)."""
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shopsight.schemas import SHEETS
+from shopsight.schemas import SHEETS, WORKBOOK_SHEETS
 
 FORMATS = ("parquet", "csv", "json")
 
@@ -60,3 +63,10 @@ class Sheets:
 
     def path(self, name: str) -> str:
         return sheet_path(self.root, name, self.fmt)
+
+
+def workbook_sheets(rows: DataFrame) -> SimpleNamespace:
+    """The sheets of workbook rows, by name. Columns beside the sheets' structs stay on each."""
+    also = [c for c in rows.columns if c not in WORKBOOK_SHEETS]
+    return SimpleNamespace(**{sheet: rows.where(F.col(field).isNotNull()).select(*also, f"{field}.*")
+                              for field, sheet in WORKBOOK_SHEETS.items()})

@@ -114,6 +114,10 @@ class Warehouse:
     def batches(self, table: str) -> list[str]:
         return sorted(self._version(table)[1])
 
+    def folders(self, table: str) -> list[str]:
+        """Paths of the folders that hold the table's rows now."""
+        return [f"{self.path(table)}/{f}" for f in self._version(table)[1].values()]
+
     def append(self, df: DataFrame, table: str, batch: str) -> int:
         """Write ``df`` as batch ``batch`` of ``table``; running a batch again
         replaces it. Returns the rows now held by that batch."""
