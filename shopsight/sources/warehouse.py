@@ -132,6 +132,22 @@ class Warehouse:
         self._publish(table, self._version(table)[0] + 1, {WHOLE: folder})
         return self._read(table, [folder]).count()
 
+    def replace_parts(self, df: DataFrame, table: str, column: str, parts: list[int]) -> None:
+        """Replace the ``parts`` of a table that is kept in parts by ``column``, all in one step:
+        rows of ``df`` with that part's number become the part. Other parts stay as they are."""
+        folder = f"data-{uuid.uuid4().hex}"
+        df.write.partitionBy(column).parquet(f"{self.path(table)}/{folder}")
+        number, folders = self._version(table)
+        written = {d.split("=")[1]: f"{folder}/{d}" for d in list_dirs(self.spark, f"{self.path(table)}/{folder}")}
+        kept = {p: f for p, f in folders.items() if p not in {str(x) for x in parts}}
+        self._publish(table, number + 1, {**kept, **written})
+
+    def read_parts(self, table: str, parts: list[int]) -> DataFrame | None:
+        """The rows of some parts, without the column of parts; None if they hold none."""
+        folders = self._version(table)[1]
+        chosen = [folders[str(p)] for p in parts if str(p) in folders]
+        return self._read(table, chosen) if chosen else None
+
     def reload(self, df: DataFrame, table: str) -> int:
         """Replace the rows of ``table`` but keep its schema: ``df`` is
         matched to the existing columns and types by name first."""

@@ -4,8 +4,12 @@ Per-customer aggregates of each fact (counts, exact decimal sums, the last
 order date) are additive, so a batch is merged by adding its aggregates to
 the stored ones; the result does not depend on how the facts were split
 into batches or in which order they came. State and features are stored in
-hash buckets of the customer id, and a batch rewrites only the buckets of
-the customers it touches, by dynamic partition overwrite.
+hash buckets of the customer id, and a batch replaces only the buckets of
+the customers it touches.
+
+Batches carry ascending numbers, as a stream gives them. Each customer's state
+remembers the last batch merged into it and the values before it, so a batch that
+runs again after a stop, whatever it had written, counts once.
 """
 
 from __future__ import annotations
@@ -17,7 +21,8 @@ from pyspark.sql import functions as F
 
 from shopsight.plans.features import (DEFAULT_AS_OF, activity_features, features_from_parts,
                                       order_aggregates, ticket_sums)
-from shopsight.session import ensure_checkpoint_dir
+from shopsight.schemas import ORDERS, SESSIONS, TICKETS
+from shopsight.sources.warehouse import Warehouse
 
 BUCKETS = 64
 BUCKET = "_bucket"
@@ -25,55 +30,50 @@ STATE = {"orders": "feature_state_orders", "tickets": "feature_state_tickets",
          "sessions": "feature_state_sessions"}
 FEATURE_TABLE = "customer_features"
 
-# How each stored aggregate column merges with a new batch.
-MERGE = {
-    "orders": {"_orders": F.sum, "_spent": F.sum, "_priced": F.sum, "last_order_date": F.max},
-    "tickets": {"ticket_count": F.sum, "_sat_sum": F.sum, "_sat_n": F.sum, "_hours_sum": F.sum,
-                "_hours_n": F.sum, "resolved_tickets": F.sum, "escalated_tickets": F.sum},
-    "sessions": {"total_sessions": F.sum, "online_purchases": F.sum, "cart_additions": F.sum,
-                 "checkouts": F.sum},
-}
-
 
 def bucket_of(col: str = "customer_id", buckets: int = BUCKETS):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
+def merged_state(old: DataFrame, new: DataFrame, batch: int) -> DataFrame:
+    """Add the aggregates ``new`` of ``batch`` to the state: per customer the last batch merged,
+    the values with it (``_now``) and without it (``_before``)."""
+    fields = [f for f in new.schema.fields if f.name != "customer_id"]
+    both = old.join(new.select("customer_id", F.struct(*[f.name for f in fields]).alias("_new")), "customer_id", "full")
+    before = F.when(F.col("_batch") == batch, F.col("_before")).otherwise(F.col("_now"))
+
+    def add(f):
+        a, b = before[f.name], F.col("_new")[f.name]
+        total = F.greatest(a, b) if f.name == "last_order_date" else F.coalesce(a + b, a, b)
+        return total.cast(f.dataType).alias(f.name)
+    unchanged = F.col("_new").isNull() | F.coalesce(F.col("_batch") > batch, F.lit(False))
+    return both.select("customer_id", F.when(unchanged, F.col("_batch")).otherwise(batch).cast("long").alias("_batch"),
+                       F.when(unchanged, F.col("_now")).otherwise(F.struct(*map(add, fields))).alias("_now"),
+                       F.when(unchanged, F.col("_before")).otherwise(before).alias("_before"))
+
+
 class IncrementalFeatures:
     """Feature table under ``root`` maintained batch by batch."""
 
     def __init__(self, spark: SparkSession, root: str, customers: DataFrame,
                  as_of=DEFAULT_AS_OF, buckets: int = BUCKETS):
-        self.spark, self.root = spark, root.rstrip("/")
+        self.spark, self.wh = spark, Warehouse(spark, root)
         self.customers, self.as_of, self.buckets = customers, as_of, buckets
-        ensure_checkpoint_dir(spark)
-
-    def _path(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
-    def _read(self, table: str, touched: list[int] | None = None) -> DataFrame | None:
-        from shopsight.sources.warehouse import path_exists
-        if not path_exists(self.spark, self._path(table)):
-            return None
-        df = self.spark.read.parquet(self._path(table))
-        return df if touched is None else df.filter(F.col(BUCKET).isin(touched))
-
-    def _write(self, df: DataFrame, table: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(BUCKET).parquet(self._path(table)))
-
-    def _merge_state(self, kind: str, batch_aggs: DataFrame, touched: list[int]) -> None:
-        new = batch_aggs.withColumn(BUCKET, bucket_of(buckets=self.buckets))
-        old = self._read(STATE[kind], touched)
-        both = new if old is None else old.unionByName(new)
-        merged = both.groupBy(BUCKET, "customer_id").agg(
-            *[fn(c).alias(c) for c, fn in MERGE[kind].items()])
-        # The merged rows replace buckets they were read from: materialize first.
-        self._write(merged.checkpoint(eager=True), STATE[kind])
-
-    def apply(self, orders: DataFrame | None = None, tickets: DataFrame | None = None,
+
+    def _replace(self, df: DataFrame, table: str, buckets: list[int]) -> None:
+        self.wh.replace_parts(df.withColumn(BUCKET, bucket_of(buckets=self.buckets)), table, BUCKET, buckets)
+
+    def _merge_state(self, kind: str, aggs: DataFrame, batch: int, touched: list[int]) -> None:
+        old = self.wh.read_parts(STATE[kind], touched)
+        if old is None:
+            values = F.struct(*[c for c in aggs.columns if c != "customer_id"])
+            old = aggs.limit(0).select("customer_id", F.lit(None).cast("long").alias("_batch"),
+                                       values.alias("_now"), values.alias("_before"))
+        self._replace(merged_state(old, aggs, batch), STATE[kind], touched)
+
+    def apply(self, batch: int, orders: DataFrame | None = None, tickets: DataFrame | None = None,
               sessions: DataFrame | None = None) -> list[int]:
-        """Merge one batch of facts; returns the rewritten buckets."""
+        """Merge batch number ``batch`` of facts; returns the rewritten buckets."""
         known = F.col("customer_id").isNotNull()
         parts = {}
         if orders is not None:
@@ -89,29 +89,24 @@ class IncrementalFeatures:
         if not touched:
             return []
         for kind, aggs in parts.items():
-            self._merge_state(kind, aggs, touched)
+            self._merge_state(kind, aggs, batch, touched)
         # The first batch writes every bucket, so customers without facts
         # have their zero rows too.
-        refresh = touched if self._read(FEATURE_TABLE) is not None else list(range(self.buckets))
-        self._refresh({kind: self._read(STATE[kind], refresh) for kind in STATE}, refresh)
+        refresh = touched if self.wh.exists(FEATURE_TABLE) else list(range(self.buckets))
+        people = self.customers.filter(bucket_of(buckets=self.buckets).isin(refresh))
+        self._replace(self._features(people, refresh), FEATURE_TABLE, refresh)
         return refresh
 
-    def _empty_state(self, kind: str) -> DataFrame:
-        empty = {"orders": order_aggregates, "tickets": ticket_sums, "sessions": activity_features}[kind]
-        from shopsight.schemas import ORDERS, SESSIONS, TICKETS
-        schema = {"orders": ORDERS, "tickets": TICKETS, "sessions": SESSIONS}[kind]
+    def _values(self, kind: str, buckets: list[int]) -> DataFrame:
+        state = self.wh.read_parts(STATE[kind], buckets)
+        if state is not None:
+            return state.select("customer_id", "_now.*")
+        empty, schema = {"orders": (order_aggregates, ORDERS), "tickets": (ticket_sums, TICKETS),
+                         "sessions": (activity_features, SESSIONS)}[kind]
         return empty(self.spark.createDataFrame([], schema))
 
-    def _refresh(self, state: dict[str, DataFrame | None], touched: list[int]) -> None:
-        people = self.customers.filter(bucket_of(buckets=self.buckets).isin(touched))
-        parts = {k: (v.drop(BUCKET) if v is not None else self._empty_state(k)) for k, v in state.items()}
-        rows = features_from_parts(people, parts["orders"], parts["tickets"], parts["sessions"], self.as_of)
-        self._write(rows.withColumn(BUCKET, bucket_of(buckets=self.buckets)), FEATURE_TABLE)
+    def _features(self, people: DataFrame, buckets: list[int]) -> DataFrame:
+        return features_from_parts(people, *[self._values(kind, buckets) for kind in STATE], self.as_of)
 
     def features(self) -> DataFrame:
-        df = self._read(FEATURE_TABLE)
-        if df is None:
-            empty = {k: self._empty_state(k) for k in STATE}
-            return features_from_parts(self.customers, empty["orders"], empty["tickets"],
-                                       empty["sessions"], self.as_of)
-        return df.drop(BUCKET)
+        return self.wh.read(FEATURE_TABLE) if self.wh.exists(FEATURE_TABLE) else self._features(self.customers, [])

@@ -48,7 +48,20 @@ def test_incremental_features_independent_of_batches(spark, data_dir, scratch):
     o, t, w = s.shop_orders, s.support_tickets, s.web_sessions
     def part(df):
         return F.pmod(F.xxhash64(*df.columns), F.lit(3))
-    for i in (2, 0, 1):
-        inc.apply(orders=o.filter(part(o) == i), tickets=t.filter(part(t) == i), sessions=w.filter(part(w) == i))
+    for batch, i in enumerate((2, 0, 1)):
+        for _ in range(2):  # a batch that runs again counts once
+            inc.apply(batch, orders=o.filter(part(o) == i), tickets=t.filter(part(t) == i),
+                      sessions=w.filter(part(w) == i))
     want = ft.customer_features(s.crm_customers, o, t, w, as_of)
     assert same_rows([tuple(r) for r in inc.features().collect()], [tuple(r) for r in want.collect()], tol=1e-9)
+
+
+def test_feature_batch_stopped_between_its_tables_counts_once(spark, data_dir, scratch):
+    s = Sheets(spark, str(data_dir / "sf0.001"))
+    inc = IncrementalFeatures(spark, scratch, s.crm_customers, buckets=4)
+    inc.apply(0, orders=s.shop_orders)
+    inc.apply(1, orders=s.shop_orders.limit(0), tickets=s.support_tickets)
+    inc._merge_state("sessions", ft.activity_features(s.web_sessions.where("customer_id IS NOT NULL")), 2, [0, 1, 2, 3])
+    inc.apply(2, tickets=s.support_tickets.limit(0), sessions=s.web_sessions)
+    want = ft.customer_features(s.crm_customers, s.shop_orders, s.support_tickets, s.web_sessions)
+    assert same_rows([tuple(r) for r in inc.features().collect()], [tuple(r) for r in want.collect()], tol=1e-9)
