@@ -5,8 +5,8 @@ text becomes a table of its pre-tokens and their frequencies, every distinct
 pre-token is encoded once, and a text's count is the sum of frequency times
 number of pieces.
 
-The pre-tokens that are common in a few texts get their counts first, and these
-go to all workers; this only saves moving them, the result is the same without.
+The pre-tokens that occur in most texts get their counts first, and these go to
+all workers; this only saves moving them, the result is the same without.
 All other frequencies are dealt out by pre-token, so that each distinct one is
 encoded in one task and joined to its frequencies there.
 
@@ -26,9 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shopsight.llm.common import read_table
+from shopsight.llm.common import read_table, settled
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SHORT = 40
 
 
 class Splitter:
@@ -61,17 +62,39 @@ class Pieces:
         return [len(e) for k in range(0, len(pieces), 2000) for e in encode(pieces[k:k + 2000], add_special_tokens=False)]
 
 
-def common_counts(docs: DataFrame, split: Splitter, pieces: Pieces, texts: int, most: int) -> dict[str, int]:
-    """Counts of up to ``most`` pre-tokens that occur in several of the first ``texts`` documents."""
-    seen = Counter()
-    for row in docs.select("text").take(texts):
-        seen.update(set(split.split(row["text"])))
-    common = [p for p, n in seen.most_common(most) if n > 1]
-    return dict(zip(common, pieces.count(common), strict=True))
+def common_pieces(texts: DataFrame, special: list[str], most: int) -> list[str]:
+    """The pre-tokens that occur in most texts: up to ``most``, none longer than ``SHORT`` characters.
+
+    Every text is split. Each task sums up what it sees more than once, so that rare
+    pre-tokens stay where they are. The cut is found from a histogram of frequencies."""
+
+    def seen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        split, counts = Splitter(special).split, Counter()
+
+        def repeated() -> pd.DataFrame:
+            found = [(p, n) for p, n in counts.items() if n > 1 and len(p) <= SHORT]
+            counts.clear()
+            return pd.DataFrame(found, columns=["piece", "n"])
+        for batch in batches:
+            for text in batch["text"]:
+                counts.update(set(split(text)))
+                if len(counts) > 500_000:
+                    yield repeated()
+        yield repeated()
+
+    totals = texts.select("text").mapInPandas(seen, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    found = settled(totals.select("piece", F.floor(8 * F.log2("n")).alias("level")))
+    room, least = most, None
+    for row in found.groupBy("level").count().orderBy(F.col("level").desc()).collect():  # a few hundred levels at most
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row["level"]
+    return [] if least is None else found.where(F.col("level") >= least).toPandas()["piece"].tolist()
 
 
 def count_tokens(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text",
-                 common_texts: int = 10_000, common_pieces: int = 300_000) -> DataFrame:
+                 most_common: int = 300_000) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes`` and ``n_tokens`` under the tokenizer
     whose JSON ``definition`` is given."""
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -79,8 +102,8 @@ def count_tokens(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
     spark = docs.sparkSession
     pieces = Pieces(definition)
     special = pieces.special()
-    common_ones = spark.sparkContext.broadcast(  # at most common_pieces short entries
-        common_counts(texts, Splitter(special), pieces, common_texts, common_pieces))
+    common = common_pieces(texts, special, most_common)
+    common_ones = spark.sparkContext.broadcast(dict(zip(common, pieces.count(common), strict=True)))  # short entries
     tokenizer = spark.sparkContext.broadcast(definition)
 
     @F.pandas_udf("known long, pieces array<string>, times array<int>")

@@ -26,8 +26,15 @@ def test_token_counts_equal_library(spark, texts_of, tokenizer_dir):
     definition = token_counts.tokenizer_json(tokenizer_dir)
     docs = texts_of(spark, TEXTS)
     docs = docs.unionByName(docs.where("doc_id < 5"))  # repeated rows stay rows
-    got = sorted(tuple(r) for r in token_counts.count_tokens(docs, definition, common_texts=3).collect())
+    got = sorted(tuple(r) for r in token_counts.count_tokens(docs, definition, most_common=20).collect())
+    assert got == sorted(tuple(r) for r in token_counts.count_tokens(docs, definition, most_common=0).collect())
     library = Tokenizer.from_str(definition)
     want = [(k, len((t or "").encode()), len(library.encode(t or "", add_special_tokens=False).ids)) for k, t in enumerate(TEXTS)]
     assert got == sorted(want + want[:5])
     assert token_counts.count_tokens(docs.where("doc_id < 0"), definition).collect() == []
+
+
+def test_common_pieces_are_the_most_frequent(spark, texts_of):
+    docs = texts_of(spark, ["a b c", "a b", "a", "", "x" * 100, "x" * 100] * 20)
+    assert set(token_counts.common_pieces(docs, [], 1)) == {"a"}
+    assert set(token_counts.common_pieces(docs, [], 10)) == {"a", " b", " c"}
