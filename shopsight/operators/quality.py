@@ -6,10 +6,10 @@ fail every copy of a repeated value (two nulls are equal). Reference rules
 fail a row whose key is null or absent from the parent, and are left out when
 the parent is empty.
 
-Evaluation shares scans: all row and reference rules of a table are counted
-in one aggregate, and each uniqueness rule is one grouped count whose groups
-larger than one are summed. Nothing per row reaches the driver, and a value
-repeated on a third of the rows is counted map-side like any other.
+Evaluation shares scans: all row rules of a table are counted in one aggregate.
+Each uniqueness or reference rule is one grouped count by value, whose failing
+groups are summed. Nothing per row reaches the driver, and a value repeated on a
+third of the rows is counted map-side like any other.
 """
 
 from __future__ import annotations
@@ -107,10 +107,9 @@ def implies(a: str | Column, b: str | Column) -> Column:
     return (~_c(a)) | _c(b)
 
 
-def _passes(rule: Rule, checked: DataFrame) -> Column:
-    if rule.kind == ROW:
-        return F.coalesce(rule.condition, F.lit(False))
-    return F.col(f"_ref_{rule.rule_id}").isNotNull()
+def _passes(rule: Rule) -> Column:
+    """Whether a row passes a row rule."""
+    return F.coalesce(rule.condition, F.lit(False))
 
 
 def _active(rules: list[Rule]) -> list[Rule]:
@@ -123,17 +122,24 @@ def _active(rules: list[Rule]) -> list[Rule]:
     return [r for r in rules if r.kind != REFERENCE or not empty[id(r.parent)]]
 
 
-def _with_references(df: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Left-join each reference rule's distinct parent keys as a marker."""
-    out = df
-    for r in rules:
-        if r.kind != REFERENCE:
-            continue
-        marker = f"_ref_{r.rule_id}"
-        keys = (r.parent.select(F.col(r.parent_col).alias(marker))
-                 .filter(F.col(marker).isNotNull()).distinct())
-        out = out.join(keys, out[r.columns[0]] == keys[marker], "left")
-    return out
+def _judged_values(df: DataFrame, rule: Rule) -> DataFrame:
+    """Each value that a uniqueness or reference rule looks at, the number of its rows
+    (``_n``) and whether they fail (``_fails``). Rows are counted before the parent's keys
+    are joined, so a value that holds a third of the rows is one row there."""
+    cols = list(rule.columns) or df.columns
+    values = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    if rule.kind == UNIQUE:
+        return values.withColumn("_fails", F.col("_n") > 1)
+    known = rule.parent.select(F.col(rule.parent_col).alias("_known")).where("_known is not null").distinct()
+    return (values.join(known, values[cols[0]] == known["_known"], "left")
+            .withColumn("_fails", F.col("_known").isNull()).drop("_known"))
+
+
+def _value_counts(df: DataFrame, rule: Rule) -> DataFrame:
+    """Total and failing rows of a uniqueness or reference rule, as one row."""
+    return _judged_values(df, rule).agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("total_count"),
+        F.coalesce(F.sum(F.when(F.col("_fails"), F.col("_n"))), F.lit(0)).alias("failed_count"))
 
 
 def _pass_rate(total: Column, failed: Column) -> Column:
@@ -165,12 +171,10 @@ def evaluate(df: DataFrame, table_name: str, rules: list[Rule]) -> DataFrame:
     rule's threshold."""
     rules = _active(rules)
     pieces: list[DataFrame] = []
-    counted = [r for r in rules if r.kind in (ROW, REFERENCE)]
+    counted = [r for r in rules if r.kind == ROW]
     if counted:
-        checked = _with_references(df, counted)
-        aggs = [F.count(F.lit(1)).alias("_total")] + [
-            F.count_if(~_passes(r, checked)).alias(f"_f{i}") for i, r in enumerate(counted)]
-        one = checked.agg(*aggs)
+        one = df.agg(F.count(F.lit(1)).alias("_total"),
+                     *[F.count_if(~_passes(r)).alias(f"_f{i}") for i, r in enumerate(counted)])
         stacked = F.inline(F.array(*[
             F.struct(F.lit(r.rule_id).alias("rule_id"), F.lit(r.name).alias("rule_name"),
                      F.col(f"_f{i}").alias("failed_count"), F.lit(float(r.threshold)).alias("_threshold"),
@@ -178,16 +182,10 @@ def evaluate(df: DataFrame, table_name: str, rules: list[Rule]) -> DataFrame:
             for i, r in enumerate(counted)]))
         pieces.append(one.select(F.col("_total").alias("total_count"), stacked))
     for r in rules:
-        if r.kind != UNIQUE:
-            continue
-        cols = list(r.columns) or df.columns
-        groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-        pieces.append(groups.agg(
-            F.coalesce(F.sum("_n"), F.lit(0)).alias("total_count"),
-            F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("failed_count"),
-        ).select("total_count", F.lit(r.rule_id).alias("rule_id"), F.lit(r.name).alias("rule_name"),
-                 "failed_count", F.lit(float(r.threshold)).alias("_threshold"),
-                 F.lit(rules.index(r)).alias("_order")))
+        if r.kind != ROW:
+            pieces.append(_value_counts(df, r).select(
+                "total_count", F.lit(r.rule_id).alias("rule_id"), F.lit(r.name).alias("rule_name"), "failed_count",
+                F.lit(float(r.threshold)).alias("_threshold"), F.lit(rules.index(r)).alias("_order")))
     if not pieces:
         return df.sparkSession.createDataFrame([], "table_name string, rule_id string, rule_name string, "
                                                "passed boolean, failed_count bigint, total_count bigint, "
@@ -199,15 +197,19 @@ def batch_counts(df: DataFrame, rules: list[Rule]) -> DataFrame:
     """Additive per-batch parts of the row and reference rules: (rule_id,
     failed_count, total_count). Summed over batches they give the counts of
     all arrived rows."""
-    counted = [r for r in _active(rules) if r.kind in (ROW, REFERENCE)]
-    if not counted:
+    rules = _active(rules)
+    pieces = [_value_counts(df, r).select(F.lit(r.rule_id).alias("rule_id"), "failed_count", "total_count")
+              for r in rules if r.kind == REFERENCE]
+    counted = [r for r in rules if r.kind == ROW]
+    if counted:
+        one = df.agg(F.count(F.lit(1)).alias("_total"),
+                     *[F.count_if(~_passes(r)).alias(f"_f{i}") for i, r in enumerate(counted)])
+        stacked = F.inline(F.array(*[F.struct(F.lit(r.rule_id).alias("rule_id"), F.col(f"_f{i}").alias("failed_count"))
+                                     for i, r in enumerate(counted)]))
+        pieces.append(one.select(stacked, F.col("_total").alias("total_count")))
+    if not pieces:
         return df.sparkSession.createDataFrame([], "rule_id string, failed_count bigint, total_count bigint")
-    checked = _with_references(df, counted)
-    one = checked.agg(F.count(F.lit(1)).alias("_total"),
-                      *[F.count_if(~_passes(r, checked)).alias(f"_f{i}") for i, r in enumerate(counted)])
-    stacked = F.inline(F.array(*[F.struct(F.lit(r.rule_id).alias("rule_id"), F.col(f"_f{i}").alias("failed_count"))
-                                 for i, r in enumerate(counted)]))
-    return one.select(stacked, F.col("_total").alias("total_count"))
+    return reduce(DataFrame.unionByName, pieces)
 
 
 def batch_key_counts(df: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -251,27 +253,24 @@ def combine_counts(spark, table_name: str, rules: list[Rule], counts: DataFrame,
 
 def failing_rows(df: DataFrame, rule: Rule, values: int | None = None) -> DataFrame:
     """The rows of ``df`` that fail ``rule``, with the table's own columns.
-    For a uniqueness rule, ``values`` keeps only that many repeated values
-    (each has at least two rows), which are then broadcast: enough to sample
-    ``values`` failing rows without joining every repeat."""
-    if rule.kind == UNIQUE:
-        cols = list(rule.columns) or df.columns
-        repeated = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-                      .filter(F.col("_n") > 1).drop("_n"))
-        renamed = repeated.select(*[F.col(c).alias(f"_d_{c}") for c in cols])
-        if values is not None:
-            renamed = F.broadcast(renamed.limit(values))
-        cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(renamed[f"_d_{c}"]) for c in cols])
-        return df.join(renamed, cond, "left_semi")
-    checked = _with_references(df, [rule])
-    return checked.filter(~_passes(rule, checked)).select(*df.columns)
+    For a uniqueness or reference rule, ``values`` keeps only that many failing
+    values (each has a row at least), which are then broadcast: enough to sample
+    ``values`` failing rows without joining every one."""
+    if rule.kind == ROW:
+        return df.filter(~_passes(rule))
+    cols = list(rule.columns) or df.columns
+    failing = _judged_values(df, rule).filter("_fails").select(*[F.col(c).alias(f"_d_{c}") for c in cols])
+    if values is not None:
+        failing = F.broadcast(failing.limit(values))
+    cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(failing[f"_d_{c}"]) for c in cols])
+    return df.join(failing, cond, "left_semi")
 
 
 def failure_samples(df: DataFrame, table_name: str, rules: list[Rule], n: int = 5) -> DataFrame:
     """Per failing rule, up to ``n`` failing rows as JSON objects holding
     every column of the table (null written as JSON null).
 
-    Row and reference rules share one scan: each failing row is tagged with
+    Row rules share one scan: each failing row is tagged with
     the ids of the rules it fails, and a ``row_number() <= n`` window per rule
     keeps ``n`` rows, which Spark applies per partition before the shuffle,
     so a rule failing on most rows still moves only a few of them.
@@ -280,14 +279,13 @@ def failure_samples(df: DataFrame, table_name: str, rules: list[Rule], n: int =
     order = {r.rule_id: i for i, r in enumerate(rules)}
     row = F.struct(*[F.col(c) for c in df.columns]).alias("_row")
     tagged = []
-    counted = [r for r in rules if r.kind in (ROW, REFERENCE)]
+    counted = [r for r in rules if r.kind == ROW]
     if counted:
-        checked = _with_references(df, counted)
-        failed_ids = F.filter(F.array(*[F.when(~_passes(r, checked), F.lit(r.rule_id)) for r in counted]),
+        failed_ids = F.filter(F.array(*[F.when(~_passes(r), F.lit(r.rule_id)) for r in counted]),
                               lambda x: x.isNotNull())
-        tagged.append(checked.select(F.explode(failed_ids).alias("rule_id"), row))
+        tagged.append(df.select(F.explode(failed_ids).alias("rule_id"), row))
     for r in rules:
-        if r.kind == UNIQUE:
+        if r.kind != ROW:
             tagged.append(failing_rows(df, r, values=n).select(F.lit(r.rule_id).alias("rule_id"), row))
     if not tagged:
         return df.sparkSession.createDataFrame(
@@ -306,20 +304,20 @@ def failure_samples(df: DataFrame, table_name: str, rules: list[Rule], n: int =
 
 def with_failed_rules(df: DataFrame, rules: list[Rule]) -> DataFrame:
     """Every row of ``df`` with ``failed_rules``, the ids of the rules it fails in the order
-    of ``rules``. Repeated values are found by grouped counts and stored before they meet the
-    rows, so adaptive execution can split the partition of a value that many rows share."""
+    of ``rules``. Repeated and unknown values are found by grouped counts and stored before they
+    meet the rows, so adaptive execution can split the partition of a value that many rows share."""
     ensure_checkpoint_dir(df.sparkSession)
     rules = _active(rules)
-    out = _with_references(df, rules)
+    out = df
     for r in rules:
-        if r.kind != UNIQUE:
+        if r.kind == ROW:
             continue
         cols = list(r.columns) or df.columns
-        repeated = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-                    .select(F.struct(*cols).alias(f"_value_{r.rule_id}")).hint("rebalance").checkpoint())
-        out = out.join(repeated, F.struct(*[df[c] for c in cols]).eqNullSafe(repeated[f"_value_{r.rule_id}"]), "left")
-    failed = [F.when(F.col(f"_value_{r.rule_id}").isNotNull() if r.kind == UNIQUE else ~_passes(r, out),
-                     F.lit(r.rule_id)) for r in rules]
+        failing = (_judged_values(df, r).where("_fails").select(F.struct(*cols).alias(f"_value_{r.rule_id}"))
+                   .hint("rebalance").checkpoint())
+        out = out.join(failing, F.struct(*[df[c] for c in cols]).eqNullSafe(failing[f"_value_{r.rule_id}"]), "left")
+    failed = [F.when(~_passes(r) if r.kind == ROW else F.col(f"_value_{r.rule_id}").isNotNull(), F.lit(r.rule_id))
+              for r in rules]
     return out.select(*[df[c] for c in df.columns], F.array_compact(F.array(*failed)).alias("failed_rules"))
 
 
@@ -335,7 +333,7 @@ def evaluate_by_load(df: DataFrame, table_name: str, rules: list[Rule], load: st
     row_rules = [r for r in rules if r.kind == ROW]
     if row_rules:
         counts = df.groupBy(load).agg(F.count(F.lit(1)).alias("total_count"), *[
-            F.count_if(~_passes(r, df)).alias(r.rule_id) for r in row_rules])
+            F.count_if(~_passes(r)).alias(r.rule_id) for r in row_rules])
         pieces.append(counts.unpivot([load, "total_count"], [r.rule_id for r in row_rules], "rule_id", "failed_count"))
     for r in rules:
         if r.kind == ROW:
