@@ -126,9 +126,12 @@ def fit_languages(docs: DataFrame, per_language: int = 1500, id_col: str = "doc_
     """Learn from at most ``per_language`` whole texts of each language, chosen by a hash of the id."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     rows = rows.where("id is not null and text is not null and lang is not null")
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    chosen = settled(rows.select("id", "lang").withColumn("turn", turn).where(F.col("turn") <= per_language)
-                     .select("id", "lang").distinct())
+    place = F.xxhash64("id")
+    chosen = rows.select("id", "lang", F.pmod(place, F.lit(1000)).alias("part"))
+    for group in (["lang", "part"], ["lang"]):  # first within parts, so that no task sorts a whole language
+        turn = F.row_number().over(Window.partitionBy(*group).orderBy(place, "id"))
+        chosen = chosen.withColumn("turn", turn).where(F.col("turn") <= per_language)
+    chosen = settled(chosen.select("id", "lang").distinct())
     sample = rows.join(F.broadcast(chosen), ["id", "lang"])  # per_language short rows for each language
     counts = sample.select("lang", "text").mapInPandas(gram_counts, "lang string, bucket int, n double")
     found = counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()

@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopsight.llm.common import MIX, WordHashes, read_table, settled, small_side
@@ -156,12 +156,12 @@ def exact_links(threshold: float, words_in_gram: int):
     return verify
 
 
-def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words_in_gram: int = 5,
-                 threshold: float = 0.8, tolerance: float = 1e-5) -> DataFrame:
-    """One row per document: ``doc_id``, ``class_id`` (least id of its linked group,
-    itself included) and ``n_links`` (other documents it links with directly)."""
+def classified(docs: DataFrame, id_col: str, text_col: str, words_in_gram: int, threshold: float,
+               tolerance: float) -> DataFrame:
+    """What ``join_similar`` returns, with the hash of the text (``version``) and a name of the group (``root``)."""
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    sketched = settled(texts.select("doc_id", sketches(words_in_gram)("text").alias("s")).select("doc_id", "s.*"))
+    sketched = settled(texts.select("doc_id", F.xxhash64("text").alias("version"), sketches(words_in_gram)("text").alias("s"))
+                       .select("doc_id", "version", "s.*"))
     nodes = settled(sketched.where("node is not null").groupBy("node").agg(
         F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_id"), F.first("signature").alias("signature")))
 
@@ -185,17 +185,39 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     classes = settled(classes.select("node", "first_id", F.coalesce("root", "node").alias("root"),
                                      (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
     firsts = classes.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    classes = settled(classes.join(firsts, "root").select("node", "class_id", "n_links"))
-    return sketched.select("doc_id", "node").join(classes, "node", "left").select(
+    classes = settled(classes.join(firsts, "root").select("node", "root", "class_id", "n_links"))
+    return sketched.select("doc_id", "version", "node").join(classes, "node", "left").select(
         "doc_id", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), "version", "root")
 
 
-def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document left of each linked group: that of the least id."""
-    joined = join_similar(docs, id_col, text_col)
-    copies = settled(joined.where("doc_id <> class_id").select(F.col("doc_id").alias("_copy")).distinct())
-    return docs.join(small_side(copies), F.col(id_col) == F.col("_copy"), "left_anti")
+def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words_in_gram: int = 5,
+                 threshold: float = 0.8, tolerance: float = 1e-5) -> DataFrame:
+    """One row per document: ``doc_id``, ``class_id`` (least id of its linked group,
+    itself included) and ``n_links`` (other documents it links with directly)."""
+    return classified(docs, id_col, text_col, words_in_gram, threshold, tolerance).select("doc_id", "class_id", "n_links")
+
+
+def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words_in_gram: int = 5,
+                   threshold: float = 0.8, tolerance: float = 1e-5) -> DataFrame:
+    """``docs`` with one row left of each linked group: that of the least id.
+
+    Rows are told apart by id and text, so an id that repeats with an unlike text keeps both.
+    Of rows that share the least id, one stays; a row without an id stays if its group has no id."""
+    linked = settled(classified(docs, id_col, text_col, words_in_gram, threshold, tolerance).where("n_links > 0"))
+    is_first = F.col("doc_id").eqNullSafe(F.col("class_id"))
+    firsts = settled(linked.where(is_first).groupBy("root", "doc_id", "version").agg(F.count(F.lit(1)).alias("rows"))
+                     .withColumn("turn", F.row_number().over(Window.partitionBy("root").orderBy("version"))))
+    repeated = firsts.where("turn = 1 and rows > 1")
+    copies = linked.where(~is_first).unionByName(firsts.where("turn > 1"), allowMissingColumns=True)
+
+    def matching(rows: DataFrame, how: str) -> DataFrame:
+        keys = small_side(settled(rows.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).distinct()))
+        return docs.join(keys, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_version")), how)
+    if repeated.isEmpty():
+        return matching(copies, "left_anti")
+    once = matching(repeated, "left_semi").dropDuplicates([id_col, text_col])
+    return matching(copies.unionByName(repeated, allowMissingColumns=True), "left_anti").unionByName(once)
 
 
 def run_similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

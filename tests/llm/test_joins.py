@@ -29,6 +29,16 @@ def test_shingle_join_equals_brute_force(spark, texts_of):
     assert {r["doc_id"] for r in kept.collect()} == {k for k, v in enumerate(least) if k == v} and "label" in kept.columns
 
 
+def test_one_row_stays_of_repeated_ids_and_rows(spark):
+    a, b = " ".join(map(str, range(60))), " ".join(map(str, range(100, 160)))
+    rows = [(7, a, 1), (7, b, 1), (3, b, 1), (5, a + " x", 1), (8, "same row", 1), (8, "same row", 1), (None, "same row", 2),
+            (None, "no id", 1), (None, "no id", 1), (9, a + " y", 1), (1, None, 1), (1, None, 1), (2, "", 1)]
+    kept = shingle_join.without_copies(spark.createDataFrame(rows, "doc_id long, text string, version int"))
+    assert kept.columns == ["doc_id", "text", "version"]
+    want = [(3, b), (5, a + " x"), (8, "same row"), (None, "no id"), (1, None), (1, None), (2, "")]
+    assert sorted(map(str, (tuple(r)[:2] for r in kept.collect()))) == sorted(map(str, want))
+
+
 def test_joins_of_empty_tables(spark, texts_of):
     assert shingle_join.join_similar(texts_of(spark, []).where("doc_id < 0")).collect() == []
     none = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
