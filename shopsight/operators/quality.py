@@ -213,18 +213,18 @@ def batch_counts(df: DataFrame, rules: list[Rule]) -> DataFrame:
 
 
 def batch_key_counts(df: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Per uniqueness rule, each value of the batch (as JSON text, nulls
+    """Per uniqueness rule, each value of the batch (as a 16-byte digest, nulls
     kept) with its number of rows: (rule_id, key, n)."""
     pieces = []
     for r in rules:
         if r.kind != UNIQUE:
             continue
         cols = list(r.columns) or df.columns
-        key = F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
+        key = F.unhex(F.md5(F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})))
         pieces.append(df.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("n"))
                         .select(F.lit(r.rule_id).alias("rule_id"), "key", "n"))
     if not pieces:
-        return df.sparkSession.createDataFrame([], "rule_id string, key string, n bigint")
+        return df.sparkSession.createDataFrame([], "rule_id string, key binary, n bigint")
     return reduce(DataFrame.unionByName, pieces)
 
 

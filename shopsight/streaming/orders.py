@@ -45,7 +45,7 @@ def ingest_orders(spark: SparkSession, source: str, warehouse: str, checkpoint:
         wh.append(batch_key_counts(batch, rules), KEYS_TABLE, name)
         batch.unpersist()
         counts = wh.read_or_empty(COUNTS_TABLE, "rule_id string, failed_count bigint, total_count bigint")
-        keys = wh.read_or_empty(KEYS_TABLE, "rule_id string, key string, n bigint")
+        keys = wh.read_or_empty(KEYS_TABLE, "rule_id string, key binary, n bigint")
         outcomes = combine_counts(spark, "fact_orders", rules, counts, keys)
         wh.replace(outcomes, OUTCOME_TABLE)
 
