@@ -12,8 +12,11 @@ Near texts are found by bands: texts that agree in all bytes of a band are
 candidates, and their likeness is verified.
 
 The walk starts anew every ``STRETCH`` characters, so that long texts are walked
-in parallel. Null texts count as empty; an empty text has a fingerprint of zeros,
-equal to itself and unlike all others. Equal texts have equal fingerprints.
+in parallel. Each step of each stretch has its own random priority and byte, so that
+all parts of a text, however long, compete alike for each byte.
+
+Null texts count as empty; an empty text has a fingerprint of zeros, equal to itself
+and unlike all others. Equal texts have equal fingerprints.
 """
 
 from __future__ import annotations
@@ -43,14 +46,22 @@ class EditSketch:
         random = np.random.default_rng(seed)
         # For each step: does the pointer move, by the low bits of the character? Never past the end (column 64).
         self.moves = np.append(random.integers(0, 2, (STEPS, 64)), np.zeros((STEPS, 1), int), axis=1).astype(np.int32)
-        order = random.random(STEPS)
-        # A text that reaches step j has about j steps, so late steps need to be looked at more rarely.
-        looked = np.flatnonzero(order * np.arange(1, STEPS + 1) < 6 * BYTES)
-        self.column = np.full(STEPS, -1)
-        self.column[looked] = np.arange(len(looked))
-        self.order = order[looked]
-        self.place = random.integers(0, BYTES, len(looked))
-        self.first = np.argsort(self.order)  # steps by priority
+        self.random = random
+        self.stretches = 0  # so many have their choices
+        self.looks = [[] for _ in range(STEPS)]  # for each step: the stretches that look at it, with priority and byte
+
+    def choose(self, stretches: int) -> None:
+        """Choose the steps to look at in so many stretches. The choices are made in the order of
+        the stretches, so that they are the same whichever texts come first."""
+        for stretch in range(self.stretches, stretches):
+            order = self.random.random(STEPS)
+            # A text that reaches a step has about 2 * STRETCH steps in each stretch before, so late steps need to be
+            # looked at more rarely.
+            reached = 2 * STRETCH * stretch + np.arange(1, STEPS + 1)
+            looked = np.flatnonzero(order * reached < 6 * BYTES)
+            for step, place in zip(looked, self.random.integers(0, BYTES, len(looked)), strict=True):
+                self.looks[step].append((stretch, order[step], place))
+        self.stretches = max(self.stretches, stretches)
 
     def fingerprints(self, texts: list[str]) -> np.ndarray:
         """One row of ``BYTES`` bytes for each text; 0 where no step was sampled."""
@@ -74,36 +85,36 @@ class EditSketch:
                 ahead[np.maximum(ends - back, 0)[lengths >= back]] = 0
             hashed = hashed * np.uint32(1_000_003) + ahead
         seen = (1 + (hashed * np.uint32(0x9E3779B1) >> np.uint32(16)) % np.uint32(255)).astype(np.uint8)
-        marks = self.walk((codes & np.uint32(63)).astype(np.uint8), seen, begin, size)
-        single = stretches[owner] == 1
-        for column in self.first[::-1]:  # the step of highest priority is written last
-            at = owner[single][marks[single, column] > 0]
-            out[at, self.place[column]] = marks[single, column][marks[single, column] > 0]
-        for text in np.flatnonzero(stretches > 1):
-            rows = np.arange(*np.searchsorted(owner, [text, text + 1]))
-            stretch, column = np.nonzero(marks[rows])
-            best = np.lexsort((stretch, self.order[column]))[::-1]
-            stretch, column = stretch[best], column[best]
-            out[text, (self.place[column] + stretch * 37) % BYTES] = marks[rows[stretch], column]
+        rows = np.argsort(number, kind="stable")
+        self.walk((codes & np.uint32(63)).astype(np.uint8), seen, begin[rows], size[rows], number[rows], owner[rows], out)
         return out
 
-    def walk(self, codes: np.ndarray, seen: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
-        """What each stretch shows at the steps that are looked at; 0 after its end."""
-        marks = np.zeros((len(begin), len(self.order)), np.uint8)
-        rows = np.arange(len(begin))
+    def walk(self, codes: np.ndarray, seen: np.ndarray, begin: np.ndarray, size: np.ndarray, number: np.ndarray,
+             owner: np.ndarray, out: np.ndarray) -> None:
+        """Walk over all stretches, which come by their number in the text, and write to each byte of
+        their owners what the step of highest priority shows."""
+        stretches = int(number[-1]) + 1
+        self.choose(stretches)
+        best = np.full((BYTES, len(out)), np.inf)
         pointer, end = begin.copy(), begin + size
         codes, seen = np.append(codes, np.uint8(64)), np.append(seen, np.uint8(0))
         for step in range(STEPS):
             if step % 64 == 0:
                 on = pointer < end
-                rows, pointer, end = rows[on], pointer[on], end[on]
-                if not len(rows):
+                number, owner, pointer, end = number[on], owner[on], pointer[on], end[on]
+                if not len(owner):
                     break
+                cuts = np.searchsorted(number, np.arange(stretches + 1))
             here = np.where(pointer < end, pointer, len(codes) - 1)
-            if self.column[step] >= 0:
-                marks[rows, self.column[step]] = seen[here]
+            for stretch, order, place in self.looks[step]:
+                if stretch >= stretches:
+                    break
+                part = slice(cuts[stretch], cuts[stretch + 1])
+                texts, marks = owner[part], seen[here[part]]
+                wins = (marks > 0) & (order < best[place, texts])
+                best[place, texts[wins]] = order
+                out[texts[wins], place] = marks[wins]
             pointer += self.moves[step][codes[here]]
-        return marks
 
 
 def fingerprint_udf():

@@ -74,6 +74,15 @@ def test_fingerprints_follow_edits(spark, data_dir, texts_of):
     assert [r["group_id"] for r in edit_sketch.near_groups(docs).orderBy("doc_id").collect()] == [0, 1, 0, 1, 4, 5]
 
 
+def test_fingerprints_see_all_of_a_long_text():
+    letters = np.random.default_rng(5).choice(list("abcdefghijklmnopqrstuvwxyz    "), 1_000_000)  # made up for the test
+    text, other, third = "".join(letters[:500_000]), "".join(letters[500_000:]), 500_000 // 3
+    changed = [text[:start] + other[:third] + text[start + third:] for start in (0, third, 500_000 - third)]
+    prints = edit_sketch.EditSketch().fingerprints([text, *changed])
+    near = edit_sketch.same_share(prints[:1], prints[1:])
+    assert (near > 0.5).all() and (near < 0.8).all()
+
+
 def test_edited_copies(spark, texts_of):
     docs = texts_of(spark, ["abcdef", None, "xyézuvw", "q"])
     rows = {r["doc_id"]: r for r in edit_sketch.with_next(docs, rows_in_range=1).where("guest = 0").collect()}
