@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.session import ensure_checkpoint_dir
+from shopsight.session import ensure_checkpoint_dir, scratch_path
 
 # A table with at most this many short rows is small enough to broadcast.
 BROADCAST_ROWS = 200_000
@@ -30,6 +30,13 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Like ``settled``, but as compressed Parquet: for rows that hold much data each."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def small_side(df: DataFrame) -> DataFrame:
     """Mark a stored table of short rows for broadcast if its counted size
     allows; a larger one stays an ordinary join side."""
