@@ -159,17 +159,15 @@ def encoded(docs: DataFrame, first: str, second: bytes, id_col: str, text_col: s
             texts = [t or "" for t in batch["text"]]
             for block in blocks(texts):
                 ids = {"a": [], "b": []}
-                (b, counts), start = right.encode(texts[block]), 0
-                for text, count in zip(texts[block], counts.tolist(), strict=True):
-                    own = b[start:start + count]
-                    start += count
+                both = left.encode([" " + t for t in texts[block]]), right.encode(texts[block])
+                for text, a, b in zip(texts[block], *both, strict=True):
                     whole = b" " + text.encode()
-                    a = left.ids(" " + text)  # keeps every byte, or its lengths tell
-                    same = text and lengths[a].sum() == len(whole) and b"".join(map(right.tokens.__getitem__, own.tolist())) == whole
-                    ids["a"].append(a.astype("<u4").tobytes() if same else b"")
-                    ids["b"].append(own.astype("<u4").tobytes() if same else b"")
-                rows = np.arange(next_row, next_row + len(counts))
-                next_row += len(counts)
+                    # The first tokenizer keeps every byte, or its lengths tell.
+                    same = text and lengths[a].sum() == len(whole) and b"".join(map(right.tokens.__getitem__, b.tolist())) == whole
+                    ids["a"].append(a.tobytes() if same else b"")
+                    ids["b"].append(b.tobytes() if same else b"")
+                rows = np.arange(next_row, next_row + len(ids["a"]))
+                next_row += len(rows)
                 yield pd.DataFrame({"row": rows, "doc_id": batch["doc_id"].iloc[block].array} | ids)
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))

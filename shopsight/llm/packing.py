@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopsight.llm.common import read_table, written
+from shopsight.llm.common import read_table, settled, small_side, written
 from shopsight.llm.token_counts import tokenizer_json
 from shopsight.llm.token_ids import ByteLevelIds, blocks
 
@@ -120,6 +120,11 @@ class Plan:
             lengths, numbers = rest[again], (renumbered + turn)[again]
 
 
+def stored_as(tokens: int) -> str:
+    """Type in which the ids of so many tokens are stored until they are packed."""
+    return "<u2" if tokens <= 1 << 16 else "<u4"
+
+
 def encoded(docs: DataFrame, definition: str, end: int, capacity: int, id_col: str, text_col: str) -> DataFrame:
     """Documents as ids, with the length of the remainder and the numbers that this task gives:
     to the remainder among those of its length, and to the first of the whole sequences."""
@@ -127,17 +132,19 @@ def encoded(docs: DataFrame, definition: str, end: int, capacity: int, id_col: s
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer, part = ByteLevelIds(shared.value), TaskContext.get().partitionId()
+        width = stored_as(len(tokenizer.tokens))
+        last = np.array([end], width).tobytes()
         seen, wholes = np.zeros(capacity, np.int64), 0
         for batch in batches:
             texts = [t or "" for t in batch["text"]]
             for block in blocks(texts):
-                ids = [np.append(tokenizer.ids(t), end).astype("<u4") for t in texts[block]]
-                tokens = np.fromiter(map(len, ids), np.int64, len(ids))
+                ids = tokenizer.encode(texts[block])
+                tokens = np.fromiter(map(len, ids), np.int64, len(ids)) + 1
                 rest = pd.Series(tokens % capacity)
                 number = rest.groupby(rest).cumcount().to_numpy() + seen[rest]
                 seen += np.bincount(rest, minlength=capacity)
                 whole = np.cumsum(tokens // capacity)
-                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[block].array, "ids": [i.tobytes() for i in ids],
+                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[block].array, "ids": [i.astype(width).tobytes() + last for i in ids],
                                     "part": part, "rest": rest, "number": number,
                                     "whole": wholes + whole - tokens // capacity})
                 wholes += int(whole[-1])
@@ -161,10 +168,12 @@ def pack(docs: DataFrame, definition: str, end: int = 0, capacity: int = 1024, i
     for row in given.where("rest > 0").groupBy("rest").agg(F.sum("given").alias("n")).collect():  # a row per length
         counts[row["rest"]] = row["n"]
     plan = docs.sparkSession.sparkContext.broadcast(Plan(counts, capacity))
+    width = stored_as(len(ByteLevelIds(definition).tokens))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in (b.iloc[k:k + 1000] for b in batches for k in range(0, len(b), 1000)):
-            tokens = batch["ids"].map(len).to_numpy(np.int64) // 4
+            ids = [np.frombuffer(i, width).astype("<u4").tobytes() for i in batch["ids"]]
+            tokens = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
             rest, wholes = batch["rest"].to_numpy(), tokens // capacity
             row = np.repeat(np.arange(len(batch)), wholes)
             turn = np.arange(len(row)) - np.repeat(np.cumsum(wholes) - wholes, wholes)
@@ -174,7 +183,6 @@ def pack(docs: DataFrame, definition: str, end: int = 0, capacity: int = 1024, i
             for at, start, *place in plan.value.pieces(rest[some], (batch["number"] + batch["earlier"]).to_numpy()[some]):
                 found.append((some[at], start + (wholes * capacity)[some[at]], *place))
             row, start, length, sequence, offset = map(np.concatenate, zip(*found, strict=True))
-            ids = batch["ids"].tolist()
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"].array[row], "start": start, "length": length,
                 "ids": [ids[r][4 * a:4 * b] for r, a, b in zip(row.tolist(), start.tolist(), (start + length).tolist(), strict=True)],
@@ -182,7 +190,7 @@ def pack(docs: DataFrame, definition: str, end: int = 0, capacity: int = 1024, i
 
     schema = T.StructType([coded.schema["doc_id"], *(T.StructField(c, T.BinaryType() if c == "ids" else T.LongType()) for c in (
         "start", "length", "ids", "doc_tokens", "sequence_id", "offset"))])
-    return coded.join(starts, ["rest", "part"]).mapInPandas(cut, schema)
+    return coded.join(small_side(settled(starts)), ["rest", "part"]).mapInPandas(cut, schema)
 
 
 def run_packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,22 +1,23 @@
 """Token ids of many texts at once, by the libraries that own the vocabularies.
 
-Both classes offer the same: ``encode`` gives the ids of a list of texts as one
-array and the number of ids of each text, and ``tokens`` the bytes of every id.
+Both classes offer the same: ``encode`` gives the ids of each of a list of texts, and
+``tokens`` the bytes of every id.
 """
 
 from __future__ import annotations
 
 import json
 import os
+from array import array
 
 import numpy as np
 import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 
-from shopsight.llm.token_counts import PATTERN
-
-LONG = 50_000  # characters; a run of white space much longer than this exceeds tiktoken's stack
+# Splits like ``token_counts.PATTERN``, without going back over what a run has matched.
+PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+LONG = 250_000  # characters; a run of white space several times as long exceeds tiktoken's stack
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -49,29 +50,40 @@ class ByteLevelIds:
         for token, rank in [*ranks.items(), *((t.encode(), k) for t, k in added.items())]:
             self.tokens[rank] = token
 
-    def ids(self, text: str) -> np.ndarray:
-        if len(text) > LONG:
-            return np.array(self.slow.encode(text, add_special_tokens=False).ids, np.uint32)
-        return self.fast.encode_to_numpy(text, allowed_special=self.allowed, disallowed_special=())
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [self.ids(t) for t in texts]
-        return np.concatenate([np.empty(0, np.uint32), *found]), np.fromiter(map(len, found), np.int64, len(found))
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(self.slow.encode(t, add_special_tokens=False).ids, np.uint32) if len(t) > LONG else
+                self.fast.encode_to_numpy(t, allowed_special=self.allowed, disallowed_special=()) for t in texts]
 
 
 class PieceIds:
-    """Ids of a sentencepiece ``model`` given as bytes. It puts a space before each text."""
+    """Ids of a sentencepiece ``model`` given as bytes. It puts a space before each text.
+
+    Unless some piece reaches over the start of a word, words are encoded by themselves.
+    The ids of a bounded number of short ones are remembered, so that frequent words are
+    encoded once per worker.
+    """
+
+    limit = 200_000
 
     def __init__(self, model: bytes):
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         every = range(self.pieces.get_piece_size())
         self.tokens = [bytes([int(p[3:5], 16)]) if self.pieces.is_byte(k) else p.replace("▁", " ").encode()
                        for k, p in zip(every, self.pieces.id_to_piece(list(every)), strict=True)]
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = self.pieces.encode(texts, num_threads=1)
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((k for ids in found for k in ids), np.uint32, int(counts.sum())), counts
+        self.apart = not any(" " in t.decode(errors="replace").lstrip(" ") for t in self.tokens)
+        self.words: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        # Neighbouring spaces may share a piece, and "▁" reads as a space: such texts are encoded whole.
+        split = [t.split(" ") if t and self.apart and "▁" not in t else [""] for t in texts]
+        split = [None if "" in words else words for words in split]
+        new = list({w for words in split if words for w in words if w not in self.words})
+        self.words.update(zip(new, (array("I", k).tobytes() for k in self.pieces.encode(new, num_threads=1)), strict=True))
+        found = [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.uint32) if words else
+                 np.array(self.pieces.encode(t), np.uint32) for t, words in zip(texts, split, strict=True)]
+        if len(self.words) > self.limit or any(len(w) > 1000 for w in new):
+            self.words.clear()
+        return found
 
 
 def blocks(texts: list[str], most: int = 1 << 21) -> list[slice]:
