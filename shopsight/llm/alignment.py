@@ -106,14 +106,15 @@ class Alignment:
     def __init__(self, batch: pd.DataFrame, sizes_a: np.ndarray, sizes_b: np.ndarray):
         self.a, self.b = (np.frombuffer(b"".join(batch[c]), "<u4") for c in ("a", "b"))
         self.counts_a, self.counts_b = (batch[c].map(len).to_numpy(np.int64) // 4 for c in ("a", "b"))
-        self.ends_a, self.ends_b = np.cumsum(sizes_a[self.a]), np.cumsum(sizes_b[self.b])
+        ends_a, ends_b = np.cumsum(sizes_a[self.a]), np.cumsum(sizes_b[self.b])
+        closes = np.zeros((2, int(ends_a[-1]) + 1 if len(ends_a) else 1), bool)  # per byte: does a token end there?
+        closes[0, ends_a] = closes[1, ends_b] = True
+        self.closes_a, self.closes_b = closes[1, ends_a], closes[0, ends_b]  # tokens that end with one of the other side
+        self.in_a, self.in_b = closes[:, closes.any(axis=0)]
 
     def pairs(self) -> np.ndarray:
         """One key per link: between two neighbouring ends lies the overlap of one pair of tokens."""
-        ends = np.concatenate([self.ends_a, self.ends_b])
-        ends.sort(kind="stable")  # merges two sorted runs
-        self.ends = ends[np.diff(ends, prepend=-1) > 0]
-        return pair_key(self.a[np.searchsorted(self.ends_a, self.ends)], self.b[np.searchsorted(self.ends_b, self.ends)])
+        return pair_key(self.a[np.cumsum(self.in_a) - self.in_a], self.b[np.cumsum(self.in_b) - self.in_b])
 
     def per_text(self, counts: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
         """Sums of values that belong to tokens or links, of which each text has ``counts``."""
@@ -122,14 +123,13 @@ class Alignment:
         return [s[upto] - s[upto - counts] for s in sums]
 
     def links_per_text(self) -> np.ndarray:
-        last = np.concatenate([[0], self.ends_a])[np.cumsum(self.counts_a)]  # byte at which each text ends
-        return np.diff(np.searchsorted(self.ends, last, side="right"), prepend=0)
+        upto = np.concatenate([[0], np.flatnonzero(self.in_a) + 1])  # links up to each token's end
+        return np.diff(upto[np.cumsum(self.counts_a)], prepend=0)
 
     def groups(self, names: np.ndarray) -> tuple[np.ndarray, list[str]]:
         """Number of groups of each text, and all of them written out. ``names`` holds each id followed
         by a comma, a bar and a semicolon in turn."""
-        closes_a = np.isin(self.ends_a, self.ends_b, assume_unique=True)
-        closes_b = np.isin(self.ends_b, self.ends_a, assume_unique=True)
+        closes_a, closes_b = self.closes_a, self.closes_b
         group_a, group_b = np.cumsum(closes_a) - closes_a, np.cumsum(closes_b) - closes_b
         upto_a, upto_b = np.flatnonzero(closes_a) + 1, np.concatenate([[0], np.flatnonzero(closes_b) + 1])
         out = np.empty(len(self.a) + len(self.b), object)
