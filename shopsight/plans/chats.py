@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shopsight.operators.merge import latest_per_key
 from shopsight.sources.sheets import Sheets
+from shopsight.sources.keyed import KeyedTable
 from shopsight.sources.warehouse import Warehouse
 
 RECENT_QUESTIONS = 5
@@ -63,11 +64,11 @@ def upsert_chat_sessions(store: DataFrame | None, saves: DataFrame) -> DataFrame
 
 
 def save_chat_sessions(spark: SparkSession, warehouse: str, saves: DataFrame) -> DataFrame:
-    """Upsert saves into the warehouse's chat store and return it."""
-    wh = Warehouse(spark, warehouse)
-    store = wh.read(STORE_TABLE) if wh.exists(STORE_TABLE) else None
-    wh.replace(upsert_chat_sessions(store, saves), STORE_TABLE)
-    return wh.read(STORE_TABLE)
+    """Upsert saves into the warehouse's chat store and return it. Only the saved sessions are written."""
+    store = KeyedTable(Warehouse(spark, warehouse), STORE_TABLE, "session_id")
+    earlier = store.read_keys(saves) if store.exists() else None
+    store.upsert(upsert_chat_sessions(earlier, saves))
+    return store.read()
 
 
 def chat_turns(store: DataFrame) -> DataFrame:
@@ -91,13 +92,10 @@ def save_chat_turns(spark: SparkSession, warehouse: str, turns: DataFrame, times
     """Rebuild the sessions of ``turns``, each saved at its ``started_at`` in ``times``, and
     let them replace their earlier rows in the chat store. Other sessions keep theirs, and
     saving the same turns again changes nothing. Returns the store."""
-    wh = Warehouse(spark, warehouse)
     rebuilt = sessions_from_turns(turns).join(times.select("session_id", "started_at"), "session_id")
-    log = latest_saves(rebuilt)
-    if wh.exists(STORE_TABLE):
-        log = wh.read(STORE_TABLE).join(rebuilt.select("session_id"), "session_id", "left_anti").unionByName(log)
-    wh.replace(log, STORE_TABLE)
-    return wh.read(STORE_TABLE)
+    store = KeyedTable(Warehouse(spark, warehouse), STORE_TABLE, "session_id")
+    store.upsert(latest_saves(rebuilt))
+    return store.read()
 
 
 def session_id_for(started: str | Column) -> Column:

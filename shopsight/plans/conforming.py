@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from shopsight.functions.columns import date_key, flag_is_true, round_binary_half_even
-from shopsight.operators.keys import assign_keys, keep_keys, max_key, stored_lookup, unknown_member
+from shopsight.operators.keys import assign_keys, max_key, stored_lookup, unknown_member
 from shopsight.operators.merge import insert_missing
 from shopsight.plans import loading
 from shopsight.schemas import CUSTOMERS
@@ -450,8 +450,7 @@ def conform_warehouse(spark: SparkSession, warehouse: str, master_root: str | No
     master = read_master(spark, master_root, fmt) if master_root else None
     dim_before = wh.read_except("dim_customer", BACKFILL_BATCH)
     added = backfill_rows(dim_before, master, facts)
-    start = max_key(wh.read("dim_customer"), "customer_key")
-    wh.append(keep_keys(added, wh.read_batch("dim_customer", BACKFILL_BATCH), "customer_key", start), "dim_customer", BACKFILL_BATCH)
+    loading.append_keyed(wh, added, "dim_customer", "customer_key", BACKFILL_BATCH)
     customers = wh.read("dim_customer")
     log.info("customer ids unresolved after backfill: %d", unresolved_after_backfill(facts, customers))
     resolved = {

@@ -165,10 +165,12 @@ LOAD_TABLES = ["dim_customer", "dim_product", "dim_campaign", "dim_date", "dim_d
 LOAD_LOG = "load_log"
 
 
-def _append_keyed(wh: Warehouse, df: DataFrame, table: str, key: str, batch: str) -> int:
-    """Append rows with surrogate keys; rows that the batch held before keep theirs."""
-    start = max_key(wh.read(table), key) if wh.exists(table) else 0
-    return wh.append(keep_keys(df, wh.read_batch(table, batch), key, start), table, batch)
+def append_keyed(wh: Warehouse, df: DataFrame, table: str, key: str, batch: str) -> int:
+    """Append rows with surrogate keys; rows that the batch held before keep theirs. The greatest key ever
+    given is noted with the table, so a key whose row is gone is never given to another."""
+    last = wh.notes(table).get("last_key") or (max_key(wh.read(table), key) if wh.exists(table) else 0)
+    return wh.append(keep_keys(df, wh.read_batch(table, batch), key, last), table, batch,
+                     lambda rows: {"last_key": max(last, max_key(rows, key))})
 
 
 def _append_new_values(wh: Warehouse, values: DataFrame, table: str, natural: str, key: str,
@@ -177,7 +179,7 @@ def _append_new_values(wh: Warehouse, values: DataFrame, table: str, natural: st
     if wh.exists(table):
         known = wh.read_except(table, batch).select(F.col(natural).alias("_known"))
         values = values.join(known, values[natural].eqNullSafe(known["_known"]), "left_anti")
-    return _append_keyed(wh, values, table, key, batch)
+    return append_keyed(wh, values, table, key, batch)
 
 
 def _append_days(wh: Warehouse, orders: DataFrame, batch: str) -> int:
@@ -213,8 +215,8 @@ def load_sheets(sheets, wh: Warehouse, batch: str) -> dict[str, int]:
     written side by side."""
     campaigns, sessions, tickets = sheets.ad_campaigns, sheets.web_sessions, sheets.support_tickets
     writes = {
-        "dim_customer": lambda: _append_keyed(wh, sheets.crm_customers, "dim_customer", "customer_key", batch),
-        "dim_product": lambda: _append_keyed(wh, sheets.catalog_products, "dim_product", "product_key", batch),
+        "dim_customer": lambda: append_keyed(wh, sheets.crm_customers, "dim_customer", "customer_key", batch),
+        "dim_product": lambda: append_keyed(wh, sheets.catalog_products, "dim_product", "product_key", batch),
         "dim_campaign": lambda: wh.append(campaign_dimension(campaigns), "dim_campaign", batch),
         "dim_date": lambda: _append_days(wh, sheets.shop_orders, batch),
         "dim_device": lambda: _append_new_values(wh, distinct_values(sessions, "device_type"),

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import threading
+import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from itertools import batched
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +25,32 @@ def publish_views(wh: Warehouse, tables: list[str], database: str = DATABASE) ->
     """Make ``tables`` readable in SQL as ``database.table``, replacing views of those names."""
     wh.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for table in tables:
-        rows = " UNION ALL BY NAME ".join(f"SELECT * FROM parquet.`{folder}`" for folder in wh.folders(table))
-        wh.spark.sql(f"CREATE OR REPLACE VIEW {database}.{table} AS {rows}")
+        wh.spark.sql(f"CREATE OR REPLACE VIEW {database}.{table} AS {wh.sql(table)}")
 
 
-def count_rows(spark: SparkSession, sql: str | None) -> int | None:
-    """The rows that the query ``sql`` returns; None unless it is one query that runs.
+@contextmanager
+def time_limit(spark: SparkSession, seconds: float) -> Iterator[None]:
+    """Cancel the jobs that this thread starts inside, once ``seconds`` have passed; what runs then fails.
+    Jobs of other threads go on."""
+    context, tag, over = spark.sparkContext, f"limit-{uuid.uuid4().hex}", threading.Event()
+
+    def cancel() -> None:
+        while not over.is_set():  # a query may start further jobs
+            context.cancelJobsWithTag(tag)
+            over.wait(1)
+    timer = threading.Timer(seconds, cancel)
+    context.addJobTag(tag)
+    timer.start()
+    try:
+        yield
+    finally:
+        over.set()
+        timer.cancel()
+        context.removeJobTag(tag)
+
+
+def count_rows(spark: SparkSession, sql: str | None, seconds: float = 600) -> int | None:
+    """The rows that the query ``sql`` returns; None unless it is one query that runs within ``seconds``.
 
     Spark runs commands at once, so the text is first explained as the body of a view, which
     only a single query can be. That parses it and runs nothing. The rows are counted while all
@@ -34,16 +59,18 @@ def count_rows(spark: SparkSession, sql: str | None) -> int | None:
         spark.sql(f"EXPLAIN CREATE TEMPORARY VIEW reply AS\n{sql or ''}")
         counted = Observation()
         rows = spark.sql(sql).observe(counted, F.count(F.lit(1)).alias("rows"))
-        rows.write.format("noop").mode("overwrite").save()
+        with time_limit(spark, seconds):
+            rows.write.format("noop").mode("overwrite").save()
         return counted.get["rows"]
-    except PySparkException:
+    except (PySparkException, Py4JJavaError):  # a cancelled job raises the latter
         return None
 
 
-def ask_warehouse(store: DataFrame, wh: Warehouse, tables: list[str], at_once: int = 4, block: int = 1000) -> DataFrame:
+def ask_warehouse(store: DataFrame, wh: Warehouse, tables: list[str], at_once: int = 4, block: int = 1000,
+                  seconds: float = 600) -> DataFrame:
     """One row per assistant message of the chat store: the message before it, whether its SQL
     ran over the views of ``tables``, and how many rows it returned. Each distinct text runs once,
-    ``at_once`` at a time; outcomes are stored in blocks, so the number of texts isn't limited."""
+    ``at_once`` at a time and for ``seconds`` at most; outcomes are stored in blocks, so the number of texts isn't limited."""
     spark = store.sparkSession
     publish_views(wh, tables)
     turns = chat_turns(store)
@@ -55,7 +82,7 @@ def ask_warehouse(store: DataFrame, wh: Warehouse, tables: list[str], at_once: i
     with ThreadPoolExecutor(at_once) as pool:
         for number, rows in enumerate(batched(texts.toLocalIterator(), block)):
             sql = [r.content for r in rows]
-            counts = pool.map(lambda text: count_rows(spark, text), sql)
+            counts = pool.map(lambda text: count_rows(spark, text, seconds), sql)
             wh.append(spark.createDataFrame(list(zip(sql, counts, strict=True)), schema), OUTCOMES, f"block-{number}")
     return replies.join(wh.read(OUTCOMES), "content", "left").select(
         "session_id", "turn", "question", F.when(F.col("row_count").isNull(), "failed").otherwise("ran").alias("status"),

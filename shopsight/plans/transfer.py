@@ -52,7 +52,7 @@ def copy_warehouse(spark: SparkSession, source: str, target: str,
     rows = []
     for table in tables:
         try:
-            copied = dst.replace(src.read(table), table)
+            copied = dst.replace(src.read(table), table, last_key=src.notes(table).get("last_key"))
             rows.append((table, int(copied), "ok"))
         except Exception as exc:  # one failed table must not stop the others
             log.warning("copy of %s failed: %s", table, exc)

@@ -4,24 +4,38 @@ A table's rows lie in Parquet folders that are written once and never changed.
 A small version file lists the folders that make up the table, one per batch.
 Every write first completes a new folder and then adds a new version file, so
 readers see the old table or the new one, and a write that fails leaves the old
-one as it was. Folders of earlier versions stay for readers that still use them;
-remove them with the retention rules of your storage.
+one as it was. Folders of earlier versions stay for readers that still use them.
+A job that writes often calls ``expire`` to delete those that it made and replaced
+itself; what earlier jobs left is up to the retention rules of your storage.
+
+Many small batches are packed into one folder that keeps each row's batch, so a
+batch can still be read, replaced or removed by itself. A version also carries
+notes: small facts about the table, such as the greatest key it ever gave.
 
 * ``append(df, table, batch)`` adds one batch; running a batch again replaces it,
   even by no rows.
 * ``replace(df, table)`` swaps the whole table; ``df`` may read that table.
 * ``insert_missing(df, table, keys)`` appends only rows whose key is absent.
+* ``remove(table, batch)`` takes one batch out again.
+
+``shopsight.sources.keyed.KeyedTable`` replaces rows by key.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 WHOLE = ""  # the batch that a replaced table consists of
+PACKED = "packed-"  # folders that hold several batches, told apart by this column:
+BATCH = "_batch_name"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -35,6 +49,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def move_path(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename ``source`` in one step; False if ``target`` exists already."""
+    fs, hpath = _fs(spark, source)
+    return not path_exists(spark, target) and bool(fs.rename(hpath, _fs(spark, target)[1]))
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
@@ -55,45 +75,78 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
 
 
 class Warehouse:
-    """Tables stored as versions of Parquet folders under ``root``."""
+    """Tables stored as versions of Parquet folders under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``many`` small folders, each below ``small`` bytes, are packed into one."""
+
+    def __init__(self, spark: SparkSession, root: str, many: int = 32, small: int = 64 << 20):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.many, self.small = many, small
+        self._made: set[str] = set()  # folders that this object wrote
+        self._replaced: dict[str, float] = {}  # those no longer in use, and since when
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _version(self, table: str) -> tuple[int, dict[str, str]]:
-        """Number of the latest version (0: none) and its folder for each batch."""
+    def _version(self, table: str) -> tuple[int, dict[str, str], dict]:
+        """Number of the latest version (0: none), its folder for each batch, and its notes."""
         files = [f for f, _, _ in list_files(self.spark, f"{self.path(table)}/_versions") if f.endswith(".json")]
         if not files:
-            return 0, {}
+            return 0, {}, {}
         fs, hpath = _fs(self.spark, files[-1])
         stream = fs.open(hpath)
         try:
             text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
-        return int(files[-1].rsplit("/", 1)[1].removesuffix(".json")), json.loads(text)
-
-    def _publish(self, table: str, number: int, folders: dict[str, str]) -> None:
-        """Make ``folders`` the table by adding version ``number`` in one step."""
-        final = f"{self.path(table)}/_versions/{number:010d}.json"
+        held = json.loads(text)
+        if not isinstance(held.get("folders"), dict):  # written before there were notes
+            held = {"folders": held, "notes": {}}
+        return int(files[-1].rsplit("/", 1)[1].removesuffix(".json")), held["folders"], held["notes"]
+
+    def publish(self, table: str, change: Callable[[dict[str, str]], dict[str, str]], **notes) -> None:
+        """Add a version in one step: the folders that ``change`` makes of the latest ones, and the notes
+        of the latest version with ``notes`` set (None: removed)."""
+        number, before, noted = self._version(table)
+        folders = change(dict(before))
+        noted = {k: v for k, v in {**noted, **notes}.items() if v is not None}
+        final = f"{self.path(table)}/_versions/{number + 1:010d}.json"
         fs, draft = _fs(self.spark, f"{final}.{uuid.uuid4().hex}")
         stream = fs.create(draft, False)
-        stream.write(bytearray(json.dumps(folders).encode()))
+        stream.write(bytearray(json.dumps({"folders": folders, "notes": noted}).encode()))
         stream.close()
         if path_exists(self.spark, final) or not fs.rename(draft, _fs(self.spark, final)[1]):
             raise RuntimeError(f"another job wrote {table} at the same time; run this one again")
-
-    def _write(self, df: DataFrame, table: str) -> str:
-        folder = f"data-{uuid.uuid4().hex}"
-        df.write.parquet(f"{self.path(table)}/{folder}")
+        used = {f.split("/")[0] for f in folders.values()}
+        for folder in {f.split("/")[0] for f in before.values()} - used:
+            self._replaced[f"{self.path(table)}/{folder}"] = time.time()
+
+    def expire(self, seconds: float = 3600) -> int:
+        """Delete the folders that this object wrote and replaced more than ``seconds`` ago. Readers that
+        started before have so long to finish. Returns the number of folders deleted."""
+        old = [p for p, since in self._replaced.items() if p in self._made and time.time() - since >= seconds]
+        for path in old:
+            fs, hpath = _fs(self.spark, path)
+            fs.delete(hpath, True)
+            del self._replaced[path]
+        return len(old)
+
+    def _write(self, df: DataFrame, table: str, kind: str = "data-", by: str | None = None) -> str:
+        folder = f"{kind}{uuid.uuid4().hex}"
+        writer = df.write.partitionBy(by) if by else df.write
+        writer.parquet(f"{self.path(table)}/{folder}")
+        self._made.add(f"{self.path(table)}/{folder}")
         return folder
 
-    def _read(self, table: str, folders: list[str]) -> DataFrame:
-        return self.spark.read.parquet(*[f"{self.path(table)}/{f}" for f in folders])
+    def _read(self, table: str, folders: dict[str, str]) -> DataFrame:
+        """The rows of some batches, given with their folders."""
+        plain = sorted({f for f in folders.values() if not f.startswith(PACKED)})
+        parts = [self.spark.read.parquet(*[f"{self.path(table)}/{f}" for f in plain])] if plain else []
+        for folder in sorted(set(folders.values()).difference(plain)):
+            held = [b for b, f in folders.items() if f == folder]
+            parts.append(self.spark.read.parquet(f"{self.path(table)}/{folder}").where(F.col(BATCH).isin(held)).drop(BATCH))
+        return reduce(DataFrame.unionByName, parts)
 
     def exists(self, table: str) -> bool:
         return self._version(table)[0] > 0
@@ -103,10 +156,26 @@ class Warehouse:
         return [d for d in list_dirs(self.spark, self.root) if self.exists(d)]
 
     def read(self, table: str) -> DataFrame:
-        folders = self._version(table)[1]
+        _, folders, notes = self._version(table)
         if not folders:
             raise AnalysisException(f"no table {table} in {self.root}")
-        return self._read(table, list(folders.values()))
+        if "key" in notes:
+            from shopsight.sources.keyed import KeyedTable
+            return KeyedTable(self, table, notes["key"]).read()
+        return self._read(table, folders)
+
+    def sql(self, table: str) -> str:
+        """A query over the files of ``table`` as they are now, for views that outlive the session's objects."""
+        if "key" in self.notes(table):
+            from shopsight.sources.keyed import KeyedTable
+            KeyedTable(self, table, self.notes(table)["key"]).merge()
+        folders, parts = self._version(table)[1], []
+        columns = ", ".join("`" + c.replace("`", "``") + "`" for c in self.read(table).columns)
+        for folder in sorted(set(folders.values())):
+            source = f"parquet.`{self.path(table)}/{folder}`"
+            held = ", ".join("'" + b.replace("\\", "\\\\").replace("'", "\\'") + "'" for b, f in folders.items() if f == folder)
+            parts.append(f"SELECT {columns} FROM {source}" + (f" WHERE {BATCH} IN ({held})" if folder.startswith(PACKED) else ""))
+        return " UNION ALL ".join(parts)
 
     def read_or_empty(self, table: str, schema) -> DataFrame:
         return self.read(table) if self.exists(table) else self.spark.createDataFrame([], schema)
@@ -114,39 +183,50 @@ class Warehouse:
     def batches(self, table: str) -> list[str]:
         return sorted(self._version(table)[1])
 
-    def folders(self, table: str) -> list[str]:
-        """Paths of the folders that hold the table's rows now."""
-        return [f"{self.path(table)}/{f}" for f in self._version(table)[1].values()]
+    def notes(self, table: str) -> dict:
+        return self._version(table)[2]
 
-    def append(self, df: DataFrame, table: str, batch: str) -> int:
+    def append(self, df: DataFrame, table: str, batch: str,
+               note: Callable[[DataFrame], dict] = lambda rows: {}) -> int:
         """Write ``df`` as batch ``batch`` of ``table``; running a batch again
-        replaces it. Returns the rows now held by that batch."""
+        replaces it. ``note`` makes notes of the written rows, which become valid
+        together with them. Returns the rows now held by that batch."""
         folder = self._write(df, table)
-        number, folders = self._version(table)
-        self._publish(table, number + 1, {**folders, str(batch): folder})
-        return self._read(table, [folder]).count()
-
-    def replace(self, df: DataFrame, table: str) -> int:
+        written = self._read(table, {batch: folder})
+        self.publish(table, lambda folders: {**folders, str(batch): folder}, **note(written))
+        rows = written.count()
+        self.pack(table)
+        return rows
+
+    def remove(self, table: str, batch: str) -> int:
+        """Take a batch out of ``table``; one that it doesn't hold changes nothing. Returns the rows removed."""
+        rows = self.read_batch(table, batch)
+        if rows is None:
+            return 0
+        removed = rows.count()
+        if len(self.batches(table)) == 1:  # the table stays, without rows
+            return self.append(rows.limit(0), table, batch) + removed
+        self.publish(table, lambda folders: {b: f for b, f in folders.items() if b != str(batch)})
+        return removed
+
+    def pack(self, table: str) -> None:
+        """Bring small folders together once there are ``many``. What they hold stays the same."""
+        _, folders, notes = self._version(table)
+        if len(set(folders.values())) < self.many or "key" in notes:
+            return
+        sizes = {f: sum(n for _, n, _ in list_files(self.spark, f"{self.path(table)}/{f}")) for f in set(folders.values())}
+        small = {b: f for b, f in folders.items() if sizes[f] < self.small}
+        if len(set(small.values())) < self.many // 2:
+            return
+        rows = reduce(DataFrame.unionByName, [self._read(table, {b: f}).withColumn(BATCH, F.lit(b)) for b, f in small.items()])
+        packed = self._write(rows.hint("rebalance"), table, PACKED)
+        self.publish(table, lambda now: {b: packed if small.get(b) == f else f for b, f in now.items()})
+
+    def replace(self, df: DataFrame, table: str, **notes) -> int:
         """Replace ``table`` whole with the rows of ``df``; returns its rows."""
         folder = self._write(df, table)
-        self._publish(table, self._version(table)[0] + 1, {WHOLE: folder})
-        return self._read(table, [folder]).count()
-
-    def replace_parts(self, df: DataFrame, table: str, column: str, parts: list[int]) -> None:
-        """Replace the ``parts`` of a table that is kept in parts by ``column``, all in one step:
-        rows of ``df`` with that part's number become the part. Other parts stay as they are."""
-        folder = f"data-{uuid.uuid4().hex}"
-        df.write.partitionBy(column).parquet(f"{self.path(table)}/{folder}")
-        number, folders = self._version(table)
-        written = {d.split("=")[1]: f"{folder}/{d}" for d in list_dirs(self.spark, f"{self.path(table)}/{folder}")}
-        kept = {p: f for p, f in folders.items() if p not in {str(x) for x in parts}}
-        self._publish(table, number + 1, {**kept, **written})
-
-    def read_parts(self, table: str, parts: list[int]) -> DataFrame | None:
-        """The rows of some parts, without the column of parts; None if they hold none."""
-        folders = self._version(table)[1]
-        chosen = [folders[str(p)] for p in parts if str(p) in folders]
-        return self._read(table, chosen) if chosen else None
+        self.publish(table, lambda folders: {WHOLE: folder}, **{"key": None, "buckets": None, **notes})
+        return self._read(table, {WHOLE: folder}).count()
 
     def reload(self, df: DataFrame, table: str) -> int:
         """Replace the rows of ``table`` but keep its schema: ``df`` is
@@ -165,10 +245,10 @@ class Warehouse:
 
     def read_except(self, table: str, batch: str) -> DataFrame:
         """The table without batch ``batch``: what a rerun of that batch sees."""
-        others = [f for b, f in self._version(table)[1].items() if b != str(batch)]
+        others = {b: f for b, f in self._version(table)[1].items() if b != str(batch)}
         return self._read(table, others) if others else self.read(table).limit(0)
 
     def read_batch(self, table: str, batch: str) -> DataFrame | None:
         """The rows of one batch, or None if the table has no such batch."""
-        folder = self._version(table)[1].get(str(batch)) if self.exists(table) else None
-        return self._read(table, [folder]) if folder else None
+        folder = self._version(table)[1].get(str(batch))
+        return self._read(table, {str(batch): folder}) if folder else None

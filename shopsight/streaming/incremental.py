@@ -3,9 +3,8 @@
 Per-customer aggregates of each fact (counts, exact decimal sums, the last
 order date) are additive, so a batch is merged by adding its aggregates to
 the stored ones; the result does not depend on how the facts were split
-into batches or in which order they came. State and features are stored in
-hash buckets of the customer id, and a batch replaces only the buckets of
-the customers it touches.
+into batches or in which order they came. State and features are keyed tables:
+a batch reads the buckets of the customers it touches and writes only those customers.
 
 Batches carry ascending numbers, as a stream gives them. Each customer's state
 remembers the last batch merged into it and the values before it, so a batch that
@@ -22,19 +21,14 @@ from pyspark.sql import functions as F
 from shopsight.plans.features import (DEFAULT_AS_OF, activity_features, features_from_parts,
                                       order_aggregates, ticket_sums)
 from shopsight.schemas import ORDERS, SESSIONS, TICKETS
+from shopsight.sources.keyed import KeyedTable
 from shopsight.sources.warehouse import Warehouse
 
-BUCKETS = 64
-BUCKET = "_bucket"
 STATE = {"orders": "feature_state_orders", "tickets": "feature_state_tickets",
          "sessions": "feature_state_sessions"}
 FEATURE_TABLE = "customer_features"
 
 
-def bucket_of(col: str = "customer_id", buckets: int = BUCKETS):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
 def merged_state(old: DataFrame, new: DataFrame, batch: int) -> DataFrame:
     """Add the aggregates ``new`` of ``batch`` to the state: per customer the last batch merged,
     the values with it (``_now``) and without it (``_before``)."""
@@ -56,24 +50,25 @@ class IncrementalFeatures:
     """Feature table under ``root`` maintained batch by batch."""
 
     def __init__(self, spark: SparkSession, root: str, customers: DataFrame,
-                 as_of=DEFAULT_AS_OF, buckets: int = BUCKETS):
+                 as_of=DEFAULT_AS_OF, buckets: int = 64, merge_every: int = 16):
         self.spark, self.wh = spark, Warehouse(spark, root)
-        self.customers, self.as_of, self.buckets = customers, as_of, buckets
-
-    def _replace(self, df: DataFrame, table: str, buckets: list[int]) -> None:
-        self.wh.replace_parts(df.withColumn(BUCKET, bucket_of(buckets=self.buckets)), table, BUCKET, buckets)
-
-    def _merge_state(self, kind: str, aggs: DataFrame, batch: int, touched: list[int]) -> None:
-        old = self.wh.read_parts(STATE[kind], touched)
-        if old is None:
+        self.customers, self.as_of = customers, as_of
+        self.state, self.table = ({kind: KeyedTable(self.wh, name, "customer_id", buckets, merge_every) for kind, name in STATE.items()},
+                                  KeyedTable(self.wh, FEATURE_TABLE, "customer_id", buckets, merge_every))
+
+    def _merge_state(self, kind: str, aggs: DataFrame, batch: int) -> None:
+        state = self.state[kind]
+        if state.exists():
+            old = state.read_keys(aggs)
+        else:
             values = F.struct(*[c for c in aggs.columns if c != "customer_id"])
             old = aggs.limit(0).select("customer_id", F.lit(None).cast("long").alias("_batch"),
                                        values.alias("_now"), values.alias("_before"))
-        self._replace(merged_state(old, aggs, batch), STATE[kind], touched)
+        state.upsert(merged_state(old, aggs, batch), batch)
 
     def apply(self, batch: int, orders: DataFrame | None = None, tickets: DataFrame | None = None,
-              sessions: DataFrame | None = None) -> list[int]:
-        """Merge batch number ``batch`` of facts; returns the rewritten buckets."""
+              sessions: DataFrame | None = None) -> int:
+        """Merge batch number ``batch`` of facts; returns the number of customers it changed."""
         known = F.col("customer_id").isNotNull()
         parts = {}
         if orders is not None:
@@ -83,30 +78,32 @@ class IncrementalFeatures:
         if sessions is not None:
             parts["sessions"] = activity_features(sessions.filter(known))
         if not parts:
-            return []
-        ids = reduce(DataFrame.unionByName, [p.select("customer_id") for p in parts.values()])
-        touched = sorted(r[0] for r in ids.select(bucket_of(buckets=self.buckets).alias("b")).distinct().collect())
-        if not touched:
-            return []
-        for kind, aggs in parts.items():
-            self._merge_state(kind, aggs, batch, touched)
-        # The first batch writes every bucket, so customers without facts
-        # have their zero rows too.
-        refresh = touched if self.wh.exists(FEATURE_TABLE) else list(range(self.buckets))
-        people = self.customers.filter(bucket_of(buckets=self.buckets).isin(refresh))
-        self._replace(self._features(people, refresh), FEATURE_TABLE, refresh)
-        return refresh
-
-    def _values(self, kind: str, buckets: list[int]) -> DataFrame:
-        state = self.wh.read_parts(STATE[kind], buckets)
-        if state is not None:
-            return state.select("customer_id", "_now.*")
+            return 0
+        parts = {kind: p.where(known).persist() for kind, p in parts.items()}
+        changed = reduce(DataFrame.unionByName, [p.select("customer_id") for p in parts.values()]).distinct().persist()
+        count = changed.count()
+        if count:
+            for kind, aggs in parts.items():
+                self._merge_state(kind, aggs, batch)
+            if self.table.exists():
+                people = self.customers.join(changed, "customer_id", "left_semi")
+                self.table.upsert(self._features(people, changed), batch)
+            else:  # customers without facts have their rows of zeros too
+                self.table.replace(self._features(self.customers, None))
+        for stored in (changed, *parts.values()):
+            stored.unpersist()
+        return count
+
+    def _values(self, kind: str, ids: DataFrame | None) -> DataFrame:
+        state = self.state[kind]
+        if state.exists():
+            return (state.read() if ids is None else state.read_keys(ids)).select("customer_id", "_now.*")
         empty, schema = {"orders": (order_aggregates, ORDERS), "tickets": (ticket_sums, TICKETS),
                          "sessions": (activity_features, SESSIONS)}[kind]
         return empty(self.spark.createDataFrame([], schema))
 
-    def _features(self, people: DataFrame, buckets: list[int]) -> DataFrame:
-        return features_from_parts(people, *[self._values(kind, buckets) for kind in STATE], self.as_of)
+    def _features(self, people: DataFrame, ids: DataFrame | None) -> DataFrame:
+        return features_from_parts(people, *[self._values(kind, ids) for kind in STATE], self.as_of)
 
     def features(self) -> DataFrame:
-        return self.wh.read(FEATURE_TABLE) if self.wh.exists(FEATURE_TABLE) else self._features(self.customers, [])
+        return self.table.read() if self.table.exists() else self._features(self.customers, None)

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from shopsight.plans.conforming import conform_warehouse
-from shopsight.plans.loading import load_raw_sheets
+from shopsight.plans.loading import append_keyed, load_raw_sheets
 from shopsight.schemas import CUSTOMERS, SHEETS
 from shopsight.sources.sheets import CSV_WRITE, LOAD_SHEETS, read_sheet
 from shopsight.sources.warehouse import Warehouse
@@ -36,6 +36,23 @@ def test_keys_stay_over_reloads_and_further_batches(spark, data_dir, scratch):
     assert wh.read("fact_orders").count() > orders
 
 
+def test_a_freed_key_is_never_given_again(spark, scratch):
+    wh = Warehouse(spark, scratch)
+
+    def load(ids, batch):
+        rows = spark.createDataFrame([(i, None, None, None, None) for i in ids], CUSTOMERS)
+        append_keyed(wh, rows, "dim_customer", "customer_key", batch)
+        return {r.customer_id: r.customer_key for r in wh.read("dim_customer").collect()}
+    first = load("ab", "1") | load("cd", "2")
+    assert sorted(first.values()) == [1, 2, 3, 4]
+    rerun = load("c", "2")  # without "d", whose key is free now
+    assert rerun == {k: v for k, v in first.items() if k != "d"}
+    later = load("e", "3")
+    assert later["e"] == 5 and rerun.items() <= later.items()
+    wh.remove("dim_customer", "3")
+    assert load("f", "4")["f"] == 6
+
+
 def test_csv_sheets_come_back_exactly(spark, scratch):
     # Made-up customers with text that CSV files easily lose.
     texts = ["", None, " pad ", 'say "hi"', "two\nlines", "a,b", "\\", '"', "null"]

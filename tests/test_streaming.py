@@ -61,7 +61,27 @@ def test_feature_batch_stopped_between_its_tables_counts_once(spark, data_dir, s
     inc = IncrementalFeatures(spark, scratch, s.crm_customers, buckets=4)
     inc.apply(0, orders=s.shop_orders)
     inc.apply(1, orders=s.shop_orders.limit(0), tickets=s.support_tickets)
-    inc._merge_state("sessions", ft.activity_features(s.web_sessions.where("customer_id IS NOT NULL")), 2, [0, 1, 2, 3])
+    inc._merge_state("sessions", ft.activity_features(s.web_sessions.where("customer_id IS NOT NULL")), 2)
     inc.apply(2, tickets=s.support_tickets.limit(0), sessions=s.web_sessions)
     want = ft.customer_features(s.crm_customers, s.shop_orders, s.support_tickets, s.web_sessions)
     assert same_rows([tuple(r) for r in inc.features().collect()], [tuple(r) for r in want.collect()], tol=1e-9)
+
+
+def test_any_bucket_count_keeps_all_customers_and_small_batches_write_little(spark, data_dir, scratch):
+    s = Sheets(spark, str(data_dir / "sf0.001"))
+    first, rest = s.shop_orders.where("order_date < '2019-06-01'"), s.shop_orders.where(
+        "order_date >= '2019-06-01' or order_date is null")
+    IncrementalFeatures(spark, scratch, s.crm_customers, buckets=4).apply(0, orders=first)
+    customer = rest.where("customer_id is not null").first().customer_id
+    for batch, (buckets, part) in enumerate([(6, rest.where(F.col("customer_id") == customer)),
+                                             (64, rest.where(~F.col("customer_id").eqNullSafe(customer)))], 1):
+        inc = IncrementalFeatures(spark, scratch, s.crm_customers, buckets=buckets, merge_every=3)
+        before = {t: inc.wh._version(t)[1] for t in inc.wh.tables()}
+        inc.apply(batch, orders=part)
+        if batch == 1:  # one customer changed: nothing else is written
+            for table, folders in before.items():
+                after = inc.wh._version(table)[1]
+                assert folders.items() <= after.items() and set(after) - set(folders) == {"change-1"}
+                assert inc.wh.read_batch(table, "change-1").select("customer_id").distinct().count() == 1
+    want = ft.customer_features(s.crm_customers, s.shop_orders, s.support_tickets.limit(0), s.web_sessions.limit(0))
+    assert same_rows([tuple(r) for r in inc.features().collect()], [tuple(r) for r in want.collect()], tol=1e-9)

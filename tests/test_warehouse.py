@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shopsight.sources.warehouse import Warehouse
+from shopsight.sources.warehouse import Warehouse, list_dirs
 
 
 def test_append_rerun_writes_batch_once(spark, scratch):
@@ -56,3 +56,29 @@ def test_empty_rerun_empties_its_batch_and_any_name_works(spark, scratch):
         wh.append(df, "t", name)
     assert wh.read("t").count() == 6 and wh.read_except("t", "17").count() == 4
     assert wh.append(df.limit(0), "t", "2024-01-01") == 0 and wh.read("t").count() == 4
+
+
+def test_small_batches_are_packed_and_stay_separate(spark, scratch):
+    wh = Warehouse(spark, scratch, many=6)
+    for k in range(17):
+        wh.append(spark.createDataFrame([(k,), (k,)], "x int"), "t", f"b'{k}")
+    wh.append(spark.createDataFrame([(-3,)], "x int"), "t", "b'3")
+    assert wh.remove("t", "b'4") == 2 and wh.remove("t", "b'4") == 0 and wh.remove("t", "unknown") == 0
+    want = sorted([-3, *(k for k in range(17) if k not in (3, 4) for _ in range(2))])
+    assert sorted(r.x for r in wh.read("t").collect()) == sorted(r.x for r in spark.sql(wh.sql("t")).collect()) == want
+    assert len(set(wh._version("t")[1].values())) <= 6
+    assert [r.x for r in wh.read_batch("t", "b'5").collect()] == [5, 5]
+    assert wh.read_except("t", "b'5").count() == len(want) - 2
+
+
+def test_expiry_deletes_only_own_replaced_folders(spark, scratch):
+    earlier = Warehouse(spark, scratch)
+    earlier.replace(spark.createDataFrame([(0,)], "x int"), "t")
+    wh = Warehouse(spark, scratch)
+    for k in (1, 2, 3):
+        reader = wh.read("t")
+        wh.replace(spark.createDataFrame([(k,)], "x int"), "t")
+    assert wh.expire() == 0 and reader.count() == 1  # readers in progress finish
+    assert wh.expire(seconds=0) == 2 and wh.expire(seconds=0) == 0
+    assert [r.x for r in wh.read("t").collect()] == [3]
+    assert len([d for d in list_dirs(spark, f"{scratch}/t") if d.startswith("data-")]) == 2
