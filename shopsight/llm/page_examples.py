@@ -12,10 +12,14 @@ import random
 SYLLABLES = "ka lo mi ter un ver sa den pro lu est an gri to ra".split()
 ARTICLES = ["<article{}>", "<main{}>", '<div class="content"{}>', '<div class="post-body"{}>', '<div id="main-content"{}>',
             '<section class="article-text"{}>', '<div class="entry-content"{}>', '<article class="story"{}>']
-AROUND = ["<body>", '<body><div class="wrapper">', '<body><div id="page"><div class="container">', '<body class="home">']
+# Some sites name their article in ways that tell nothing, or not at all.
+MARK = ' data-content="1"'
+PLAIN = ["<div{}>", '<div class="{name}"{}>', '<div id="{name}"{}>', '<section class="{name}"{}>', '<div class="text"{}>',
+         '<table class="{name}"{}>']
+AROUND = ['<body><form action="/page"><div>', "<body>", '<body><div class="wrapper">', '<body><div id="page"><div class="container">', '<body class="home">']
 
 
-def labelled_pages(count: int = 400, seed: int = 17) -> list[str]:
+def labelled_pages(count: int = 600, seed: int = 17) -> list[str]:
     rng = random.Random(seed)
 
     def words(least: int, most: int) -> str:
@@ -32,20 +36,40 @@ def labelled_pages(count: int = 400, seed: int = 17) -> list[str]:
         top = [f"<nav>{links(3, 9)}</nav>", f"<header><h2>{words(1, 4)}</h2>{links(2, 6)}</header>",
                f'<div class="menu">{links(3, 9)}</div>', f'<div class="cookie-notice"><p>{text}</p></div>',
                f'<div class="header"><p>{words(1, 6)}</p></div>', f'<div class="notice banner">{text}</div>',
-               f'<form action="/s"><label>{words(1, 3)}</label><input name="q"><button>{words(1, 1)}</button></form>']
+               form()]
         middle = [f'<div class="{rng.choice(["ad", "ads", "advert", "advertisement", "sponsored", "promo"])}">{text}</div>',
                   f'<aside>{rng.choice([links(2, 6), f"<p>{text}</p>"])}</aside>',
                   f'<div class="sidebar"><h3>{words(1, 4)}</h3>{links(2, 7)}</div>',
                   f'<div class="{rng.choice(["share", "social", "related", "newsletter", "subscribe"])}"><p>{text}</p></div>']
-        comments = "".join(f'<div class="comment"><p>{words(3, 60)}</p></div>' for _ in range(rng.randint(1, 5)))
+        row = rng.choice(['<div class="comment">{}</div>', '<li class="comment">{}</li>', "<li>{}</li>", '<article class="comment">{}</article>',
+                          '<div class="reply">{}</div>', '<div class="{name}">{}</div>'])
+        row = row.replace("{name}", name())
+        said = ["<p>{}</p>", f"<cite>{words(1, 2)}</cite><p>{{}}</p>", f'<a href="/u">{words(1, 1)}</a> <div>{{}}</div>', "{}"]
+        said = rng.choice(said)
+        comments = "".join(row.format(said.format(words(3, 60))) for _ in range(rng.randint(2, 6)))
         bottom = [f"<footer>&copy; {text}</footer>", f'<div class="footer"><p>{text}</p>{links(1, 4)}</div>',
                   f'<section id="comments"><h3>{words(1, 2)}</h3>{comments}</section>',
-                  f'<div class="comments">{comments}</div>', f"<footer><p>{text}</p>{links(0, 4)}</footer>"]
-        return rng.choice({"top": top + middle[:1], "middle": middle, "bottom": bottom + middle}[where])
+                  f'<div class="{rng.choice(["comments", "responses", "discussion", "replies", "comment-area"])}">{comments}</div>',
+                  f'<{rng.choice(["ol", "ul"])} class="{rng.choice(["comments", "comment-list", "commentlist"])}">{comments}</ul>', f"<footer><p>{text}</p>{links(0, 4)}</footer>"]
+        return rng.choice({"top": top + middle[:1] + [bar(), bar()], "middle": middle, "bottom": bottom + middle}[where])
+
+    def name() -> str:
+        return "".join(rng.choices(SYLLABLES, k=2))
+
+    def form() -> str:
+        ask = rng.choice([f"<label>{words(1, 3)}</label>", f"<p>{words(2, 12)}</p>", words(2, 8), f"<h3>{words(1, 5)}</h3>"])
+        return f'<form action="/s">{ask}<input name="q">{rng.choice(["<button>", "<button type=submit>"])}{words(1, 1)}</button></form>'
+
+    def bar() -> str:
+        """Links side by side: a menu, share buttons or tags."""
+        items = [f'<a href="/{k}">{words(1, 2)}</a>' for k in range(rng.randint(2, 7))]
+        kind = rng.choice(["share", "tags", "menu", "breadcrumb", "social", name(), name()])
+        return rng.choice([f'<div class="{kind}">{" ".join(items)}</div>', f'<ul class="{kind}"><li>{"</li><li>".join(items)}</li></ul>',
+                           f"<p>{' | '.join(items)}</p>", f'<table><tr><td>{" ".join(items)}</td></tr></table>'])
 
     def marked(part: str) -> str:
-        name, rest = part[1:].split(">", 1)
-        return f'<{name} data-content="0">{rest}'
+        tag, rest = part[1:].split(">", 1)
+        return f'<{tag} data-content="0">{rest}'
 
     def block() -> str:
         text = words(1, 120)
@@ -58,14 +82,19 @@ def labelled_pages(count: int = 400, seed: int = 17) -> list[str]:
 
     pages = []
     for _ in range(count):
-        opening = rng.choice(ARTICLES)
         title = f"<h1>{words(1, 30)}</h1>"
-        body = rng.choice([title, title, f"<header>{title}</header>"])
+        blocks = [(rng.choice([title, title, f"<header>{title}</header>"]), 1)]
         for _ in range(rng.randint(0, 12)):
-            body += block() if rng.random() < 0.93 else marked(outside("middle"))
+            blocks.append((block(), 1) if rng.random() < 0.93 else (rng.choice([outside("middle"), form(), bar()]), 0))
+        inside = "".join(part if label else marked(part) for part, label in blocks)
+        around = rng.choice(AROUND)
+        if rng.random() < 0.12:  # the article has no element of its own
+            article, around = inside, around[:-1] + MARK + ">"
+        else:
+            opening = rng.choice(rng.choice([ARTICLES, ARTICLES, PLAIN])).replace("{name}", name())
+            article = f'{opening.format(MARK)}{inside}</{opening[1:].split()[0].split("{")[0]}>'
         parts = [*(marked(outside("top")) for _ in range(rng.randint(1, 3))),
-                 *(marked(outside("middle")) for _ in range(rng.randint(0, 2))),
-                 f'{opening.format(" data-content=" + chr(34) + "1" + chr(34))}{body}</{opening[1:].split()[0].split("{")[0]}>',
-                 *(marked(outside("bottom")) for _ in range(rng.randint(1, 3)))]
-        pages.append(f"<html><head><title>{words(1, 8)}</title></head>{rng.choice(AROUND)}{''.join(parts)}</body></html>")
+                 *(marked(outside("middle")) for _ in range(rng.randint(0, 2))), article,
+                 *(marked(outside("bottom")) for _ in range(rng.randint(0, 3)))]
+        pages.append(f"<html><head><title>{words(1, 8)}</title></head>{around}{''.join(parts)}</body></html>")
     return pages

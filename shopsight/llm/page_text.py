@@ -17,6 +17,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -28,12 +29,16 @@ from pyspark.sql import functions as F
 from shopsight.llm.common import read_table
 from shopsight.llm.page_examples import labelled_pages
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+# A quoted value starts after "="; what isn't closed goes on to the end of the page, so each part is read once.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)"""
+                    r"""((?:=\s*(?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))?|[^>=])*+)(?:>|\Z)""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s=/]+)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 NAMING = {"class", "id", "role"}
 # Elements whose content is not text of the page.
-HIDDEN = {"script", "style", "template", "noscript", "textarea", "select", "svg", "title", "iframe", "object", "head"}
+HIDDEN = {"script", "style", "template", "noscript", "textarea", "select", "svg", "title", "iframe", "object", "head",
+          "button", "label", "legend"}
 RAW = {"script", "style", "textarea", "title", "iframe"}
+RAW_END = {name: re.compile(f"</{name}(?=[\\s/>])", re.I) for name in RAW}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "dd", "details", "dialog", "div", "dl", "dt",
           "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "html",
@@ -43,7 +48,9 @@ ENDS_P = BLOCKS - {"body", "caption", "html", "tbody", "td", "tfoot", "th", "the
 # An opening tag ends an open element of these kinds, up to the nearest of the second set.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
-WEIGHTS = 1 << 12
+TEXT_TAGS = {"<p>", "<li>", "<h1>", "<h2>", "<h3>", "<h4>", "<h5>", "<h6>", "<td>", "<tr>", "<dd>", "<dt>", "<pre>", "<blockquote>"}
+FIELDS = {"input", "button", "select", "textarea"}
+WEIGHTS = 1 << 14
 
 
 @dataclass
@@ -53,11 +60,13 @@ class Page:
     parents: list[int] = field(default_factory=list)
     names: list[list[str]] = field(default_factory=list)
     sizes: list[list[int]] = field(default_factory=list)  # characters, and those in links
+    fields: list[int] = field(default_factory=list)  # form fields directly inside
     kept: list[int | None] = field(default_factory=list)  # the label of a labelled page
     texts: list[tuple[int, str]] = field(default_factory=list)
 
 
-def parse(source: str) -> Page:
+def parse(source: str, labelled: bool = False) -> Page:
+    """Read a page. With ``labelled``, its elements say in ``data-content`` whether they are content."""
     page = Page()
     stack: list[tuple[str, int]] = []  # open elements and the block each belongs to
     hidden = 0
@@ -67,10 +76,11 @@ def parse(source: str) -> Page:
         parent = stack[-1][1] if stack else -1
         found = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(attributes)}
         words = {w for k in NAMING & found.keys() for w in re.split(r"[\W_\d]+", found[k].lower()) if w}
-        label = found.get("data-content")
+        label = found.get("data-content") if labelled else None
         page.parents.append(parent)
         page.names.append([f"<{tag}>", *words])
         page.sizes.append([0, 0])
+        page.fields.append(0)
         page.kept.append(int(label) if label else page.kept[parent] if parent >= 0 else None)
         return len(page.parents) - 1
 
@@ -88,18 +98,16 @@ def parse(source: str) -> Page:
             hidden -= stack.pop()[0] in HIDDEN
 
     stack.append(("", add("page", "")))
-    at, skip = 0, ""
-    for tag in MARKUP.finditer(source):
+    at = 0
+    while tag := MARKUP.search(source, at):
         closing, name = tag[1], (tag[2] or "").lower()
-        if skip and not (closing and name == skip):
-            continue
         if not hidden and tag.start() > at:
             text = source[at:tag.start()]
             run.append(text)
             page.sizes[stack[-1][1]][0] += len(text.strip())
             if any(x[0] == "a" for x in stack[-4:]):
                 page.sizes[stack[-1][1]][1] += len(text.strip())
-        at, skip = tag.end(), ""
+        at = tag.end()
         if not name:
             continue
         if closing:
@@ -115,6 +123,7 @@ def parse(source: str) -> Page:
                     break
                 if stack[k][0] in within:
                     break
+        page.fields[stack[-1][1]] += name in FIELDS
         if name in ("br", "hr"):
             run.append(" ")
         if name in VOID or tag[3].endswith("/") and name not in BLOCKS:
@@ -125,23 +134,41 @@ def parse(source: str) -> Page:
         else:
             stack.append((name, stack[-1][1]))
         hidden += name in HIDDEN
-        if name in RAW:
-            skip = name
-    if not hidden and not skip:
+        if name in RAW:  # holds no markup but its own end
+            end = RAW_END[name].search(source, at)
+            at = end.start() if end else len(source)
+    if not hidden:
         run.append(source[at:])
     close(1)
     flush()
     return page
 
 
+def name_parts(names: list[str]) -> list[str]:
+    """Names and, of longer ones, all runs of five letters: "commentlist" resembles "comments"."""
+    return names + [f"~{n[k:k + 5]}" for n in names[1:] if len(n) > 5 for k in range(len(n) - 4)]
+
+
 def features(page: Page) -> list[np.ndarray]:
-    """Weight numbers of each block: its names, those of its parent, its text and links."""
+    """Weight numbers of each block: its names, those of its parent, and signs that don't depend on names: its own
+    text and links, those of all that it holds, its place in the page, and how often its like stands beside it."""
+    count = len(page.parents)
+    total = np.array(page.sizes, float).reshape(-1, 2)
+    headed = np.array([names[0] == "<h1>" for names in page.names])
+    for k in range(count - 1, 0, -1):  # children come after their parents
+        total[page.parents[k]] += total[k]
+        headed[page.parents[k]] |= headed[k]
+    alike = Counter(zip(page.parents, map(tuple, page.names), strict=True))
     out = []
     for k, names in enumerate(page.names):
-        size, linked = page.sizes[k]
+        (size, linked), (held, held_links) = page.sizes[k], total[k]
         parent = page.names[page.parents[k]][0] if page.parents[k] >= 0 else ""
-        told = [*names, f"{parent}{names[0]}", f"size {min(size, 1000).bit_length()}",
-                f"links {round(4 * linked / size) if size else 'none'}"]
+        links = round(4 * held_links / held) if held else "none"
+        told = [*name_parts(names), f"{parent}{names[0]}", f"size {min(size, 1000).bit_length()}",
+                f"links {round(4 * linked / size) if size else 'none'}",
+                f"holds {round(4 * held / max(total[0, 0], 1))} links {links}", f"{names[0]} links {links}",
+                f"h1 {headed[k]} {names[0] in TEXT_TAGS}", f"fields {min(page.fields[k], 2)}",
+                f"alike {min(alike[page.parents[k], tuple(names)], 4) if names[0] not in TEXT_TAGS else 'text'}"]
         out.append(np.fromiter((zlib.crc32(t.encode()) % WEIGHTS for t in told), np.int64, len(told)))
     return out
 
@@ -212,7 +239,7 @@ class PageModel:
 def train(sources: list[str], rounds: int = 300, rate: float = 0.3, decay: float = 1e-3) -> PageModel:
     """Fit the weights to pages whose elements say in ``data-content`` whether they and what they
     hold is content (1) or not (0), by gradient ascent on the likelihood of all labels (Adagrad)."""
-    pages = [parse(s) for s in sources]
+    pages = [parse(s, labelled=True) for s in sources]
     forest = Forest(pages)
     labels = np.array([k or 0 for p in pages for k in p.kept])
     weights, pair = np.zeros(WEIGHTS), np.zeros((2, 2))

@@ -11,9 +11,9 @@ Buckets and groups of any size are compared in tiles of bounded size, and only
 counts and one link per node leave a task, never all pairs of a group.
 
 Words are lower-cased and split at white space; a text shorter than an n-gram is
-one n-gram. Null and empty texts have no n-grams and link with nothing. A row
-without an id links with exact copies only. Rows that repeat an id count as
-copies of each other if their texts agree.
+one n-gram. Null and empty texts have no n-grams and link with nothing. Rows without
+an id link like others; a group of such rows alone has no class id. Rows that repeat
+an id count as copies of each other if their texts agree.
 """
 
 from __future__ import annotations
@@ -136,12 +136,6 @@ def exact_links(threshold: float, words_in_gram: int):
         hashes = WordHashes()
         for batch in whole_tiles(batches):
             for _, tile in batch.groupby("tile", sort=False):
-                words = [t.lower().split() for t in tile["text"]]
-                # An id that repeats with another text brings that text along; it isn't this node.
-                right_text = [node_of(w) == n for w, n in zip(words, tile["node"], strict=True)]
-                tile = tile[right_text].drop_duplicates("node") if not tile["across"].iloc[0] else tile[right_text]
-                if len(tile) < 2:
-                    continue
                 sets = [shingles(t.lower().split(), words_in_gram, hashes) for t in tile["text"]]
                 sizes = np.fromiter(map(len, sets), np.int64, len(sets))
                 common = common_counts(sets)
@@ -163,7 +157,8 @@ def classified(docs: DataFrame, id_col: str, text_col: str, words_in_gram: int,
     sketched = settled(texts.select("doc_id", F.xxhash64("text").alias("version"), sketches(words_in_gram)("text").alias("s"))
                        .select("doc_id", "version", "s.*"))
     nodes = settled(sketched.where("node is not null").groupBy("node").agg(
-        F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_id"), F.first("signature").alias("signature")))
+        F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_id"),
+        F.min(F.struct("doc_id", "version")).alias("source"), F.first("signature").alias("signature")))
 
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(
         b, F.substring("signature", b * (4 * BAND_ROWS) + 1, F.lit(4 * BAND_ROWS))))
@@ -174,9 +169,10 @@ def classified(docs: DataFrame, id_col: str, text_col: str, words_in_gram: int,
     groups = components(by_tile(rows).mapInPandas(candidate_links(threshold, tolerance), "a long, b long"))
 
     sizes = settled(groups.groupBy("root").agg(F.count(F.lit(1)).alias("members")))
-    members = settled(groups.join(sizes, "root").join(nodes.select("node", "copies", "first_id"), "node")
-                      .where("first_id is not null"))
-    compared = texts.where("text is not null").join(small_side(members), F.col("doc_id") == F.col("first_id"))
+    members = settled(groups.join(sizes, "root").join(nodes.select("node", "copies", "source"), "node"))
+    # Each node's text is read from one of its rows; of equal rows, one is enough.
+    compared = texts.where("text is not null").join(small_side(members), (F.xxhash64("text") == F.col("source.version"))
+                                                    & F.col("doc_id").eqNullSafe(F.col("source.doc_id"))).dropDuplicates(["node"])
     tiles = in_tiles(compared.select("node", "root", "members", "copies", "text"), "root", "node", "members", TILE)
     found = settled(by_tile(tiles.select("node", "copies", "text", "tile", "half", "across"))
                     .mapInPandas(exact_links(threshold, words_in_gram), "a long, b long, links long"))
@@ -211,9 +207,12 @@ def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     repeated = firsts.where("turn = 1 and rows > 1")
     copies = linked.where(~is_first).unionByName(firsts.where("turn > 1"), allowMissingColumns=True)
 
+    key = max(docs.columns, key=len) + "_key"  # a name that no column has
+
     def matching(rows: DataFrame, how: str) -> DataFrame:
-        keys = small_side(settled(rows.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).distinct()))
-        return docs.join(keys, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_version")), how)
+        keys = small_side(settled(rows.select(F.struct("doc_id", "version").alias(key)).distinct()))
+        return docs.join(keys, F.col(id_col).eqNullSafe(F.col(f"{key}.doc_id"))
+                         & (F.xxhash64(text_col) == F.col(f"{key}.version")), how)
     if repeated.isEmpty():
         return matching(copies, "left_anti")
     once = matching(repeated, "left_semi").dropDuplicates([id_col, text_col])

@@ -39,6 +39,31 @@ def test_one_row_stays_of_repeated_ids_and_rows(spark):
     assert sorted(map(str, (tuple(r)[:2] for r in kept.collect()))) == sorted(map(str, want))
 
 
+def test_large_group_with_repeated_rows_and_missing_ids(spark):
+    rng = random.Random(6)
+    words = [str(k) for k in range(60)]
+    texts = []
+    for k in range(1100):
+        own = list(words)
+        own[rng.choice([0, 0, 30, 59, 59])] = f"x{k}"
+        texts.append(" ".join(own))
+    rows = [(None if k % 7 == 0 else k, t, k, k) for k, t in enumerate(texts)]
+    rows += rows[:40] + [(None, "unlike " * 9, 0, 0), (None, "unlike " * 9, 0, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id int, _version int")
+    grams = [{tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} for w in (r[1].split() for r in rows)]
+    at = {g: n for n, g in enumerate(set().union(*grams))}
+    member = np.zeros((len(rows), len(at)), np.float32)
+    for row, own in zip(member, grams, strict=True):
+        row[[at[g] for g in own]] = 1
+    common, size = member @ member.T, member.sum(axis=1)
+    links = (common >= 0.8 * (size[:, None] + size - common) - 1e-4).sum(axis=1) - 1
+    got = shingle_join.join_similar(docs).collect()
+    want = [(r[0], None if r[1].startswith("unlike") else 1, int(n)) for r, n in zip(rows, links, strict=True)]
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
+    kept = shingle_join.without_copies(docs)
+    assert sorted((r["doc_id"] or 0, r["_id"]) for r in kept.collect()) == [(0, 0), (1, 1)] and kept.columns == docs.columns
+
+
 def test_joins_of_empty_tables(spark, texts_of):
     assert shingle_join.join_similar(texts_of(spark, []).where("doc_id < 0")).collect() == []
     none = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")

@@ -46,7 +46,7 @@ def test_page_text(spark):
         cookies.</p></div><article><h1>A &amp; B</h1><p>First<br>line <b>bold</b>.<p>Second   one.</p><script>var p="</p>";</script>
         </article><aside><p>See also</p></aside><section id="comments"><p>I agree.</p></section><footer>&copy; us</footer>"""]
     assert model.texts(pages) == ["", "", "", "A & B\n\nFirst line bold.\n\nSecond one."]
-    parsed = [page_text.parse(s) for s in labelled_pages(100, seed=99)]
+    parsed = [page_text.parse(s, labelled=True) for s in labelled_pages(100, seed=99)]
     forest = page_text.Forest(parsed)
     labels = np.array([k or 0 for p in parsed for k in p.kept])
     assert ((forest.marginals(model.weights, model.pair)[0] >= 0.5) == labels).mean() > 0.98
