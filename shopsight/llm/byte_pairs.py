@@ -6,8 +6,8 @@ least rank, found in a hashed table of all mergeable pairs; the row closes up
 behind the merge, and rows without a mergeable pair leave the matrix.
 
 Null and empty texts encode to no ids and decode to no bytes. Text of any length
-is encoded whole; a piece of more than ``LONG`` bytes merges all its pairs of
-least rank in one round wherever this gives the same result.
+is encoded whole; a piece of more than ``LONG`` bytes, for which closing up would
+take quadratic time, keeps its mergeable pairs in a heap.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -54,11 +55,6 @@ class PairTable:
             won = self.keys[slots] == keys
             self.ids[slots[won]] = ids[won]
             keys, ids, slots = keys[~won], ids[~won], (slots[~won] + 1) & ((1 << self.bits) - 1)
-        # A merge is settled if no pair with its result has a lower rank.
-        lowest = np.full(max(tokens.values(), default=0) + 1, NONE, np.int64)
-        for side in (left, right):
-            np.minimum.at(lowest, np.array(side, np.int64), np.array(merged, np.int64))
-        self.settled = lowest > np.arange(len(lowest))
 
     @staticmethod
     def key(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -164,24 +160,31 @@ class BytePairs:
         return out
 
     def merge_long(self, piece: bytes) -> list[int]:
-        ids = self.byte_ids[np.frombuffer(piece, np.uint8)]
-        while len(ids) > 1:
-            ranks = self.pairs.merged(ids[:-1], ids[1:])
-            least = ranks.min()
-            if least == NONE:
-                break
-            at = np.flatnonzero(ranks == least)
-            if self.pairs.settled[least]:
-                # In a run of overlapping pairs every second one merges, counted from the left.
-                starts = np.append(True, np.diff(at) > 1)
-                begin = np.maximum.accumulate(np.where(starts, np.arange(len(at)), 0))
-                at = at[(np.arange(len(at)) - begin) % 2 == 0]
-            else:
-                at = at[:1]
-            ids = ids.copy()
-            ids[at] = least
-            ids = np.delete(ids, at + 1)
-        return ids.tolist()
+        """Token ids of a long piece. The mergeable pairs wait in a heap by rank and place, and each token knows its
+        neighbours, so a merge doesn't touch the rest of the piece."""
+        rank_of, size = self.tokens.get, len(piece)
+        parts: list[bytes | None] = [piece[k:k + 1] for k in range(size)]
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        ranks = [rank_of(piece[k:k + 2]) for k in range(size - 1)] + [None]  # of each token with the next one
+        waiting = [rank * size + k for k, rank in enumerate(ranks) if rank is not None]
+        heapify(waiting)
+        while waiting:
+            rank, k = divmod(heappop(waiting), size)
+            if ranks[k] != rank:  # one of the two has merged since
+                continue
+            gone = after[k]
+            parts[k] += parts[gone]
+            parts[gone] = ranks[gone] = None
+            after[k] = after[gone]
+            if after[k] < size:
+                before[after[k]] = k
+            for left in (before[k], k):
+                if left >= 0:
+                    right = after[left]
+                    ranks[left] = rank_of(parts[left] + parts[right]) if right < size else None
+                    if ranks[left] is not None:
+                        heappush(waiting, ranks[left] * size + left)
+        return [self.tokens[part] for part in parts if part is not None]
 
     def decode(self, ids) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, ids))

@@ -1,4 +1,5 @@
 import random
+import time
 
 import tiktoken
 from tokenizers import Tokenizer
@@ -22,6 +23,18 @@ def test_byte_pairs_equal_library_and_round_trip(spark, texts_of, tokenizer_dir)
         assert bytes(row["decoded"]) == bytes(row["again"]) == text.encode()
 
 
+def test_very_long_runs_take_seconds(tokenizer_dir):
+    pairs = byte_pairs.BytePairs(byte_pairs.ranks_file(tokenizer_dir))
+    library = tiktoken.Encoding("own", pat_str=byte_pairs.PATTERN, mergeable_ranks=pairs.tokens, special_tokens={})
+    for letters in ("abcdefghinorst", "a", "é日ab"):
+        run = "".join(rng.choices(letters, k=5000))
+        assert pairs.encode([run])[0].tolist() == library.encode_ordinary(run)
+    run = "".join(rng.choices("etaoinshrdlu", k=1_000_000))
+    start = time.process_time()
+    ids = pairs.encode([run])[0].tolist()
+    assert time.process_time() - start < 30 and pairs.decode(ids) == run.encode()
+
+
 def test_token_counts_equal_library(spark, texts_of, tokenizer_dir):
     definition = token_counts.tokenizer_json(tokenizer_dir)
     docs = texts_of(spark, TEXTS)
