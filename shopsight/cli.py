@@ -10,15 +10,21 @@
     python -m shopsight.cli export    --warehouse DIR --out DIR [--format parquet|csv|json]
     python -m shopsight.cli repair    --warehouse DIR --master-root DIR [--format parquet|csv|json]
     python -m shopsight.cli dashboard --warehouse DIR
+    python -m shopsight.cli ask       --warehouse DIR (--sql QUERY | --question TEXT --model MODULE:FUNCTION)
+    python -m shopsight.cli explain   --warehouse DIR --name CUSTOMER --model MODULE:FUNCTION
 
 Each prints its report to standard output. Without ``--as-of`` the features
-are computed as of the run date.
+are computed as of the run date. ``--model`` names your own function that connects
+to a text model: it takes nothing and returns a function from prompt to status code
+and text. Its module must be importable on the executors (``spark-submit --py-files``).
+Queries name the tables ``warehouse.TABLE``.
 """
 
 from __future__ import annotations
 
 import argparse
 import datetime as dt
+import importlib
 import sys
 
 from shopsight.session import build_session
@@ -29,6 +35,12 @@ def _show(df) -> None:
         print("\t".join("" if v is None else str(v) for v in row))
 
 
+def _named(path: str):
+    """The function that ``path`` names as MODULE:FUNCTION."""
+    module, _, name = path.partition(":")
+    return getattr(importlib.import_module(module), name)
+
+
 def main(argv: list[str] | None = None) -> int:
     p = argparse.ArgumentParser(prog="shopsight")
     sub = p.add_subparsers(dest="command", required=True)
@@ -71,7 +83,19 @@ def main(argv: list[str] | None = None) -> int:
     a.add_argument("--format", default="parquet")
     a = sub.add_parser("dashboard")
     a.add_argument("--warehouse", required=True)
+    a = sub.add_parser("ask")
+    a.add_argument("--warehouse", required=True)
+    what = a.add_mutually_exclusive_group(required=True)
+    what.add_argument("--sql")
+    what.add_argument("--question")
+    a.add_argument("--model", type=_named)
+    a = sub.add_parser("explain")
+    a.add_argument("--warehouse", required=True)
+    a.add_argument("--name", required=True)
+    a.add_argument("--model", type=_named, required=True)
     args = p.parse_args(argv)
+    if args.command == "ask" and args.question and not args.model:
+        p.error("--question needs --model")
 
     spark = build_session(f"shopsight-{args.command}")
     if args.command == "load":
@@ -115,6 +139,21 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "dashboard":
         from shopsight.plans.dashboard import publish_dashboard
         _show(publish_dashboard(spark, args.warehouse))
+    elif args.command == "ask":
+        from shopsight.plans.questions import answer, question_prompt
+        from shopsight.sources.warehouse import Warehouse
+        wh, sql = Warehouse(spark, args.warehouse), args.sql
+        if args.question:
+            status, sql = args.model()(question_prompt(wh, args.question))
+            if status != 200:
+                print(f"the model answered with status {status}: {sql}", file=sys.stderr)
+                return 1
+            print(sql)
+        _show(answer(wh, sql))
+    elif args.command == "explain":
+        from shopsight.plans.briefings import explain_customer
+        from shopsight.sources.warehouse import Warehouse
+        _show(explain_customer(Warehouse(spark, args.warehouse), args.name, args.model))
     return 0
 
 

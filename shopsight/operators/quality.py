@@ -212,42 +212,50 @@ def batch_counts(df: DataFrame, rules: list[Rule]) -> DataFrame:
     return reduce(DataFrame.unionByName, pieces)
 
 
-def batch_key_counts(df: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Per uniqueness rule, each value of the batch (as a 16-byte digest, nulls
-    kept) with its number of rows: (rule_id, key, n)."""
-    pieces = []
+def value_arrivals(stream: DataFrame, rules: list[Rule]) -> DataFrame:
+    """For a stream, the state of every value that a uniqueness rule looks at: the number of its rows
+    (``n``) and the first, last and summed arrival times of their batches. The value is kept as a 16-byte
+    digest, nulls included. A row without a rule counts all rows."""
+    keys = [F.struct(F.lit(None).cast("string").alias("rule_id"), F.lit(None).cast("binary").alias("key"))]
     for r in rules:
-        if r.kind != UNIQUE:
-            continue
-        cols = list(r.columns) or df.columns
-        key = F.unhex(F.md5(F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})))
-        pieces.append(df.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("n"))
-                        .select(F.lit(r.rule_id).alias("rule_id"), "key", "n"))
-    if not pieces:
-        return df.sparkSession.createDataFrame([], "rule_id string, key binary, n bigint")
-    return reduce(DataFrame.unionByName, pieces)
-
-
-def combine_counts(spark, table_name: str, rules: list[Rule], counts: DataFrame,
-                   key_counts: DataFrame) -> DataFrame:
-    """Rule results of all batches from their additive parts: row and
-    reference counts are summed, and a value counted over every batch fails
-    all its rows when it occurs more than once."""
+        if r.kind == UNIQUE:
+            value = F.to_json(F.struct(*[F.col(c) for c in r.columns or stream.columns]), {"ignoreNullFields": "false"})
+            keys.append(F.struct(F.lit(r.rule_id).alias("rule_id"), F.unhex(F.md5(value)).alias("key")))
+    arrived = F.unix_millis(F.current_timestamp())  # the same for all rows of a batch
+    return (stream.select(F.inline(F.array(*keys)), arrived.alias("at")).groupBy("rule_id", "key")
+            .agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("first"), F.max("at").alias("last"),
+                 F.sum(F.col("at").cast("decimal(20,0)")).alias("summed")))
+
+
+def single_changes(touched: DataFrame) -> DataFrame:
+    """How a batch changes the number of values that have one row only: (rule_id, singles, total_count),
+    from the states of the values that the batch touched.
+
+    A value stops being single when exactly one of its rows came earlier. Then all others came last, and only
+    then do the arrival times add up to the first plus the last for each other row."""
+    was_single = (F.col("first") < F.col("last")) & (
+        F.col("summed") == F.col("first") + (F.col("n") - 1).cast("decimal(18,0)") * F.col("last"))
+    change = F.when(F.col("n") == 1, 1).when(was_single, -1).otherwise(0)
+    return touched.groupBy("rule_id").agg(
+        F.sum(F.when(F.col("rule_id").isNotNull(), change)).alias("singles"),
+        F.max(F.when(F.col("rule_id").isNull(), F.col("n"))).alias("total_count"))
+
+
+def combine_counts(spark, table_name: str, rules: list[Rule], counts: DataFrame, singles: DataFrame) -> DataFrame:
+    """Rule results of all batches from their parts: row and reference counts are summed, and all rows
+    fail a uniqueness rule but those whose value is single."""
     rules = _active(rules)
     meta = spark.createDataFrame(
-        [(r.rule_id, r.name, float(r.threshold), i, r.kind) for i, r in enumerate(rules)],
-        "rule_id string, rule_name string, _threshold double, _order int, _kind string")
-    row_parts = counts.groupBy("rule_id").agg(F.sum("failed_count").alias("failed_count"))
-    totals = counts.groupBy("rule_id").agg(F.sum("total_count").alias("total_count"))
-    per_value = key_counts.groupBy("rule_id", "key").agg(F.sum("n").alias("n"))
-    uniq = per_value.groupBy("rule_id").agg(
-        F.sum("n").alias("total_count"), F.sum(F.when(F.col("n") > 1, F.col("n"))).alias("failed_count"))
-    failed = row_parts.unionByName(uniq.select("rule_id", "failed_count"))
-    total = totals.unionByName(uniq.select("rule_id", "total_count"))
-    rows = (meta.join(failed, "rule_id", "left").join(total, "rule_id", "left")
-            .select("rule_id", "rule_name", "_threshold", "_order",
-                    F.coalesce("failed_count", F.lit(0)).alias("failed_count"),
-                    F.coalesce("total_count", F.lit(0)).alias("total_count")))
+        [(r.rule_id, r.name, float(r.threshold), i, r.kind == UNIQUE) for i, r in enumerate(rules)],
+        "rule_id string, rule_name string, _threshold double, _order int, _unique boolean")
+    summed = counts.groupBy("rule_id").agg(F.sum("failed_count").alias("failed"), F.sum("total_count").alias("total"))
+    single = singles.where("rule_id IS NOT NULL").groupBy("rule_id").agg(F.sum("singles").alias("singles"))
+    arrived = singles.agg(F.coalesce(F.max("total_count"), F.lit(0)).alias("arrived"))  # one row
+    rows = meta.join(summed, "rule_id", "left").join(single, "rule_id", "left").join(F.broadcast(arrived)).select(
+        "rule_id", "rule_name", "_threshold", "_order",
+        F.when(F.col("_unique"), F.col("arrived") - F.coalesce("singles", F.lit(0)))
+        .otherwise(F.coalesce("failed", F.lit(0))).alias("failed_count"),
+        F.when(F.col("_unique"), F.col("arrived")).otherwise(F.coalesce("total", F.lit(0))).alias("total_count"))
     return _in_rule_order(_result_rows(table_name, [rows]))
 
 

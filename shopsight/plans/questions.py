@@ -1,4 +1,4 @@
-"""Run the SQL replies of the stored analyst chats over the warehouse."""
+"""Questions to the warehouse: one at a time, or all SQL replies of the stored analyst chats."""
 
 from __future__ import annotations
 
@@ -49,14 +49,33 @@ def time_limit(spark: SparkSession, seconds: float) -> Iterator[None]:
         context.removeJobTag(tag)
 
 
+def require_query(spark: SparkSession, sql: str | None) -> None:
+    """Fail unless ``sql`` is one query. Spark runs commands at once, so the text is first explained as the
+    body of a view, which only a single query can be. That parses it and runs nothing."""
+    spark.sql(f"EXPLAIN CREATE TEMPORARY VIEW reply AS\n{sql or ''}")
+
+
+def answer(wh: Warehouse, sql: str) -> DataFrame:
+    """The rows of one query over the tables of the warehouse, named ``warehouse.TABLE`` in it."""
+    publish_views(wh, wh.tables())
+    require_query(wh.spark, sql)
+    return wh.spark.sql(sql)
+
+
+def question_prompt(wh: Warehouse, question: str) -> str:
+    """A request to a text model to answer ``question`` with a query: names the tables and their columns."""
+    tables = [f"{DATABASE}.{t}({', '.join(f'{c} {kind}' for c, kind in wh.read(t).dtypes)})" for t in wh.tables()]
+    return "\n".join(["Write one Spark SQL query that answers the question. Reply with the query alone.",
+                      "", "Tables:", *tables, "", f"Question: {question}"])
+
+
 def count_rows(spark: SparkSession, sql: str | None, seconds: float = 600) -> int | None:
     """The rows that the query ``sql`` returns; None unless it is one query that runs within ``seconds``.
 
-    Spark runs commands at once, so the text is first explained as the body of a view, which
-    only a single query can be. That parses it and runs nothing. The rows are counted while all
-    their columns are computed, since a plain count would leave out columns that fail."""
+    The rows are counted while all their columns are computed, since a plain count would leave
+    out columns that fail."""
     try:
-        spark.sql(f"EXPLAIN CREATE TEMPORARY VIEW reply AS\n{sql or ''}")
+        require_query(spark, sql)
         counted = Observation()
         rows = spark.sql(sql).observe(counted, F.count(F.lit(1)).alias("rows"))
         with time_limit(spark, seconds):

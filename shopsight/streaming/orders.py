@@ -5,25 +5,27 @@ is appended to ``fact_orders`` as the partition of its batch id, so a batch
 replayed after a restart overwrites itself instead of landing twice; the
 checkpoint records which batches are committed.
 
-Rule outcomes are kept current without re-reading the arrived orders: each
-batch stores its own row and reference rule counts and, for the two
-uniqueness rules, the number of rows per value (both written under the batch
-id, so replays stay exact). The outcome is recomputed from these compact
-parts; uniqueness spans every arrival.
+Rule outcomes are kept current without reading arrived orders again. Each batch
+stores its own row and reference rule counts. For the uniqueness rules, a second
+query over the same files keeps every value's number of rows in Spark's state
+store, so a batch touches only the values that it brings, however many came
+before; it stores how the number of values with one row changed. Both are written
+under the batch id, so replays stay exact. Batches are told apart by their start
+time, so the clock must not run backwards between them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopsight.operators.quality import batch_counts, batch_key_counts, combine_counts, evaluate
+from shopsight.operators.quality import batch_counts, combine_counts, evaluate, single_changes, value_arrivals
 from shopsight.plans.quality import order_rules
 from shopsight.schemas import ORDERS
 from shopsight.sources.warehouse import Warehouse
 
 OUTCOME_TABLE = "fact_orders_rule_outcomes"
 COUNTS_TABLE = "fact_orders_rule_counts"
-KEYS_TABLE = "fact_orders_value_counts"
+SINGLES_TABLE = "fact_orders_single_values"
 
 
 def ingest_orders(spark: SparkSession, source: str, warehouse: str, checkpoint: str,
@@ -34,27 +36,25 @@ def ingest_orders(spark: SparkSession, source: str, warehouse: str, checkpoint:
     wh = Warehouse(spark, warehouse)
     stream = (spark.readStream.schema(ORDERS).format(fmt)
               .option("maxFilesPerTrigger", files_per_batch).load(source))
-
     rules = order_rules(customers, products)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def store_rows(batch: DataFrame, batch_id: int) -> None:
         name = f"stream-{batch_id:08d}"
         batch = batch.persist()
         wh.append(batch, "fact_orders", name)
         wh.append(batch_counts(batch, rules), COUNTS_TABLE, name)
-        wh.append(batch_key_counts(batch, rules), KEYS_TABLE, name)
         batch.unpersist()
-        counts = wh.read_or_empty(COUNTS_TABLE, "rule_id string, failed_count bigint, total_count bigint")
-        keys = wh.read_or_empty(KEYS_TABLE, "rule_id string, key binary, n bigint")
-        outcomes = combine_counts(spark, "fact_orders", rules, counts, keys)
-        wh.replace(outcomes, OUTCOME_TABLE)
 
-    query = (stream.writeStream.foreachBatch(write_batch)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    if not wh.exists(OUTCOME_TABLE):
-        return evaluate(spark.createDataFrame([], ORDERS), "fact_orders", order_rules(customers, products))
+    def store_singles(touched: DataFrame, batch_id: int) -> None:
+        wh.append(single_changes(touched), SINGLES_TABLE, f"stream-{batch_id:08d}")
+
+    for rows, store, folder in ((stream, store_rows, checkpoint),
+                                (value_arrivals(stream, rules), store_singles, f"{checkpoint.rstrip('/')}-values")):
+        (rows.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", folder)
+         .trigger(availableNow=True).start().awaitTermination())
+    if not (wh.exists(COUNTS_TABLE) and wh.exists(SINGLES_TABLE)):
+        return evaluate(spark.createDataFrame([], ORDERS), "fact_orders", rules)
+    wh.replace(combine_counts(spark, "fact_orders", rules, wh.read(COUNTS_TABLE), wh.read(SINGLES_TABLE)), OUTCOME_TABLE)
     return wh.read(OUTCOME_TABLE)
 
 
