@@ -128,7 +128,7 @@ def count_tokens(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
             yield pd.Series([counts[p] for p in pieces], dtype="int64")
 
     # A document's first row holds the sum of its common pre-tokens; each other row holds one more pre-token.
-    split = texts.select("doc_id", F.hash("text").alias("check"), F.octet_length("text").cast("long").alias("n_bytes"),
+    split = texts.select("doc_id", F.xxhash64("text").alias("check"), F.octet_length("text").cast("long").alias("n_bytes"),
                          frequencies("text").alias("f"))
     first = F.struct(F.lit(None).cast("string").alias("piece"), F.col("f.known").alias("times"),
                      F.col("n_bytes").alias("n_bytes"), F.lit(1).alias("documents"))
