@@ -198,16 +198,20 @@ class Warehouse:
         self.pack(table)
         return rows
 
-    def remove(self, table: str, batch: str) -> int:
-        """Take a batch out of ``table``; one that it doesn't hold changes nothing. Returns the rows removed."""
+    def remove(self, table: str, batch: str, keep: DataFrame | None = None) -> int:
+        """Take a batch out of ``table``; one that it doesn't hold changes nothing. Its rows in ``keep``
+        stay, as a batch of their own. Returns the rows removed."""
         rows = self.read_batch(table, batch)
         if rows is None:
             return 0
         removed = rows.count()
-        if len(self.batches(table)) == 1:  # the table stays, without rows
-            return self.append(rows.limit(0), table, batch) + removed
-        self.publish(table, lambda folders: {b: f for b, f in folders.items() if b != str(batch)})
-        return removed
+        if keep is None and len(self.batches(table)) > 1:
+            self.publish(table, lambda folders: {b: f for b, f in folders.items() if b != str(batch)})
+            return removed
+        folder = self._write(rows.limit(0) if keep is None else keep, table)  # a table stays, even without rows
+        name = f"kept-{folder}"
+        self.publish(table, lambda folders: {**{b: f for b, f in folders.items() if b != str(batch)}, name: folder})
+        return removed - self._read(table, {name: folder}).count()
 
     def pack(self, table: str) -> None:
         """Bring small folders together once there are ``many``. What they hold stays the same."""
