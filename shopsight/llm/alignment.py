@@ -26,6 +26,7 @@ from __future__ import annotations
 import itertools
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -147,12 +148,18 @@ def parts_of(batch: pd.DataFrame, most: int = 1 << 22) -> Iterator[pd.DataFrame]
         yield part
 
 
+@lru_cache(maxsize=1)
+def tokenizers(first: str, second: bytes) -> tuple[ByteLevelIds, PieceIds]:
+    """Both tokenizers, kept with the words they remember for the next task of the same worker."""
+    return ByteLevelIds(first, special=False), PieceIds(second)
+
+
 def encoded(docs: DataFrame, first: str, second: bytes, id_col: str, text_col: str) -> DataFrame:
     """``row`` (a number of its own for each document), ``doc_id``, and the ids of both tokenizers."""
     shared = docs.sparkSession.sparkContext.broadcast((first, second))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        left, right = ByteLevelIds(shared.value[0], special=False), PieceIds(shared.value[1])
+        left, right = tokenizers(*shared.value)
         lengths = np.fromiter(map(len, left.tokens), np.int64)
         next_row = TaskContext.get().partitionId() << 36
         for batch in batches:

@@ -63,7 +63,7 @@ class PieceIds:
     encoded once per worker.
     """
 
-    limit = 200_000
+    limit = 500_000  # about 100 MB
 
     def __init__(self, model: bytes):
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
