@@ -183,6 +183,10 @@ class Warehouse:
     def batches(self, table: str) -> list[str]:
         return sorted(self._version(table)[1])
 
+    def packed_batches(self, table: str) -> set[str]:
+        """Batches whose folder holds others too."""
+        return {b for b, f in self._version(table)[1].items() if f.startswith(PACKED)}
+
     def notes(self, table: str) -> dict:
         return self._version(table)[2]
 

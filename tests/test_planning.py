@@ -4,7 +4,7 @@ import datetime as dt
 from collections import defaultdict
 
 from helpers import rows
-from shopsight.plans import backlog, baskets, demand, history, loading, withdrawing
+from shopsight.plans import backlog, baskets, demand, erasing, history, loading, withdrawing
 from shopsight.schemas import ORDERS
 from shopsight.sources.sheets import read_sheet
 from shopsight.sources.warehouse import Warehouse
@@ -87,3 +87,22 @@ def test_withdrawn_load_leaves_no_trace_and_frees_no_key(spark, data_dir, scratc
         now = wh.read(table).collect()
         assert len({r[key] for r in now}) == len(now)
         assert all(before[table].get(r[key], r) == r for r in now), table
+
+
+def test_erased_customers_leave_tables_and_files(spark, scratch):
+    wh = Warehouse(spark, scratch, many=4)
+    people, facts = "customer_id string, name string", "order_id int, customer_id string"
+    for table in erasing.DELETED_FROM:
+        wh.replace(spark.createDataFrame([("C-7", "x"), (" c-7 ", "x"), ("C-8", "y"), (None, "z")], people), table)
+    for table in erasing.CLEARED_IN:
+        for batch in range(5):  # packed together from the fourth on
+            wh.append(spark.createDataFrame([(batch, "c-7 " if batch else "C-9"), (9, "C-8"), (8, None)], facts), table, str(batch))
+    assert wh.packed_batches("fact_orders")
+    asked = spark.createDataFrame([("C-7",), ("C-7",), (None,), ("C-1",)], "customer_id string")
+    want = [(t, 2, 0, 2) for t in erasing.DELETED_FROM] + [(t, 0, 4, 15) for t in erasing.CLEARED_IN]
+    assert rows(erasing.erase_customers(wh, asked)) == sorted(want)
+    assert rows(wh.read("fact_orders").where("order_id < 5")) == [(0, "C-9"), (1, None), (2, None), (3, None), (4, None)]
+    for table in erasing.DELETED_FROM + erasing.CLEARED_IN:
+        stored = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(wh.path(table))
+        assert stored.where("upper(trim(customer_id)) = 'C-7'").isEmpty(), table
+    assert {r[1:3] for r in rows(erasing.erase_customers(wh, asked))} == {(0, 0)}
