@@ -17,6 +17,12 @@ def date_key(c: str | Column) -> Column:
     return (F.year(c) * 10000 + F.month(c) * 100 + F.dayofmonth(c)).cast("int")
 
 
+def seconds_of_day(c: str | Column) -> Column:
+    """Seconds since midnight of a time, fractions included."""
+    c = col_(c)
+    return F.hour(c) * 3600 + F.minute(c) * 60 + F.date_part(F.lit("SECOND"), c)
+
+
 def flag_is_true(c: str | Column, null_as: bool = True) -> Column:
     """An integer funnel flag as a boolean: 0 is false, any other value true,
     and a missing flag becomes ``null_as`` (true by default, as the sheets

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopsight.functions.columns import seconds_of_day
 from shopsight.sources.sheets import Sheets
 
 DAY_SECONDS = 86_400
@@ -31,8 +32,7 @@ def support_backlog(tickets: DataFrame) -> DataFrame:
     resolution after it was created: at once if they are 0 or fewer, never if they are null.
 
     Tickets are counted per day first, so the running total sees one row per day and channel."""
-    seconds = (F.hour("created_at") * 3600 + F.minute("created_at") * 60) + F.expr("extract(second from created_at)")
-    later = F.floor((seconds + F.greatest("resolution_hours", F.lit(0)) * 3600) / DAY_SECONDS)
+    later = F.floor((seconds_of_day("created_at") + F.greatest("resolution_hours", F.lit(0)) * 3600) / DAY_SECONDS)
     later = F.when(F.col("resolution_hours").isNotNull(), later)
     known = tickets.where(F.col("created_at").isNotNull()).select("channel", F.to_date("created_at").alias("day"), later.alias("_later"))
     first, last = known.agg(F.min("day"), F.max("day")).first()
