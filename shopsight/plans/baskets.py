@@ -1,8 +1,14 @@
 """Products that the same customers buy.
 
 Every customer counts once per product, whatever they order again. A customer who has
-bought very many products gives very many pairs: their products are cut into parts of
-bounded size, so that the pairs of one customer are made by many tasks.
+bought very many products gives very many pairs. But a pair that n customers share is also
+shared by someone outside any n - 1 of them, so the widest customers make no pairs of their
+own: each product carries marks of which of them bought it, and pairs that others make are
+completed by comparing marks.
+
+Each other customer's products are ordered from the least to the most sold. Pairs are counted
+at their less sold product, so a best seller gathers no large group, and a customer's
+remaining products travel as one array instead of one row per pair.
 """
 
 from __future__ import annotations
@@ -10,9 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsight.operators.keys import assign_keys
+from shopsight.session import scratch_path
 from shopsight.sources.sheets import Sheets
 
 PART = 500  # products of one customer that a task pairs with all others
+MARKS = 8  # widest customers that are marked at their products, at most
 
 # DuckDB statement of the pairs that at least five customers have bought.
 PRODUCTS_BOUGHT_TOGETHER_SQL = """
@@ -33,25 +42,42 @@ def products_bought_together(orders: DataFrame, min_customers: int = 5, part: in
     their lift: how much more often than if customers chose both independently.
 
     Products with fewer customers can't be part of a pair and are left out before pairing."""
-    bought = orders.where("customer_id is not null and product_id is not null").select("customer_id", "product_id").distinct()
-    buyers = bought.select("customer_id").distinct().agg(F.count(F.lit(1)).alias("_all"))
-    sold = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("_customers")).where(F.col("_customers") >= min_customers)
-
-    usable = bought.join(sold.select("product_id"), "product_id", "left_semi")
-    parts = usable.groupBy("customer_id").agg(F.ceil(F.count(F.lit(1)) / part).cast("int").alias("_parts")).where("_parts > 0")
-    dealt = usable.join(parts, "customer_id")
-    left = dealt.select("customer_id", F.pmod(F.xxhash64("product_id"), "_parts").cast("int").alias("_part"),
-                        F.col("product_id").alias("product_a"))
-    right = dealt.select("customer_id", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"),
-                         F.col("product_id").alias("product_b"))
-    pairs = (left.join(right, ["customer_id", "_part"]).where("product_a < product_b")
-             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("customers"))
-             .where(F.col("customers") >= min_customers))
+    spark, stored = orders.sparkSession, scratch_path(orders.sparkSession, "bought")
+    (orders.where("customer_id is not null and product_id is not null").select("customer_id", "product_id").distinct()
+     .write.parquet(stored))
+    bought = spark.read.parquet(stored)
+    buyers = bought.select("customer_id").distinct().count()
+    marks = max(0, min(min_customers - 1, MARKS))
+    widest = [r.customer_id for r in bought.groupBy("customer_id").count().orderBy(F.desc("count"), "customer_id").limit(marks).collect()]
+    mark = F.lit(0)
+    for i, customer in enumerate(widest):
+        mark = F.when(F.col("customer_id") == customer, 1 << i).otherwise(mark)
+    sold = (bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("customers"), F.bit_or(mark).alias("_marks"))
+            .where(F.col("customers") >= min_customers))
+    # A product's code holds its place among the least sold ones, then its marks.
+    codes = assign_keys(sold, "_place", order_cols=["customers", "product_id"]).select(
+        "product_id", "customers", (F.shiftleft("_place", marks) + F.col("_marks")).alias("code")).checkpoint()
+
+    baskets = (bought.where(~F.col("customer_id").isin(widest)).join(codes.select("product_id", "code"), "product_id")
+               .groupBy("customer_id").agg(F.sort_array(F.collect_list("code")).alias("codes")))
+    dealt = baskets.select("codes", F.explode(F.sequence(F.lit(0), F.floor((F.size("codes") - 1) / part).cast("int"))).alias("_part"))
+    first = F.col("_part") * part + 1
+    rest = (dealt.repartition(F.xxhash64("codes"), "_part")
+            .select("codes", F.explode(F.sequence(first, F.least(first + part - 1, F.size("codes")))).alias("_at"))
+            .where(F.col("_at") < F.size("codes"))
+            .select(F.element_at("codes", F.col("_at")).alias("code_a"),
+                    F.slice("codes", F.col("_at") + 1, F.size("codes")).alias("codes")))
+    both = F.bit_count(F.col("code_a").bitwiseAND(F.col("code_b")).bitwiseAND((1 << marks) - 1))
+    pairs = (rest.repartition("code_a").select("code_a", F.explode("codes").alias("code_b"))
+             .groupBy("code_a", "code_b").agg(F.count(F.lit(1)).alias("_others"))
+             .select("code_a", "code_b", (F.col("_others") + both).alias("customers")).where(F.col("customers") >= min_customers))
     for side in ("a", "b"):
-        pairs = pairs.join(sold.select(F.col("product_id").alias(f"product_{side}"),
-                                       F.col("_customers").alias(f"customers_{side}")), f"product_{side}")
-    lift = (F.col("customers") * buyers.scalar()).cast("double") / (F.col("customers_a") * F.col("customers_b"))
-    return pairs.select("product_a", "product_b", "customers", "customers_a", "customers_b", lift.alias("lift"))
+        pairs = pairs.join(codes.select(F.col("code").alias(f"code_{side}"),
+                                        F.struct("product_id", "customers").alias(side)), f"code_{side}")
+    pairs = pairs.select("customers", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    lift = (F.col("customers") * buyers).cast("double") / (F.col("a.customers") * F.col("b.customers"))
+    return pairs.select(F.col("a.product_id").alias("product_a"), F.col("b.product_id").alias("product_b"), "customers",
+                        F.col("a.customers").alias("customers_a"), F.col("b.customers").alias("customers_b"), lift.alias("lift"))
 
 
 def run_products_bought_together(spark: SparkSession, root: str) -> DataFrame:

@@ -29,6 +29,15 @@ def test_pairs_of_a_customer_who_bought_everything(spark):
     assert len(rows(baskets.products_bought_together(orders_of(spark, made), 1, part=3))) == 40 * 39 // 2
 
 
+def test_a_customer_with_very_many_products_makes_no_pairs_alone(spark):
+    # Made-up orders: one customer has 100,000 products, whose five billion pairs nobody else shares but one.
+    wide = spark.range(100_000).selectExpr("'wide' customer_id", "concat('p', id) product_id")
+    others = spark.createDataFrame([(f"c{i}", p) for i in range(4) for p in ("p7", "p12")] + [("d", f"p{i}") for i in range(9)],
+                                   "customer_id string, product_id string")
+    found = baskets.products_bought_together(wide.unionByName(others).unionByName(others))
+    assert rows(found) == [("p12", "p7", 5, 5, 6, 5 * 6 / (5 * 6))]
+
+
 def test_demand_of_steady_seasonal_and_new_products(spark):
     made = []
     for back in range(1, 49):
