@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopsight.operators.quality import batch_counts, combine_counts, evaluate, single_changes, value_arrivals
 from shopsight.plans.quality import order_rules
 from shopsight.schemas import ORDERS
+from shopsight.sources.sheets import BATCH_BYTES, sheet_stream
 from shopsight.sources.warehouse import Warehouse
 
 OUTCOME_TABLE = "fact_orders_rule_outcomes"
@@ -30,12 +31,11 @@ SINGLES_TABLE = "fact_orders_single_values"
 
 def ingest_orders(spark: SparkSession, source: str, warehouse: str, checkpoint: str,
                   customers: DataFrame, products: DataFrame, fmt: str = "parquet",
-                  files_per_batch: int = 1) -> DataFrame:
+                  batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Run the ingest until every file present has been processed, then
     return the current rule outcomes."""
     wh = Warehouse(spark, warehouse)
-    stream = (spark.readStream.schema(ORDERS).format(fmt)
-              .option("maxFilesPerTrigger", files_per_batch).load(source))
+    stream = sheet_stream(spark, source, "shop_orders", fmt, batch_bytes)
     rules = order_rules(customers, products)
 
     def store_rows(batch: DataFrame, batch_id: int) -> None:

@@ -7,6 +7,7 @@ from shopsight.operators.quality import evaluate
 from shopsight.plans import features as ft
 from shopsight.plans.quality import order_rules
 from shopsight.sources.sheets import Sheets, sheet_files
+from shopsight.sources.warehouse import Warehouse
 from shopsight.streaming.incremental import IncrementalFeatures
 from shopsight.streaming.orders import ingest_orders
 from shopsight.streaming.sessions import daily_funnel, stream_session_funnel
@@ -27,6 +28,14 @@ def test_order_stream_equals_batch_rules_and_restarts(spark, data_dir, scratch):
     assert same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
 
 
+def test_small_files_share_a_batch(spark, data_dir, scratch):
+    s = Sheets(spark, str(data_dir / "sf0.001"))
+    s.shop_orders.repartition(5).write.parquet(f"{scratch}/in/shop_orders.parquet")
+    ingest_orders(spark, sheet_files(f"{scratch}/in", "shop_orders"), f"{scratch}/wh", f"{scratch}/ck1", s.crm_customers, s.catalog_products)
+    wh = Warehouse(spark, f"{scratch}/wh")
+    assert wh.batches("fact_orders") == ["stream-00000000"]
+
+
 def test_session_funnel_counts_late_sessions(spark, data_dir, scratch):
     sessions = Sheets(spark, str(data_dir / "sf0.001")).web_sessions
     src = f"{scratch}/in"
