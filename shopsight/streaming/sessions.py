@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shopsight.functions.columns import flag_is_true
 from shopsight.schemas import SESSIONS
+from shopsight.sources.sheets import BATCH_BYTES, sheet_stream
 from shopsight.sources.warehouse import Warehouse
 
 FUNNEL_TABLE = "session_funnel_daily"
@@ -53,11 +54,10 @@ def merge_by_key(current: DataFrame | None, updates: DataFrame, keys: list[str])
 
 
 def stream_session_funnel(spark: SparkSession, source: str, warehouse: str, checkpoint: str,
-                          fmt: str = "parquet", files_per_batch: int = 1) -> DataFrame:
+                          fmt: str = "parquet", batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Process every session file present, then return the funnel table."""
     wh = Warehouse(spark, warehouse)
-    stream = (spark.readStream.schema(SESSIONS).format(fmt)
-              .option("maxFilesPerTrigger", files_per_batch).load(source))
+    stream = sheet_stream(spark, source, "web_sessions", fmt, batch_bytes)
 
     def merge(updates: DataFrame, batch_id: int) -> None:
         current = wh.read(FUNNEL_TABLE) if wh.exists(FUNNEL_TABLE) else None

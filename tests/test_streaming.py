@@ -10,7 +10,7 @@ from shopsight.sources.sheets import Sheets, sheet_files
 from shopsight.sources.warehouse import Warehouse
 from shopsight.streaming.incremental import IncrementalFeatures
 from shopsight.streaming.orders import ingest_orders
-from shopsight.streaming.sessions import daily_funnel, stream_session_funnel
+from shopsight.streaming.sessions import FUNNEL_TABLE, daily_funnel, stream_session_funnel
 
 
 def test_order_stream_equals_batch_rules_and_restarts(spark, data_dir, scratch):
@@ -31,9 +31,11 @@ def test_order_stream_equals_batch_rules_and_restarts(spark, data_dir, scratch):
 def test_small_files_share_a_batch(spark, data_dir, scratch):
     s = Sheets(spark, str(data_dir / "sf0.001"))
     s.shop_orders.repartition(5).write.parquet(f"{scratch}/in/shop_orders.parquet")
+    s.web_sessions.repartition(5).write.parquet(f"{scratch}/in/web_sessions.parquet")
     ingest_orders(spark, sheet_files(f"{scratch}/in", "shop_orders"), f"{scratch}/wh", f"{scratch}/ck1", s.crm_customers, s.catalog_products)
+    stream_session_funnel(spark, sheet_files(f"{scratch}/in", "web_sessions"), f"{scratch}/wh", f"{scratch}/ck2")
     wh = Warehouse(spark, f"{scratch}/wh")
-    assert wh.batches("fact_orders") == ["stream-00000000"]
+    assert wh.batches("fact_orders") == ["stream-00000000"] and wh._version(FUNNEL_TABLE)[0] == 1
 
 
 def test_session_funnel_counts_late_sessions(spark, data_dir, scratch):
