@@ -17,7 +17,7 @@ from shopsight.functions.columns import flag_is_true, seconds_of_day
 from shopsight.schemas import SESSIONS
 from shopsight.session import scratch_path
 from shopsight.sources.keyed import KeyedTable
-from shopsight.sources.sheets import sheet_files
+from shopsight.sources.sheets import BATCH_BYTES, sheet_files, sheet_stream
 from shopsight.sources.warehouse import Warehouse
 
 CARTS_TABLE = "open_carts"
@@ -56,10 +56,10 @@ def settled_carts(marks: DataFrame, hours: int) -> DataFrame:
 
 
 def stream_abandoned_carts(spark: SparkSession, source: str, warehouse: str, checkpoint: str, hours: int = 24,
-                           fmt: str = "parquet", files_per_batch: int = 1) -> DataFrame:
+                           fmt: str = "parquet", batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Process every session file present, then return the abandoned carts among all sessions so far."""
     table = KeyedTable(Warehouse(spark, warehouse), CARTS_TABLE, "customer_day")
-    stream = spark.readStream.schema(SESSIONS).format(fmt).option("maxFilesPerTrigger", files_per_batch).load(source)
+    stream = sheet_stream(spark, source, "web_sessions", fmt, batch_bytes)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         marks = cart_marks(batch, hours)

@@ -5,6 +5,7 @@ import random
 
 from helpers import rows
 from shopsight.schemas import SESSIONS
+from shopsight.sources.warehouse import Warehouse
 from shopsight.streaming import carts
 
 
@@ -23,3 +24,11 @@ def test_late_purchases_settle_carts(spark, scratch):
         found = carts.stream_abandoned_carts(spark, f"{scratch}/in", f"{scratch}/wh", f"{scratch}/checkpoint")
     assert ("too early", "c", start - dt.timedelta(microseconds=1)) in want and ("edge", "c", start) not in want
     assert rows(found) == rows(spark.createDataFrame(sorted(want, key=str), found.schema))
+
+
+def test_small_files_share_a_batch(spark, scratch):
+    start = dt.datetime(2019, 3, 1)  # made-up sessions
+    made = [(f"s{k}", "a", start + dt.timedelta(days=k), 1, "Mobile", 1, 1, 0, 0) for k in range(20)]
+    spark.createDataFrame(made, SESSIONS).repartition(5).write.parquet(f"{scratch}/in")
+    assert carts.stream_abandoned_carts(spark, f"{scratch}/in", f"{scratch}/wh", f"{scratch}/checkpoint").count() == 20
+    assert Warehouse(spark, f"{scratch}/wh").notes(carts.CARTS_TABLE).get("last_change") is None  # one write, no later changes
