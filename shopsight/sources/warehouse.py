@@ -14,6 +14,7 @@ notes: small facts about the table, such as the greatest key it ever gave.
 
 * ``append(df, table, batch)`` adds one batch; running a batch again replaces it,
   even by no rows.
+* ``append_batches(df, table, batches)`` adds many batches in one go.
 * ``replace(df, table)`` swaps the whole table; ``df`` may read that table.
 * ``insert_missing(df, table, keys)`` appends only rows whose key is absent.
 * ``remove(table, batch)`` takes one batch out again.
@@ -202,6 +203,14 @@ class Warehouse:
         self.pack(table)
         return rows
 
+    def append_batches(self, df: DataFrame, table: str, batches: list[str], note: Callable[[DataFrame], dict] = lambda rows: {}) -> dict[str, int]:
+        """Write many batches at once, into one folder. Column ``BATCH`` of ``df`` names each row's batch,
+        one of ``batches``; those without rows are held too. Otherwise like ``append``. Returns the rows of each batch."""
+        folder = self._write(df, table, PACKED)
+        written = self.spark.read.parquet(f"{self.path(table)}/{folder}")
+        self.publish(table, lambda folders: {**folders, **dict.fromkeys(batches, folder)}, **note(written))
+        return dict.fromkeys(batches, 0) | {r[0]: r[1] for r in written.groupBy(BATCH).count().collect()}
+
     def remove(self, table: str, batch: str, keep: DataFrame | None = None) -> int:
         """Take a batch out of ``table``; one that it doesn't hold changes nothing. Its rows in ``keep``
         stay, as a batch of their own. Returns the rows removed."""
@@ -251,12 +260,21 @@ class Warehouse:
             df = rows_with_new_keys(self.read_except(table, batch), df, keys)
         return self.append(df, table, batch)
 
-    def read_except(self, table: str, batch: str) -> DataFrame:
-        """The table without batch ``batch``: what a rerun of that batch sees."""
-        others = {b: f for b, f in self._version(table)[1].items() if b != str(batch)}
+    def read_except(self, table: str, *batches: str) -> DataFrame:
+        """The table without ``batches``: what a rerun of them sees."""
+        gone = {str(b) for b in batches}
+        others = {b: f for b, f in self._version(table)[1].items() if b not in gone}
         return self._read(table, others) if others else self.read(table).limit(0)
 
     def read_batch(self, table: str, batch: str) -> DataFrame | None:
         """The rows of one batch, or None if the table has no such batch."""
         folder = self._version(table)[1].get(str(batch))
         return self._read(table, {str(batch): folder}) if folder else None
+
+    def read_named(self, table: str, batches: list[str]) -> DataFrame | None:
+        """The rows of some batches, with column ``BATCH`` naming each row's. None if the table has none of them."""
+        parts, held = [], {b: f for b, f in self._version(table)[1].items() if b in set(batches)}
+        for folder in sorted(set(held.values())):
+            rows, names = self.spark.read.parquet(f"{self.path(table)}/{folder}"), [b for b, f in held.items() if f == folder]
+            parts.append(rows.where(F.col(BATCH).isin(names)) if folder.startswith(PACKED) else rows.withColumn(BATCH, F.lit(names[0])))
+        return reduce(DataFrame.unionByName, parts) if parts else None

@@ -33,6 +33,28 @@ def test_workbook_series_equals_one_load_and_restarts(spark, small, scratch):
     assert before.items() <= after.items()
 
 
+def test_small_workbooks_are_written_together_and_a_bad_one_stops_only_later_ones(spark, small, scratch, monkeypatch):
+    books = read_sheet(spark, small, "workbook_rows").where("load_no <= 4")
+    load_many, bad = loading.load_many, {"workbook-3"}
+
+    def failing(sheets, wh, batches, unfinished):
+        added = load_many(sheets, wh, batches, unfinished)
+        if bad.intersection(batches):
+            raise OSError("made up for the test")
+        return added
+    monkeypatch.setattr(loading, "load_many", failing)
+    with pytest.raises(OSError):
+        loading.load_workbooks(books, scratch)
+    wh = Warehouse(spark, scratch)
+    assert {r.load_no for r in wh.read(loading.LOAD_LOG).collect()} == {1, 2}
+    keys = rows(wh.read_named("dim_customer", ["workbook-1", "workbook-2"]))
+    bad.clear()
+    log = rows(loading.load_workbooks(books, scratch))
+    assert keys == rows(wh.read_named("dim_customer", ["workbook-1", "workbook-2"]))
+    assert log == rows(loading.load_workbooks(books, scratch + "-anew"))
+    assert all(len(set(Warehouse(spark, scratch + "-anew")._version(t)[1].values())) == 1 for t in loading.LOAD_TABLES)
+
+
 def test_rules_by_load_judge_rows_by_what_had_arrived(spark):
     df = spark.createDataFrame([(1, "a", "p"), (1, "b", "p"), (2, "a", "q"), (2, None, None), (3, "c", "q"), (3, "c", "q"),
                                 (4, None, "p")], "load_no long, id string, parent string")
