@@ -12,10 +12,12 @@ under the same number.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.plans.loading import LOAD_LOG, LOAD_TABLES, load_workbooks
+from shopsight.plans.loading import LOAD_LOG, LOAD_TABLES, load_workbooks, side_by_side
 from shopsight.session import scratch_path
 from shopsight.sources.sheets import read_sheet
 from shopsight.sources.warehouse import Warehouse
@@ -49,15 +51,13 @@ def _withdraw_days(wh: Warehouse) -> int:
 def withdraw_load(warehouse: Warehouse, load_no: int) -> DataFrame:
     """Withdraw load ``load_no`` and return the rows removed from each table and those left.
     A load that the warehouse doesn't hold removes nothing."""
-    batch, removed = f"workbook-{load_no}", {}
-    for table in LOAD_TABLES:
-        if table not in DERIVED and table != "dim_date":
-            removed[table] = warehouse.remove(table, batch)
-    for table in DERIVED:
-        removed[table] = _withdraw_values(warehouse, table, batch)
-    removed["dim_date"] = _withdraw_days(warehouse)
+    batch = f"workbook-{load_no}"
+    removed = side_by_side({t: partial(warehouse.remove, t, batch) for t in LOAD_TABLES if t not in DERIVED and t != "dim_date"})
+    removed |= side_by_side({"dim_date": partial(_withdraw_days, warehouse),
+                             **{t: partial(_withdraw_values, warehouse, t, batch) for t in DERIVED}})
     warehouse.remove(LOAD_LOG, batch)
-    return warehouse.spark.createDataFrame([(t, removed[t], warehouse.read(t).count()) for t in LOAD_TABLES],
+    left = side_by_side({t: warehouse.read(t).count for t in LOAD_TABLES})
+    return warehouse.spark.createDataFrame([(t, removed[t], left[t]) for t in LOAD_TABLES],
                                            "table_name string, rows_removed bigint, rows_left bigint")
 
 
