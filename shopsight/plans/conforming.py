@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from shopsight.functions.columns import date_key, flag_is_true, round_binary_half_even
-from shopsight.operators.keys import assign_keys, max_key, stored_lookup, unknown_member
+from shopsight.operators.keys import assign_keys, max_key, small_lookup, stored_lookup, unknown_member
 from shopsight.operators.merge import insert_missing
 from shopsight.plans import loading
 from shopsight.schemas import CUSTOMERS
@@ -229,7 +229,7 @@ def resolve_orders(orders: DataFrame, customers: DataFrame, products: DataFrame)
 
 def resolve_activity(sessions: DataFrame, customers: DataFrame, devices: DataFrame) -> DataFrame:
     cust = stored_lookup(customers, "customer_id", "customer_key")
-    dev = stored_lookup(devices, "device_type", "device_key")
+    dev = small_lookup(devices, "device_type", "device_key")
     return (sessions.join(cust, "customer_id", "left").join(dev, "device_type", "left")
             .select(F.col("customer_key").cast("long").alias("customer_key"),
                     F.col("device_key").cast("long").alias("device_key"),
@@ -241,7 +241,7 @@ def resolve_activity(sessions: DataFrame, customers: DataFrame, devices: DataFra
 
 def resolve_tickets(tickets: DataFrame, customers: DataFrame, agents: DataFrame) -> DataFrame:
     cust = stored_lookup(customers, "customer_id", "customer_key")
-    agt = stored_lookup(agents, "agent_id", "agent_key")
+    agt = small_lookup(agents, "agent_id", "agent_key")
     return (tickets.join(cust, "customer_id", "left").join(agt, "agent_id", "left")
             .select(F.col("customer_key").cast("long").alias("customer_key"),
                     F.col("agent_key").cast("long").alias("agent_key"),
