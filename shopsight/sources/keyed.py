@@ -12,7 +12,7 @@ works with the stored number.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsight.sources.warehouse import Warehouse, list_dirs
@@ -45,8 +45,8 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, change: int | None = None) -> None:
         """Let ``rows`` replace all rows of their keys. Changes are numbered upwards
         (default: the next number); one that runs again replaces what it wrote."""
-        if "key" not in self.warehouse.notes(self.name):
-            self.replace(self.warehouse.read(self.name) if self.exists() else rows)
+        if self.exists() and "key" not in self.warehouse.notes(self.name):
+            self.replace(self.warehouse.read(self.name))
             if "key" not in self.warehouse.notes(self.name):  # without rows so far
                 self.replace(rows)
                 return
@@ -55,7 +55,8 @@ class KeyedTable:
             change = self.warehouse.notes(self.name).get("last_change", -1) + 1
         folder = self.warehouse._write(rows.withColumn(CHANGE, F.lit(change).cast("long")).hint("rebalance"), self.name)
         last = max(change, self.warehouse.notes(self.name).get("last_change", -1))
-        self.warehouse.publish(self.name, lambda folders: {**folders, f"{LOG}{change}": folder}, last_change=last)
+        self.warehouse.publish(self.name, lambda folders: {**folders, f"{LOG}{change}": folder}, last_change=last,
+                               key=self.key, buckets=self.buckets)  # a new table begins with its log
         if len({*log, f"{LOG}{change}"}) >= self.merge_every:
             self.merge()
 
@@ -65,6 +66,8 @@ class KeyedTable:
         if not log:
             return
         touched = [r[0] for r in self.warehouse._read(self.name, log).select(self.bucket()).distinct().collect()]
+        if not touched:  # changes without rows may be all that the table has
+            return
         written = self._write_buckets(self.read(touched))
         gone = {*map(str, touched), *log}
         self.warehouse.publish(self.name, lambda folders: {**{b: f for b, f in folders.items() if b not in gone}, **written})
@@ -78,18 +81,23 @@ class KeyedTable:
         changes = self.warehouse._read(self.name, log)
         if buckets is not None:
             changes = changes.where(self.bucket().isin(buckets))
-        latest = changes.groupBy(F.col(self.key).alias("_key")).agg(F.max(CHANGE).alias("_latest"))
-        same = F.col(self.key).eqNullSafe(F.col("_key"))
-        changed = changes.join(latest, same & (F.col(CHANGE) == F.col("_latest")), "left_semi").drop(CHANGE)
+        changed = changes.drop(CHANGE)
+        if len(log) > 1:
+            latest = F.max(CHANGE).over(Window.partitionBy(self.key))
+            changed = changes.withColumn("_latest", latest).where(F.col(CHANGE) == F.col("_latest")).drop(CHANGE, "_latest")
         if not base:
             return changed
-        return self.warehouse._read(self.name, base).join(latest, same, "left_anti").unionByName(changed)
+        gone = changes.select(F.col(self.key).alias("_key")).distinct()
+        return (self.warehouse._read(self.name, base).join(gone, F.col(self.key).eqNullSafe(F.col("_key")), "left_anti")
+                .unionByName(changed))
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The rows of the keys in column ``key`` of ``keys``. Reads only their buckets."""
-        touched = [r[0] for r in keys.select(self.bucket()).distinct().collect()]  # at most as many as buckets
-        return self.read(touched).join(keys.select(F.col(self.key).alias("_wanted")).distinct(),
-                                       F.col(self.key).eqNullSafe(F.col("_wanted")), "left_semi")
+        seen = keys.select(self.bucket(), F.col(self.key).isNull()).distinct().collect()  # at most one more than buckets
+        wanted = keys.select(F.col(self.key).alias("_wanted")).distinct()
+        # Plain equality lets the join use rows as they are dealt by key already.
+        same = F.col(self.key).eqNullSafe(F.col("_wanted")) if any(r[1] for r in seen) else F.col(self.key) == F.col("_wanted")
+        return self.read(sorted({r[0] for r in seen})).join(wanted, same, "left_semi")
 
     def _log(self) -> dict[str, str]:
         return {b: f for b, f in self.warehouse._version(self.name)[1].items() if b.startswith(LOG)}

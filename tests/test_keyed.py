@@ -50,3 +50,15 @@ def test_empty_and_plain_tables_become_keyed(spark, scratch):
     plain = KeyedTable(wh, "plain", "k")
     plain.upsert(spark.createDataFrame([("b", 3)], SCHEMA))
     assert held(table) == [("a", 1)] and held(plain) == [("a", 1), ("b", 3)]
+
+
+def test_new_table_is_written_once(spark, scratch):
+    table = KeyedTable(Warehouse(spark, scratch), "t", "k", merge_every=2)
+    table.upsert(spark.createDataFrame([], SCHEMA), 0)
+    table.upsert(spark.createDataFrame([], SCHEMA), 1)
+    assert held(table) == [] and table.warehouse.sql("t")
+    other = KeyedTable(Warehouse(spark, scratch), "u", "k")
+    other.upsert(spark.createDataFrame([("a", 1), (None, 2)], SCHEMA), 0)
+    assert list(other.warehouse._version("u")[1]) == ["change-0"]
+    other.upsert(spark.createDataFrame([("a", 3)], SCHEMA), 0)  # runs again
+    assert held(other) == [("a", 3)]
