@@ -177,9 +177,11 @@ def key_coverage(facts: dict[str, DataFrame], dim: DataFrame) -> DataFrame:
 
 
 def missing_customer_ids(facts: dict[str, DataFrame], dim: DataFrame) -> DataFrame:
-    """Distinct non-null customer ids used by any fact that the dimension lacks."""
-    used = _fact_ids(facts).select("customer_id").distinct()
-    return used.join(_dim_ids(dim), "customer_id", "left_anti")
+    """Distinct non-null customer ids used by any fact that the dimension lacks. The ids of both are
+    grouped together, so no task holds all those of the dimension."""
+    ids = [df.select("customer_id", F.lit(known).alias("_known")) for df, known in [*((f, False) for f in facts.values()), (dim, True)]]
+    return (reduce(DataFrame.unionByName, ids).filter(F.col("customer_id").isNotNull())
+            .groupBy("customer_id").agg(F.bool_or("_known").alias("_known")).filter(~F.col("_known")).select("customer_id"))
 
 
 def backfill_rows(dim: DataFrame, master: DataFrame | None, facts: dict[str, DataFrame]) -> DataFrame:

@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from shopsight.operators import keys as key_operators
 from shopsight.operators.keys import assign_keys, key_lookup, resolve_key
 from shopsight.operators.merge import insert_missing, latest_per_key
 
@@ -41,3 +42,12 @@ def test_latest_per_key(spark):
     df = spark.createDataFrame([("s", 1, "x"), ("s", 3, "y"), ("t", 2, "z")], "k string, ts int, v string")
     got = sorted(map(tuple, latest_per_key(df, "k", [F.col("ts")]).collect()))
     assert got == [("s", 3, "y"), ("t", 2, "z")]
+
+
+def test_lookup_of_many_rows_is_not_sent_to_every_executor(spark, monkeypatch):
+    dim = spark.range(100).select(F.concat(F.lit("c"), "id").alias("customer_id"), F.col("id").alias("customer_key"))
+    for most, sent in ((100, True), (99, False)):
+        monkeypatch.setattr(key_operators, "BROADCAST_ROWS", most)
+        joined = dim.select("customer_id").join(key_operators.stored_lookup(dim, "customer_id", "customer_key"), "customer_id", "left")
+        assert joined.count() == 100
+        assert sent or "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
