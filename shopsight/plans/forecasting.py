@@ -7,11 +7,11 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsight.functions.columns import segment_code
+from shopsight.operators.forest import Forest
 from shopsight.operators.keys import assign_keys
 from shopsight.plans import churn
 from shopsight.plans.features import CUSTOMER_FEATURES_SQL, customer_features
@@ -69,16 +69,16 @@ def churn_snapshots(customers: DataFrame, orders: DataFrame, tickets: DataFrame,
     return reduce(DataFrame.unionByName, [snapshot(customers, orders, tickets, sessions, c) for c in cutoffs])
 
 
-def train_forecast(snapshots: DataFrame) -> PipelineModel:
-    """A forest that learns ``churned_later``; its assembler records the ordered inputs."""
+def train_forecast(snapshots: DataFrame) -> Forest:
+    """A forest that learns ``churned_later``; it records the ordered inputs."""
     labels = snapshots.withColumn("segment_code", segment_code("segment")).withColumn("churned", F.col("churned_later"))
     return churn.train(labels, inputs=FORECAST_INPUTS)
 
 
-def forecast(model: PipelineModel, snapshots: DataFrame) -> DataFrame:
+def forecast(model: Forest, snapshots: DataFrame) -> DataFrame:
     """Each snapshot row's probability of churn beside its outcome."""
     rows = snapshots.withColumn("segment_code", segment_code("segment"))
-    return churn.churn_probability(model, rows, FORECAST_INPUTS).select(
+    return churn.churn_probability(model, rows).select(
         "cutoff", *CUSTOMER_COLUMNS, "churn_probability", "churned_later")
 
 
